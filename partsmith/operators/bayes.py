@@ -22,13 +22,15 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partsmith.functions.text import terms
+from partsmith.operators.joins import lookup_join
 
 # Largest vocabulary whose per-term table is broadcast for scoring.
-MAX_BROADCAST_TERMS = 1_000_000
+MAX_BROADCAST_TERMS = 500_000
 # Decimal places to which scores are rounded before picking the top class.
 SCORE_DECIMALS = 9
 
@@ -132,22 +134,27 @@ def fit(train: DataFrame, counts: DataFrame, classes: list[str]) -> NaiveBayesMo
     """Fit the model from training texts and their term counts.
 
     ``train`` has ``class``; ``counts`` is ``term_counts(train)``.  Classes
-    without texts are left out; their order follows ``classes``.
+    without texts are left out; their order follows ``classes``.  Two small
+    results reach the driver: texts per class, and one row of totals over
+    the per-term table (its row count is V).  The per-term table is kept
+    (memory and disk) for scoring.
     """
     n_texts = {r["class"]: r["n"] for r in train.groupBy("class").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_words = {r["class"]: r["n"] for r in counts.groupBy("class").agg(F.sum("n").alias("n")).collect()}
-    present = [c for c in classes if n_texts.get(c, 0) > 0]
     unknown = set(n_texts) - set(classes)
     if unknown:
         raise ValueError(f"training classes not registered: {sorted(unknown)}")
+    present = [c for c in classes if n_texts.get(c, 0) > 0]
     total = sum(n_texts[c] for c in present)
     pivot = counts.groupBy("term").agg(
-        *[F.sum(F.when(F.col("class") == c, F.col("n")).otherwise(0)).alias(f"n_{i}") for i, c in enumerate(present)]
-    )
-    vocab_size = counts.select("term").distinct().count()
+        *[F.sum(F.when(F.col("class") == c, F.col("n")).otherwise(0)).cast("bigint").alias(f"n_{i}") for i, c in enumerate(present)]
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    tot = pivot.agg(
+        F.count(F.lit(1)).alias("v"), *[F.coalesce(F.sum(f"n_{i}"), F.lit(0)).alias(f"n_{i}") for i in range(len(present))]
+    ).collect()[0]
+    vocab_size = int(tot["v"])
     stats = []
-    for c in present:
-        nw = int(n_words.get(c, 0) or 0)
+    for i, c in enumerate(present):
+        nw = int(tot[f"n_{i}"])
         denom = nw + vocab_size
         stats.append(
             ClassStats(
@@ -159,7 +166,33 @@ def fit(train: DataFrame, counts: DataFrame, classes: list[str]) -> NaiveBayesMo
                 log_unseen=math.log(1.0 / denom) if denom > 0 else float("nan"),
             )
         )
-    return NaiveBayesModel(classes=stats, vocab_size=int(vocab_size), term_table=pivot)
+    return NaiveBayesModel(classes=stats, vocab_size=vocab_size, term_table=pivot)
+
+
+CLASS_TABLE_SCHEMA = (
+    "class string, class_ord int, n_texts bigint, n_words bigint, log_prior double, log_unseen double, vocab_size bigint"
+)
+
+
+def save_model(model: NaiveBayesModel, path: str) -> NaiveBayesModel:
+    """Save the model as two tables (``classes`` and ``terms``) and reopen it.
+
+    The per-class table is one row per class; the per-term table holds the
+    occurrence columns ``n_<i>`` of every training term.
+    """
+    spark = model.term_table.sparkSession
+    rows = [(c.name, c.ordinal, c.n_texts, c.n_words, c.log_prior, c.log_unseen, model.vocab_size) for c in model.classes]
+    spark.createDataFrame(rows, CLASS_TABLE_SCHEMA).write.mode("errorifexists").parquet(f"{path}/classes")
+    model.term_table.write.mode("errorifexists").parquet(f"{path}/terms")
+    return load_model(spark, path)
+
+
+def load_model(spark, path: str) -> NaiveBayesModel:
+    """Reopen a model saved by ``save_model``."""
+    rows = spark.read.parquet(f"{path}/classes").orderBy("class_ord").collect()
+    stats = [ClassStats(r["class"], r["class_ord"], r["n_texts"], r["n_words"], r["log_prior"], r["log_unseen"]) for r in rows]
+    vocab = int(rows[0]["vocab_size"]) if rows else 0
+    return NaiveBayesModel(classes=stats, vocab_size=vocab, term_table=spark.read.parquet(f"{path}/terms"))
 
 
 def _score_array(model: NaiveBayesModel, docs: DataFrame, key: str) -> DataFrame:
@@ -167,10 +200,12 @@ def _score_array(model: NaiveBayesModel, docs: DataFrame, key: str) -> DataFrame
     table = model.term_table.select(
         "term", *[model.lik_column(i).alias(f"lik_{i}") for i in range(len(model.classes))]
     )
-    if model.vocab_size <= MAX_BROADCAST_TERMS:
-        table = F.broadcast(table)
     exploded = docs.select(key, F.explode_outer(F.array_distinct(terms(F.col("text")))).alias("term"))
-    joined = exploded.join(table, "term", "left")
+    if model.vocab_size <= MAX_BROADCAST_TERMS:
+        joined = exploded.join(F.broadcast(table), "term", "left")
+    else:
+        # Frequent terms occur in most texts: salt them in the shuffle join.
+        joined = lookup_join(exploded, table.withColumnRenamed("term", "_term"), "term", "_term")
     sums = []
     for i, c in enumerate(model.classes):
         contrib = F.when(F.col("term").isNull(), F.lit(0.0)).otherwise(
@@ -243,3 +278,33 @@ def predict(model: NaiveBayesModel, docs: DataFrame, key: str) -> DataFrame:
     return _score_array(model, docs, key).select(
         key, b["class"].alias("predicted"), b["score"].alias("score")
     )
+
+
+# Most classes a labelled-document classifier may register.
+MAX_CLASSES = 10_000
+
+
+def classify_labelled_documents(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", label_col: str = "quality", prefix: str = "quality_"
+) -> DataFrame:
+    """Train on labelled documents and classify the documents without a label.
+
+    Training set: documents whose labels row (same ``key``) has a non-null
+    ``label_col``; the class is ``prefix`` + label, classes registered in
+    ascending label order.  Text is the document text, null read as ''.
+    Every document without a labels row or with a null label gets one row
+    ``key, predicted, score`` (null when training has no terms).
+    """
+    lab = labels.where(F.col(label_col).isNotNull()).select(key, label_col)
+    values = [r[0] for r in lab.select(label_col).distinct().orderBy(label_col).limit(MAX_CLASSES + 1).collect()]
+    if len(values) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} distinct labels")
+    classes = [f"{prefix}{v}" for v in values]
+    text = F.coalesce(F.col("text"), F.lit(""))
+    train = docs.join(lab, key).select(
+        key, F.concat(F.lit(prefix), F.col(label_col).cast("string")).alias("class"), text.alias("text")
+    )
+    counts = term_counts(train, key)
+    model = fit(train, counts, classes)
+    todo = docs.join(lab, key, "left_anti").select(key, text.alias("text"))
+    return predict(model, todo, key)

@@ -94,29 +94,43 @@ def eval_overall(by_subset: DataFrame, by_pattern: DataFrame, n_patterns: DataFr
 
     correct = correct units plus placeholders; accuracy = correct / (records
     - impossible); impossible_share = impossible / records; pattern_accuracy
-    = wholly correct patterns / all current patterns.
+    = wholly correct patterns / all current patterns.  The three inputs are
+    small report tables; they are stacked and summed in one aggregation.
     """
-    s = by_subset.agg(
-        F.sum("records").alias("records"),
-        F.sum(F.col("records") - F.col("impossible") - F.col("subject_uncorrect") - F.col("bayes_uncorrect")).alias("correct"),
-        F.sum(F.col("subject_uncorrect") + F.col("bayes_uncorrect")).alias("uncorrect"),
-        F.sum("impossible").alias("impossible"),
-        F.sum("unlabelled").alias("unlabelled"),
+    zero = F.lit(0).cast("bigint")
+    sub = by_subset.select(
+        F.col("records").cast("bigint").alias("records"),
+        (F.col("records") - F.col("impossible") - F.col("subject_uncorrect") - F.col("bayes_uncorrect"))
+        .cast("bigint").alias("correct"),
+        (F.col("subject_uncorrect") + F.col("bayes_uncorrect")).cast("bigint").alias("uncorrect"),
+        F.col("impossible").cast("bigint").alias("impossible"),
+        F.col("unlabelled").cast("bigint").alias("unlabelled"),
+        zero.alias("patterns_correct"),
+        zero.alias("n_patterns"),
     )
-    p = by_pattern.agg(F.sum("patterns_correct").alias("patterns_correct"))
-    one = F.lit(1).alias("_one")
-    row = (
-        s.select("*", one)
-        .join(p.select("*", one), "_one")
-        .join(n_patterns.select("n_patterns", one), "_one")
+    pat = by_pattern.select(
+        *[zero.alias(c) for c in ["records", "correct", "uncorrect", "impossible", "unlabelled"]],
+        F.col("patterns_correct").cast("bigint").alias("patterns_correct"),
+        zero.alias("n_patterns"),
+    )
+    npat = n_patterns.select(
+        *[zero.alias(c) for c in ["records", "correct", "uncorrect", "impossible", "unlabelled", "patterns_correct"]],
+        F.col("n_patterns").cast("bigint").alias("n_patterns"),
+    )
+    cols = ["records", "correct", "uncorrect", "impossible", "unlabelled", "patterns_correct", "n_patterns"]
+    tot = sub.unionByName(pat).unionByName(npat).agg(
+        *[F.coalesce(F.sum(c), zero).cast("bigint").alias(c) for c in cols]
     )
 
     def ratio(a, b):
-        return F.when(F.coalesce(b, F.lit(0)) != 0, a.cast("double") / b.cast("double"))
-
-    cols = ["records", "correct", "uncorrect", "impossible", "unlabelled"]
-    return row.select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols],
+        return F.when(b != 0, a.cast("double") / b.cast("double"))
+
+    return tot.select(
+        "records",
+        "correct",
+        "uncorrect",
+        "impossible",
+        "unlabelled",
         ratio(F.col("correct"), F.col("records") - F.col("impossible")).alias("accuracy"),
         ratio(F.col("impossible"), F.col("records")).alias("impossible_share"),
         ratio(F.col("patterns_correct"), F.col("n_patterns")).alias("pattern_accuracy"),

@@ -2,11 +2,16 @@
 
 The probe side of a text lookup can be dominated by a few keys (a placeholder
 sentence such as ``None.`` may carry a large share of all rows).  A plain
-shuffle join would send all of them to one task.  ``lookup_join`` splits the
-probe side: keys with at least ``hot_threshold`` rows (at most ``max_hot`` of
-them, so the set is bounded) are answered by broadcasting their few lookup
-rows, and all other keys take the ordinary shuffle join.  Adaptive execution
-(``spark.sql.adaptive.skewJoin.enabled``) still splits whatever skew remains.
+shuffle join would send all of them to one task.  ``lookup_join`` salts only
+the hot keys: a first, cheap aggregation over the probe key finds the keys
+with at least ``hot_threshold`` rows (at most ``max_hot`` of them, so the
+list fetched to the driver is bounded).  Rows with a hot key get a salt from
+a hash of the row, in ``[0, salts)``; the lookup rows of the hot keys (one per
+key, since the lookup side is unique) are repeated once per salt.  The join on
+``(key, salt)`` then spreads each hot key over ``salts`` tasks, and every
+probe row still meets exactly one lookup row.  Keys below the threshold keep
+salt 0 and join as usual; adaptive execution
+(``spark.sql.adaptive.skewJoin.enabled``) splits whatever skew remains.
 """
 
 from __future__ import annotations
@@ -16,8 +21,30 @@ from pyspark.sql import functions as F
 
 # Probe rows per key from which a key is treated as hot.
 HOT_KEY_ROWS = 100_000
-# Most hot keys broadcast; bounds the broadcast side to this many lookup rows.
+# Most hot keys salted; bounds the list fetched to the driver.
 MAX_HOT_KEYS = 1_000
+# Salts per hot key: a hot key's rows are spread over this many tasks.
+SALTS = 64
+
+
+def hot_keys(df: DataFrame, key: str, hot_threshold: int = HOT_KEY_ROWS, max_hot: int = MAX_HOT_KEYS) -> list:
+    """Values of ``key`` with at least ``hot_threshold`` rows (at most ``max_hot``).
+
+    The count is a map-side combined aggregation of one column; only the hot
+    keys reach the driver.
+    """
+    if max_hot <= 0:
+        return []
+    rows = (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .count()
+        .where(F.col("count") >= hot_threshold)
+        .orderBy(F.desc("count"))
+        .limit(max_hot)
+        .collect()
+    )
+    return [r[key] for r in rows]
 
 
 def lookup_join(
@@ -27,30 +54,30 @@ def lookup_join(
     right_key: str,
     hot_threshold: int = HOT_KEY_ROWS,
     max_hot: int = MAX_HOT_KEYS,
+    salts: int = SALTS,
+    hot: list | None = None,
 ) -> DataFrame:
     """Left join ``left`` to ``right``, which must be unique on ``right_key``.
 
     Every left row appears exactly once; right columns are null on a miss or
-    a null key.  The right key column is not kept.
+    a null key.  The right key column is not kept.  ``hot`` is a precomputed
+    list of hot keys (``hot_keys``); when omitted it is computed here.
     """
     rk = "__lookup_key"
-    hk = "__hot_key"
     r = right.withColumnRenamed(right_key, rk)
     lk = F.col(left_key)
-    if max_hot <= 0:
+    if hot is None:
+        hot = hot_keys(left, left_key, hot_threshold, max_hot)
+    if not hot or salts <= 1:
         return left.join(r, lk == F.col(rk), "left").drop(rk)
-    hot = F.broadcast(
-        left.where(lk.isNotNull())
-        .groupBy(lk.alias(hk))
-        .count()
-        .where(F.col("count") >= hot_threshold)
-        .orderBy(F.desc("count"))
-        .limit(max_hot)
-        .select(hk)
+    sk = "__lookup_salt"
+    is_hot = lk.isin(*hot)
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    salted_left = left.withColumn(sk, F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
+    all_salts = F.sequence(F.lit(0), F.lit(salts - 1))
+    rsk = "__lookup_salt_r"
+    salted_right = r.withColumn(
+        rsk, F.explode(F.when(F.col(rk).isin(*hot), all_salts).otherwise(F.array(F.lit(0))))
     )
-    hot_right = r.join(hot, F.col(rk) == F.col(hk), "left_semi")
-    left_hot = left.join(hot, lk == F.col(hk), "left_semi")
-    left_cold = left.join(hot, lk == F.col(hk), "left_anti")
-    joined_hot = left_hot.join(F.broadcast(hot_right), lk == F.col(rk), "left")
-    joined_cold = left_cold.join(r, lk == F.col(rk), "left")
-    return joined_hot.unionByName(joined_cold).drop(rk)
+    cond = (lk == F.col(rk)) & (F.col(sk) == F.col(rsk))
+    return salted_left.join(salted_right, cond, "left").drop(rk, sk, rsk)

@@ -62,3 +62,18 @@ def gold_label_orphans(labels: DataFrame, units: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.max("labeled_at").alias("last_labeled_at")
     )
     return per_key.join(units.select("unit_key"), "unit_key", "left_anti")
+
+
+def write_sheet(sheet: DataFrame, path: str) -> DataFrame:
+    """Write the labelling sheet as CSV with a header and read it back.
+
+    Text cells keep quotes, commas, newlines and leading spaces; null is an
+    empty cell.  The sheet is read back with its own types.
+    """
+    from partsmith.sources.stages import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+
+    sheet.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+    raw = sheet.sparkSession.read.options(**CSV_READ_OPTIONS).schema(
+        ", ".join(f"`{f.name}` string" for f in sheet.schema.fields)
+    ).csv(path)
+    return raw.select(*[F.when(F.col(f.name) != "", F.col(f.name)).cast(f.dataType).alias(f.name) for f in sheet.schema.fields])

@@ -93,14 +93,17 @@ def map_words(
     key: str,
     value: str,
     lower: bool = True,
+    lit_map: Column | None = None,
 ) -> DataFrame:
     """Add ``out_col``: each word (lower-cased when ``lower``) replaced by its value.
 
     Words with no entry stay as they are; the array keeps its order and length.
     ``row_key`` must identify rows of ``df`` uniquely (used only when the
-    table is too large for a literal map).
+    table is too large for a literal map).  ``lit_map`` is a literal map
+    already built from ``table`` by ``small_map``; it saves fetching it again.
     """
-    lit_map = small_map(table, key, value)
+    if lit_map is None:
+        lit_map = small_map(table, key, value)
     norm = (lambda w: F.lower(w)) if lower else (lambda w: w)
     if lit_map is not None:
         return df.withColumn(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partsmith.functions import trees as tr
@@ -17,17 +17,25 @@ def lexicon_from_dict(spark, lexicon: dict[str, list[str]]) -> DataFrame:
     return spark.createDataFrame(rows, "lemma string, class string")
 
 
-def subject_classify(units: DataFrame, lexicon: DataFrame, lemmas: DataFrame, key: str = "unit_key") -> DataFrame:
+def subject_classify(
+    units: DataFrame,
+    lexicon: DataFrame,
+    lemmas: DataFrame,
+    key: str = "unit_key",
+    lemma_map: Column | None = None,
+    lexicon_map: Column | None = None,
+) -> DataFrame:
     """Add ``subject`` and ``rule_class`` to units that carry a ``tree``.
 
     The subject's words are lower-cased and lemmatised; a class is hit when a
     word equals one of its keywords.  Exactly one class hit gives that class;
     both, neither, an empty subject or a null tree give 'unclassified'.
-    Garbage units and placeholders get null.
+    Garbage units and placeholders get null.  ``lemma_map`` and
+    ``lexicon_map`` are literal maps already built by ``small_map``.
     """
     df = units.withColumn("_subj_words", tr.subject_words(F.col("tree")))
-    df = map_words(df, [key], F.col("_subj_words"), "_subj_lemmas", lemmas, "form", "lemma")
-    lex = small_map(lexicon, "lemma", "class")
+    df = map_words(df, [key], F.col("_subj_words"), "_subj_lemmas", lemmas, "form", "lemma", lit_map=lemma_map)
+    lex = lexicon_map if lexicon_map is not None else small_map(lexicon, "lemma", "class")
     if lex is None:
         raise ValueError("keyword lexicon is too large for a literal map")
     hits = F.array_distinct(
@@ -78,20 +86,20 @@ def seed_split(units: DataFrame) -> DataFrame:
     return units.withColumn("role", role).where(F.col("role").isNotNull())
 
 
-def lemma_normalize(df: DataFrame, lemmas: DataFrame, key: str = "text") -> DataFrame:
+def lemma_normalize(df: DataFrame, lemmas: DataFrame, key: str = "text", lemma_map: Column | None = None) -> DataFrame:
     """Add ``lemma_text``: each token lower-cased and lemmatised, rejoined in order."""
-    out = map_words(df, [key], tr.words(F.col("tree")), "_lem", lemmas, "form", "lemma")
+    out = map_words(df, [key], tr.words(F.col("tree")), "_lem", lemmas, "form", "lemma", lit_map=lemma_map)
     return out.withColumn("lemma_text", F.array_join(F.coalesce("_lem", F.array().cast("array<string>")), " ")).drop("_lem")
 
 
-def inference_text(units: DataFrame, lemmas: DataFrame) -> DataFrame:
+def inference_text(units: DataFrame, lemmas: DataFrame, lemma_map: Column | None = None) -> DataFrame:
     """Add ``infer_text``: all words lower-cased and looked up as one whole string.
 
     The whole string is mapped through the lemma table (so a sentence is in
     practice unchanged); the subject is not removed.
     """
     s = F.lower(F.array_join(tr.words(F.col("tree")), " "))
-    lm = small_map(lemmas, "form", "lemma")
+    lm = lemma_map if lemma_map is not None else small_map(lemmas, "form", "lemma")
     if lm is not None:
         return units.withColumn("infer_text", F.coalesce(F.try_element_at(lm, s), s))
     lk = dedupe_lookup(lemmas, "form", "lemma").select(F.col("form").alias("_s"), F.col("lemma").alias("_l"))

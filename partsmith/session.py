@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,14 +28,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder that the cluster names in ``spark.checkpoint.dir``.
 
     Stage runs, stores and lineage cuts are written below it.  The setting is
-    read from the session; it is an error when it is unset, because a
-    machine-local default would not survive the loss of an executor.
+    read from the session.  When it is unset and Spark runs in local mode (a
+    single machine, as in tests), a fresh temporary folder is set as the
+    checkpoint folder; on a cluster an unset folder is an error, because a
+    machine-local folder would not survive the loss of an executor.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="partsmith-"))
         value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder")
     return value.rstrip("/")
 
 
