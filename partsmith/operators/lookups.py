@@ -48,9 +48,15 @@ def lookup_key_check(tables: dict[str, tuple[DataFrame, str, str]]) -> DataFrame
     return out
 
 
-def assert_no_conflicts(report: DataFrame, sample: int = 20) -> None:
-    """Raise ``LookupConflictError`` when any checked key conflicts."""
-    bad = report.where("conflict").limit(sample).collect()
+def assert_no_conflicts(report: DataFrame | list, sample: int = 20) -> None:
+    """Raise ``LookupConflictError`` when any checked key conflicts.
+
+    ``report`` is the ``lookup_key_check`` table, or its rows already collected.
+    """
+    if isinstance(report, DataFrame):
+        bad = report.where("conflict").limit(sample).collect()
+    else:
+        bad = [r for r in report if r["conflict"]][:sample]
     if bad:
         keys = ", ".join(f"{r['table']}:{r['key']!r}" for r in bad)
         raise LookupConflictError(f"lookup keys with conflicting values: {keys}")

@@ -23,6 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partsmith.operators import lookups as lk
 from partsmith.operators import rules
 from partsmith.operators import subsets as sb
 from partsmith.plans.pipeline import UNIT_BUILD_COLUMNS, PartsPipeline
@@ -109,7 +110,7 @@ def unit_build_job(p: PartsPipeline, runs: StageRuns, units_path: str) -> JobRes
     """
     sf.subset_partitioned_sink(p.units, units_path)
     saved = sf.read_combined(p.units.sparkSession, units_path).select(*UNIT_BUILD_COLUMNS, "first_row_id")
-    p.__dict__["units"] = saved
+    p.replace("units", saved)
     res = JobResult(rows=saved.select(*UNIT_BUILD_COLUMNS), paths={"units": units_path})
     no_tree = p.attached.where(F.col("sentence").isNotNull() & ~F.col("has_tree"))
     report(res, "sentences_without_tree", no_tree.agg(F.count(F.lit(1)).alias("n_sentences")))
@@ -123,7 +124,7 @@ def unit_trees_job(p: PartsPipeline, runs: StageRuns) -> JobResult:
     Reports the distinct unit texts without a tree (texts to annotate).
     """
     saved = runs.save(p.unit_trees, "parsed")
-    p.__dict__["unit_trees"] = saved
+    p.replace("unit_trees", saved)
     res = JobResult(rows=saved, paths={"parsed": runs.saved["parsed"]})
     missing = saved.where(F.col("unit_text").isNotNull() & F.col("tree").isNull()).select("unit_text").distinct()
     report(res, "unit_texts_without_tree", missing.agg(F.count(F.lit(1)).alias("n_texts")))
@@ -134,7 +135,7 @@ def rule_classify_job(p: PartsPipeline, runs: StageRuns) -> JobResult:
     """Subject rule over all units, saved as a stage with an empty hand-label column."""
     staged = p.classified.withColumn("gold_label", F.lit(None).cast("string"))
     saved = runs.save(staged, "classified_by_subject")
-    p.__dict__["classified"] = saved.drop("gold_label")
+    p.replace("classified", saved.drop("gold_label"))
     res = JobResult(rows=saved.select(*RULE_STAGE_COLUMNS), paths={"classified_by_subject": runs.saved["classified_by_subject"]})
     report(res, "class_distribution", rules.class_distribution(saved))
     report(res, "pattern_coverage", rules.pattern_coverage(saved))
@@ -144,7 +145,7 @@ def rule_classify_job(p: PartsPipeline, runs: StageRuns) -> JobResult:
 def bayes_classify_job(p: PartsPipeline, runs: StageRuns) -> JobResult:
     """Train on rule labels, classify the leftovers, evaluate, save the stage."""
     saved = runs.save(p.records, "classified_by_bayes")
-    p.__dict__["records"] = saved
+    p.replace("records", saved)
     res = JobResult(rows=saved.select(*MODEL_STAGE_COLUMNS), paths={"classified_by_bayes": runs.saved["classified_by_bayes"]})
     report(res, "nb_summary", p.summary)
     report(res, "eval_by_subset", p.eval_by_subset)
@@ -156,9 +157,9 @@ def bayes_classify_job(p: PartsPipeline, runs: StageRuns) -> JobResult:
 def parts_export_job(p: PartsPipeline, runs: StageRuns, xml_path: str) -> JobResult:
     """Drop garbage, settle text and class, translate, nest and write the parts list."""
     parts = runs.save(p.parts, "parts")
-    p.__dict__["parts"] = parts
+    p.replace("parts", parts)
     translated = runs.save(p.translated, "translated")
-    p.__dict__["translated"] = translated
+    p.replace("translated", translated)
     nested = p.nested
     xd.parts_xml_sink(nested, xml_path)
     res = JobResult(
@@ -177,8 +178,9 @@ def catalog_to_parts(p: PartsPipeline, root: str, run_id: str | None = None) ->
     """
     runs = StageRuns(f"{root.rstrip('/')}/stages", **({"run_id": run_id} if run_id else {}))
     report_all = JobResult(rows=None)
-    report(report_all, "lookup_key_check", p.lookup_report)
-    p.validate_lookups()
+    # Conflicting keys sort first, so a capped report still shows any conflict.
+    report(report_all, "lookup_key_check", p.lookup_report.orderBy(F.desc("conflict"), "table", "key"))
+    lk.assert_no_conflicts(report_all.reports["lookup_key_check"])
     steps = [
         unit_build_job(p, runs, f"{root.rstrip('/')}/units/run_id={runs.run_id}"),
         unit_trees_job(p, runs),

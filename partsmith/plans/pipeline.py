@@ -26,6 +26,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,11 +83,39 @@ class PipelineOptions:
 
 
 class PartsPipeline:
-    """Every table of the job, built lazily from ``CatalogInputs``."""
+    """Every table of the job, built lazily from ``CatalogInputs``.
+
+    Tables that several actions of one job read (the annotation store, the
+    numbered units, the classified units and the evaluated records) are
+    persisted (memory, spilling to disk) when first built, so the small
+    driver-side fetches (hot-key lists, model totals, reports) do not
+    recompute the job from the raw tables.  A lost cached block is rebuilt
+    from its lineage.  ``release`` drops them.
+    """
 
     def __init__(self, inputs: CatalogInputs, options: PipelineOptions | None = None):
         self.inputs = inputs
         self.options = options or PipelineOptions()
+        self._persisted: list[DataFrame] = []
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        out = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(out)
+        return out
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Use ``df`` (for example a saved stage read back) as the table ``name``."""
+        old = self.__dict__.get(name)
+        if old is not None and any(old is p for p in self._persisted):
+            old.unpersist()
+        self.__dict__[name] = df
+        return df
+
+    def release(self) -> None:
+        """Drop every table this pipeline persisted."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
 
     # --- lookup tables ------------------------------------------------------
 
@@ -131,7 +160,7 @@ class PartsPipeline:
     @cached_property
     def parse_store(self) -> DataFrame:
         """The annotation store: latest successful tree per distinct text."""
-        return ann.parse_latest(self.inputs.parse_log)
+        return self._keep(ann.parse_latest(self.inputs.parse_log))
 
     @cached_property
     def attached(self) -> DataFrame:
@@ -158,7 +187,7 @@ class PartsPipeline:
     @cached_property
     def units(self) -> DataFrame:
         """The unit table (``unit_build``) plus ``first_row_id``."""
-        return self.units_with_facts.select(*UNIT_BUILD_COLUMNS, "first_row_id")
+        return self._keep(self.units_with_facts.select(*UNIT_BUILD_COLUMNS, "first_row_id"))
 
     @cached_property
     def pattern_subsets(self) -> DataFrame:
@@ -206,12 +235,14 @@ class PartsPipeline:
     @cached_property
     def classified(self) -> DataFrame:
         """Units with ``subject`` and ``rule_class``."""
-        return rules.subject_classify(
-            self.unit_trees,
-            self.inputs.lexicon,
-            self.inputs.lemmas,
-            lemma_map=self.lemma_map,
-            lexicon_map=self.lexicon_map,
+        return self._keep(
+            rules.subject_classify(
+                self.unit_trees,
+                self.inputs.lexicon,
+                self.inputs.lemmas,
+                lemma_map=self.lemma_map,
+                lexicon_map=self.lexicon_map,
+            )
         )
 
     @cached_property
@@ -301,7 +332,7 @@ class PartsPipeline:
 
     @cached_property
     def records(self) -> DataFrame:
-        return ev.eval_records(self.labelled)
+        return self._keep(ev.eval_records(self.labelled))
 
     @cached_property
     def eval_by_subset(self) -> DataFrame:
