@@ -683,3 +683,53 @@ SELECT pattern_id, name, first_row_id, items FROM nested
 PARTS_XML_WRITE_SQL = MODEL_CHAIN + """
 SELECT pattern_id, name, items FROM nested
 """
+
+NB_TEXT_CLASSIFY_SQL = r"""
+WITH
+lab AS (SELECT doc_id, quality FROM labels WHERE quality IS NOT NULL),
+train AS (
+    SELECT d.doc_id, 'quality_' || CAST(l.quality AS VARCHAR) AS class, l.quality AS q, coalesce(d.text, '') AS text
+    FROM documents d JOIN lab l USING (doc_id)
+),
+term_counts AS (
+    SELECT doc_id, class, term, count(*) AS n
+    FROM (SELECT doc_id, class, unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}_]{2,}')) AS term FROM train)
+    GROUP BY doc_id, class, term
+),
+classes AS (SELECT class, min(q) AS q, count(*) AS t_c FROM train GROUP BY class),
+n_c AS (SELECT class, sum(n) AS n_c FROM term_counts GROUP BY class),
+vocab AS (SELECT count(DISTINCT term) AS v FROM term_counts),
+cw AS (SELECT class, term, sum(n) AS n_cw FROM term_counts GROUP BY class, term),
+class_stats AS (
+    SELECT c.class, c.q, ln(CAST(c.t_c AS DOUBLE) / (SELECT sum(t_c) FROM classes)) AS log_prior,
+           coalesce(nc.n_c, 0) + (SELECT v FROM vocab) AS denom
+    FROM classes c LEFT JOIN n_c nc USING (class)
+),
+todo AS (
+    SELECT doc_id, coalesce(text, '') AS text FROM documents WHERE doc_id NOT IN (SELECT doc_id FROM lab)
+),
+doc_terms AS (SELECT DISTINCT doc_id, unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}_]{2,}')) AS term FROM todo),
+scores AS (
+    SELECT d.doc_id, c.class, c.q,
+           c.log_prior + coalesce(sum(coalesce(ln((cw.n_cw + 1) / CAST(c.denom AS DOUBLE)), ln(1.0 / c.denom)))
+                                  FILTER (WHERE dt.term IS NOT NULL), 0) AS score
+    FROM todo d CROSS JOIN class_stats c
+    LEFT JOIN doc_terms dt ON dt.doc_id = d.doc_id
+    LEFT JOIN cw ON cw.class = c.class AND cw.term = dt.term
+    WHERE (SELECT v FROM vocab) > 0
+    GROUP BY d.doc_id, c.class, c.q, c.log_prior, c.denom
+),
+best AS (
+    SELECT doc_id, class, score FROM (
+        SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY round(score, 9) DESC, q) AS rn FROM scores
+    ) WHERE rn = 1
+)
+SELECT t.doc_id, b.class AS predicted, b.score FROM todo t LEFT JOIN best b USING (doc_id)
+"""
+
+CATALOG_XML_ROUNDTRIP_SQL = UNIT_CHAIN + r"""
+SELECT raw_id, name,
+       list_transform(prerequisites, lambda x: nullif(regexp_replace(x, '</?xhtml:[^>]*>', '', 'g'), '')) AS prerequisites,
+       CAST(row_number() OVER (PARTITION BY release ORDER BY pattern_ord) - 1 AS BIGINT) AS ord
+FROM current
+"""

@@ -8,7 +8,9 @@ from collections import Counter
 
 import duckdb
 
-INPUT_TABLES = ["attack_patterns", "parse_log", "gold_labels", "translations", "lexicon", "lemmas", "tag_lexicon"]
+INPUT_TABLES = [
+    "attack_patterns", "parse_log", "gold_labels", "translations", "lexicon", "lemmas", "tag_lexicon", "documents", "labels",
+]
 
 
 def duck_connection(folder: str, tables: list[str] | None = None) -> duckdb.DuckDBPyConnection:
