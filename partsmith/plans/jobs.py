@@ -109,10 +109,12 @@ def unit_build_job(p: PartsPipeline, runs: StageRuns, units_path: str) -> JobRes
     sentences without a tree and the subset report.
     """
     sf.subset_partitioned_sink(p.units, units_path)
-    saved = sf.read_combined(p.units.sparkSession, units_path).select(*UNIT_BUILD_COLUMNS, "first_row_id")
+    saved = sf.read_combined(p.units.sparkSession, units_path).select(*UNIT_BUILD_COLUMNS, "first_row_id", "has_tree")
     p.replace("units", saved)
     res = JobResult(rows=saved.select(*UNIT_BUILD_COLUMNS), paths={"units": units_path})
-    no_tree = p.attached.where(F.col("sentence").isNotNull() & ~F.col("has_tree"))
+    no_tree = saved.where(F.col("sentence").isNotNull() & ~F.col("has_tree")).select(
+        "pattern_id", "prereq_idx", "sent_idx"
+    ).distinct()
     report(res, "sentences_without_tree", no_tree.agg(F.count(F.lit(1)).alias("n_sentences")))
     report(res, "subset_report", sb.subset_report(saved, p.pattern_subsets))
     return res

@@ -173,7 +173,7 @@ class PartsPipeline:
     @cached_property
     def pieces(self) -> DataFrame:
         """Clause pieces of every sentence; the tree is dropped after splitting."""
-        return un.clause_explode(self.coordinated).drop("tree", "has_tree", "n_cc")
+        return un.clause_explode(self.coordinated).drop("tree", "n_cc")
 
     @cached_property
     def keyed(self) -> DataFrame:
@@ -186,8 +186,9 @@ class PartsPipeline:
 
     @cached_property
     def units(self) -> DataFrame:
-        """The unit table (``unit_build``) plus ``first_row_id``."""
-        return self._keep(self.units_with_facts.select(*UNIT_BUILD_COLUMNS, "first_row_id"))
+        """The unit table (``unit_build``) plus ``first_row_id`` and ``has_tree``
+        (whether the unit's sentence has a stored tree)."""
+        return self._keep(self.units_with_facts.select(*UNIT_BUILD_COLUMNS, "first_row_id", "has_tree"))
 
     @cached_property
     def pattern_subsets(self) -> DataFrame:
@@ -267,16 +268,18 @@ class PartsPipeline:
             lit_map=self.lemma_map,
         )
         ords = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("rule_class")) - 1
-        return t.select(
-            "unit_key",
-            F.col("rule_class").alias("class"),
-            ords.cast("int").alias("class_ord"),
-            F.array_join(F.coalesce("_lem", F.array().cast("array<string>")), " ").alias("text"),
+        return self._keep(
+            t.select(
+                "unit_key",
+                F.col("rule_class").alias("class"),
+                ords.cast("int").alias("class_ord"),
+                F.array_join(F.coalesce("_lem", F.array().cast("array<string>")), " ").alias("text"),
+            )
         )
 
     @cached_property
     def term_counts(self) -> DataFrame:
-        return bayes.term_counts(self.train_set, "unit_key")
+        return self._keep(bayes.term_counts(self.train_set, "unit_key"))
 
     @cached_property
     def vocabulary(self) -> DataFrame:
