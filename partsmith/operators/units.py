@@ -99,8 +99,10 @@ def pattern_first_row_ids(patterns: DataFrame, bucket: int = ROW_ID_BUCKET) -> D
     pattern_ord, n_units``.  Patterns are ordered by subset rank, then
     pattern_ord.  The offsets are a running sum of unit counts, computed in
     two levels: within buckets of ``bucket`` consecutive ords (a window
-    partitioned by bucket), and across buckets over the small table of bucket
-    totals, which is broadcast back (its size is the number of buckets).
+    partitioned by bucket), and across buckets over the table of bucket
+    totals (one row per bucket, so ``bucket`` times smaller than the pattern
+    table).  The offsets are joined back without a broadcast hint; Spark
+    broadcasts them when their measured size allows.
     """
     p = patterns.withColumn("_bucket", F.floor(F.col("pattern_ord") / F.lit(bucket)))
     totals = p.groupBy("subset_rank", "_bucket").agg(F.sum("n_units").alias("_bucket_units"))
@@ -114,7 +116,7 @@ def pattern_first_row_ids(patterns: DataFrame, bucket: int = ROW_ID_BUCKET) -> D
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     inner = p.withColumn("_inner_offset", F.coalesce(F.sum("n_units").over(wi), F.lit(0)))
-    return inner.join(F.broadcast(offsets), ["subset_rank", "_bucket"]).select(
+    return inner.join(offsets, ["subset_rank", "_bucket"]).select(
         "pattern_id", (F.col("_bucket_offset") + F.col("_inner_offset")).cast("bigint").alias("first_row_id")
     )
 
