@@ -6,6 +6,8 @@ generation without Python workers.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,10 +17,20 @@ WS_CLASS = "[ \\t\\r\\n]"
 # Inline markup tags of the catalog: '<xhtml:...>' or '</xhtml:...>'.
 MARKUP_TAG = "</?xhtml:[^>]*>"
 
-# A sentence boundary: '.', '!' or '?', then white space, then an upper-case
-# letter of any script.  The abbreviations 'e.g.' and 'i.e.' never end a
-# sentence.
-SENTENCE_BOUNDARY = "(?<!e\\.g|i\\.e)([.!?])[ \\t\\r\\n]+(?=\\p{Lu})"
+# Abbreviations that never end a sentence (matched exactly, lower case).
+ABBREVIATIONS = ["e.g.", "i.e."]
+
+
+def sentence_boundary(abbreviations: list[str]) -> str:
+    """The boundary pattern: '.', '!' or '?', then white space, then an
+    upper-case letter of any script, unless the punctuation closes one of
+    ``abbreviations``."""
+    guards = "|".join(re.escape(a[:-1]) for a in abbreviations if a.endswith((".", "!", "?")))
+    look = f"(?<!{guards})" if guards else ""
+    return look + "([.!?])[ \\t\\r\\n]+(?=\\p{Lu})"
+
+
+SENTENCE_BOUNDARY = sentence_boundary(ABBREVIATIONS)
 
 # Separator put at boundaries before splitting (unit separator, U+001F).
 UNIT_SEP = "\u001f"
@@ -47,13 +59,15 @@ def clean_prerequisite(c: Column) -> Column:
     return trim_ws(strip_markup(c))
 
 
-def split_sentences(c: Column) -> Column:
+def split_sentences(c: Column, abbreviations: list[str] | None = None) -> Column:
     """Split a text into its sentences (array), keeping end punctuation.
 
     The white space at a boundary is dropped and each sentence trimmed.  A
-    null text gives null.
+    null text gives null.  ``abbreviations`` (default 'e.g.' and 'i.e.')
+    never end a sentence.
     """
-    marked = F.regexp_replace(c, SENTENCE_BOUNDARY, "$1" + UNIT_SEP)
+    pattern = SENTENCE_BOUNDARY if abbreviations is None else sentence_boundary(abbreviations)
+    marked = F.regexp_replace(c, pattern, "$1" + UNIT_SEP)
     return F.transform(F.split(marked, UNIT_SEP), trim_ws)
 
 

@@ -71,12 +71,13 @@ def prereq_explode(current: DataFrame) -> DataFrame:
     ).select("pattern_id", "pattern_ord", "name", "p.prereq_idx", "p.prerequisite")
 
 
-def sentence_split(prereqs: DataFrame) -> DataFrame:
+def sentence_split(prereqs: DataFrame, abbreviations: list[str] | None = None) -> DataFrame:
     """One row per sentence of each prerequisite, numbered from 0.
 
     Placeholder rows (null prerequisite) pass through with null sentence.
-    Other columns of the input are kept.
+    Other columns of the input are kept.  ``abbreviations`` never end a
+    sentence (default 'e.g.' and 'i.e.').
     """
     return prereqs.select(
-        "*", F.posexplode_outer(split_sentences(F.col("prerequisite"))).alias("sent_idx", "sentence")
+        "*", F.posexplode_outer(split_sentences(F.col("prerequisite"), abbreviations)).alias("sent_idx", "sentence")
     )

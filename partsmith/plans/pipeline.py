@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partsmith.functions import trees as tr
+from partsmith.functions.text import ABBREVIATIONS
 from partsmith.operators import annotations as ann
 from partsmith.operators import bayes
 from partsmith.operators import catalog as cat
@@ -73,6 +74,7 @@ class PipelineOptions:
     ``src``/``dst``: language pair looked up in the translation memory.
     ``annotate_misses``: give unit texts without a stored tree a rule-based
     stand-in tree (``shallow_annotate``) before the unit trees are attached.
+    ``abbreviations``: abbreviations that never end a sentence.
     """
 
     garbage_labels: list[str] = field(default_factory=lambda: list(GARBAGE_LABELS))
@@ -80,6 +82,7 @@ class PipelineOptions:
     src: str = "EN"
     dst: str = "JA"
     annotate_misses: bool = False
+    abbreviations: list[str] = field(default_factory=lambda: list(ABBREVIATIONS))
 
 
 class PartsPipeline:
@@ -155,7 +158,7 @@ class PartsPipeline:
 
     @cached_property
     def sentences(self) -> DataFrame:
-        return cat.sentence_split(self.prereqs)
+        return cat.sentence_split(self.prereqs, self.options.abbreviations)
 
     @cached_property
     def parse_store(self) -> DataFrame:

@@ -78,3 +78,20 @@ def test_garbage_flag_and_filter(spark):
     assert flags == {"a": True, "b": True, "c": True, "d": False, "e": False, "f": False}
     text_cells = spark.createDataFrame([("a", "True"), ("b", "TRUE"), ("c", None), ("d", "False"), ("e", "false")], "unit_key string, is_garbage string")
     assert sorted(r["unit_key"] for r in un.garbage_filter(text_cells).collect()) == ["d", "e"]
+
+
+def test_caller_abbreviations(spark):
+    text = "See Dr. Who now. Then etc. Fine"
+    default = one(spark, split_sentences, text)
+    assert default == ["See Dr.", "Who now.", "Then etc.", "Fine"]
+    custom = one(spark, lambda c: split_sentences(c, ["Dr.", "etc."]), text)
+    assert custom == ["See Dr. Who now.", "Then etc. Fine"]
+
+
+def test_subset_union_fills_missing_columns(spark):
+    from partsmith.operators.subsets import subset_union
+
+    a = spark.createDataFrame([("k1", "correct")], "unit_key string, evaluation string")
+    b = spark.createDataFrame([("k2",)], "unit_key string")
+    rows = sorted(tuple(r) for r in subset_union(a, b).collect())
+    assert rows == [("k1", "correct"), ("k2", None)]
