@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from partsmith.operators import lookups as lk
 from partsmith.operators import rules
 from partsmith.operators import subsets as sb
-from partsmith.plans.pipeline import UNIT_BUILD_COLUMNS, PartsPipeline
+from partsmith.plans.pipeline import UNIT_BUILD_COLUMNS, UNIT_EXTRA_COLUMNS, PartsPipeline
 from partsmith.sources import stages as st
 from partsmith.sources import subset_files as sf
 from partsmith.sources import xml_docs as xd
@@ -109,7 +109,7 @@ def unit_build_job(p: PartsPipeline, runs: StageRuns, units_path: str) -> JobRes
     sentences without a tree and the subset report.
     """
     sf.subset_partitioned_sink(p.units, units_path)
-    saved = sf.read_combined(p.units.sparkSession, units_path).select(*UNIT_BUILD_COLUMNS, "first_row_id", "has_tree")
+    saved = sf.read_combined(p.units.sparkSession, units_path).select(*UNIT_BUILD_COLUMNS, *UNIT_EXTRA_COLUMNS)
     p.replace("units", saved)
     res = JobResult(rows=saved.select(*UNIT_BUILD_COLUMNS), paths={"units": units_path})
     no_tree = saved.where(F.col("sentence").isNotNull() & ~F.col("has_tree")).select(

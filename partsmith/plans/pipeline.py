@@ -65,6 +65,10 @@ UNIT_BUILD_COLUMNS = [
 ]
 
 
+# Columns the unit table carries besides those of ``unit_build``.
+UNIT_EXTRA_COLUMNS = ["first_row_id", "has_tree", "unit_pos", "n_units", "subset_rank"]
+
+
 @dataclass
 class PipelineOptions:
     """Parameters of the job.
@@ -189,9 +193,10 @@ class PartsPipeline:
 
     @cached_property
     def units(self) -> DataFrame:
-        """The unit table (``unit_build``) plus ``first_row_id`` and ``has_tree``
-        (whether the unit's sentence has a stored tree)."""
-        return self._keep(self.units_with_facts.select(*UNIT_BUILD_COLUMNS, "first_row_id", "has_tree"))
+        """The unit table (``unit_build``) plus ``first_row_id``, ``has_tree``
+        (whether the unit's sentence has a stored tree) and the per-pattern
+        facts that numbering needs (``unit_pos``, ``n_units``, ``subset_rank``)."""
+        return self._keep(self.units_with_facts.select(*UNIT_BUILD_COLUMNS, *UNIT_EXTRA_COLUMNS))
 
     @cached_property
     def pattern_subsets(self) -> DataFrame:
