@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from partsmith.functions.text import TOKEN_PATTERN
 from partsmith.operators.joins import lookup_join
-from partsmith.operators.lookups import small_map, dedupe_lookup
+from partsmith.operators.lookups import MAX_LITERAL_ENTRIES, dedupe_lookup, small_map
 
 
 def parse_latest(parse_log: DataFrame) -> DataFrame:
@@ -191,14 +191,16 @@ def shallow_tree(tokens: Column) -> Column:
     return F.struct(tokens.alias("tokens"), nodes.alias("nodes"))
 
 
-def tag_tokens(df: DataFrame, text_col: str, tag_lexicon: DataFrame, out_col: str = "tokens") -> DataFrame:
+def tag_tokens(
+    df: DataFrame, text_col: str, tag_lexicon: DataFrame, out_col: str = "tokens", max_literal: int = MAX_LITERAL_ENTRIES
+) -> DataFrame:
     """Tokenise ``text_col`` and tag each token from the word-to-tag lexicon.
 
     Tokens are runs of word characters (any script) or single other non-space
     characters; the tag is looked up by lower-cased word, default 'NN'.
     """
     raw = F.regexp_extract_all(F.col(text_col), F.lit(TOKEN_PATTERN), 0)
-    tag_map = small_map(tag_lexicon, "word", "tag")
+    tag_map = small_map(tag_lexicon, "word", "tag", max_literal)
     if tag_map is not None:
         return df.withColumn(
             out_col,

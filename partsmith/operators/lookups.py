@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table turned into a literal map inside the plan.
-MAX_LITERAL_ENTRIES = 20_000
+# Largest lookup table turned into a literal map inside the plan.  A lookup
+# in a literal map scans its keys, so the map is kept small; larger tables
+# are joined instead.
+MAX_LITERAL_ENTRIES = 1_000
 
 
 class LookupConflictError(ValueError):
@@ -100,6 +102,7 @@ def map_words(
     value: str,
     lower: bool = True,
     lit_map: Column | None = None,
+    max_literal: int = MAX_LITERAL_ENTRIES,
 ) -> DataFrame:
     """Add ``out_col``: each word (lower-cased when ``lower``) replaced by its value.
 
@@ -109,7 +112,7 @@ def map_words(
     already built from ``table`` by ``small_map``; it saves fetching it again.
     """
     if lit_map is None:
-        lit_map = small_map(table, key, value)
+        lit_map = small_map(table, key, value, max_literal)
     norm = (lambda w: F.lower(w)) if lower else (lambda w: w)
     if lit_map is not None:
         return df.withColumn(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partsmith.functions import trees as tr
-from partsmith.operators.lookups import map_words, small_map, dedupe_lookup
+from partsmith.operators.lookups import MAX_LITERAL_ENTRIES, dedupe_lookup, map_words, small_map
 
 RULE_CLASSES_ORDER = ["adversary", "target"]
 
@@ -24,6 +24,7 @@ def subject_classify(
     key: str = "unit_key",
     lemma_map: Column | None = None,
     lexicon_map: Column | None = None,
+    max_literal: int = MAX_LITERAL_ENTRIES,
 ) -> DataFrame:
     """Add ``subject`` and ``rule_class`` to units that carry a ``tree``.
 
@@ -34,13 +35,24 @@ def subject_classify(
     ``lexicon_map`` are literal maps already built by ``small_map``.
     """
     df = units.withColumn("_subj_words", tr.subject_words(F.col("tree")))
-    df = map_words(df, [key], F.col("_subj_words"), "_subj_lemmas", lemmas, "form", "lemma", lit_map=lemma_map)
-    lex = lexicon_map if lexicon_map is not None else small_map(lexicon, "lemma", "class")
-    if lex is None:
-        raise ValueError("keyword lexicon is too large for a literal map")
-    hits = F.array_distinct(
-        F.filter(F.transform("_subj_lemmas", lambda w: F.try_element_at(lex, w)), lambda c: c.isNotNull())
+    df = map_words(
+        df, [key], F.col("_subj_words"), "_subj_lemmas", lemmas, "form", "lemma", lit_map=lemma_map, max_literal=max_literal
     )
+    lex = lexicon_map if lexicon_map is not None else small_map(lexicon, "lemma", "class", max_literal)
+    if lex is not None:
+        df = df.withColumn(
+            "_hits",
+            F.array_distinct(
+                F.filter(F.transform("_subj_lemmas", lambda w: F.try_element_at(lex, w)), lambda c: c.isNotNull())
+            ),
+        )
+    else:
+        # Large lexicon: join the subject words to it and collect the classes hit.
+        classes = dedupe_lookup(lexicon, "lemma", "class").withColumnRenamed("lemma", "_w")
+        words = df.select(key, F.explode(F.array_distinct("_subj_lemmas")).alias("_w"))
+        hit = words.join(classes, "_w").groupBy(key).agg(F.array_sort(F.collect_set("class")).alias("_hits"))
+        df = df.join(hit, key, "left").withColumn("_hits", F.coalesce("_hits", F.array().cast("array<string>")))
+    hits = F.col("_hits")
     placeholder = F.col("prereq_idx").isNull()
     rule = (
         F.when(F.col("is_garbage") | placeholder, F.lit(None).cast("string"))
@@ -49,7 +61,7 @@ def subject_classify(
         .otherwise("unclassified")
     )
     subject = F.when(F.col("tree").isNotNull(), F.array_join("_subj_words", " "))
-    return df.withColumn("subject", subject).withColumn("rule_class", rule).drop("_subj_words", "_subj_lemmas")
+    return df.withColumn("subject", subject).withColumn("rule_class", rule).drop("_subj_words", "_subj_lemmas", "_hits")
 
 
 def class_distribution(units: DataFrame) -> DataFrame:
@@ -92,14 +104,16 @@ def lemma_normalize(df: DataFrame, lemmas: DataFrame, key: str = "text", lemma_m
     return out.withColumn("lemma_text", F.array_join(F.coalesce("_lem", F.array().cast("array<string>")), " ")).drop("_lem")
 
 
-def inference_text(units: DataFrame, lemmas: DataFrame, lemma_map: Column | None = None) -> DataFrame:
+def inference_text(
+    units: DataFrame, lemmas: DataFrame, lemma_map: Column | None = None, max_literal: int = MAX_LITERAL_ENTRIES
+) -> DataFrame:
     """Add ``infer_text``: all words lower-cased and looked up as one whole string.
 
     The whole string is mapped through the lemma table (so a sentence is in
     practice unchanged); the subject is not removed.
     """
     s = F.lower(F.array_join(tr.words(F.col("tree")), " "))
-    lm = lemma_map if lemma_map is not None else small_map(lemmas, "form", "lemma")
+    lm = lemma_map if lemma_map is not None else small_map(lemmas, "form", "lemma", max_literal)
     if lm is not None:
         return units.withColumn("infer_text", F.coalesce(F.try_element_at(lm, s), s))
     lk = dedupe_lookup(lemmas, "form", "lemma").select(F.col("form").alias("_s"), F.col("lemma").alias("_l"))

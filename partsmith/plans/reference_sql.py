@@ -166,7 +166,7 @@ memory AS (
 """
 
 CATALOG_CURRENT_SQL = UNIT_CHAIN + """
-SELECT pattern_id, raw_id, pattern_ord, name, prerequisites, release, loaded_at FROM current
+SELECT pattern_id, raw_id, pattern_ord, name, prerequisites, release, CAST(loaded_at AS TIMESTAMP) AS loaded_at FROM current
 """
 
 PREREQ_EXPLODE_SQL = UNIT_CHAIN + """
@@ -178,7 +178,7 @@ SELECT pattern_id, prereq_idx, sent_idx, prerequisite, sentence FROM sentences
 """
 
 PARSE_LATEST_SQL = UNIT_CHAIN + """
-SELECT text, tree, parser, parsed_at, n_attempts FROM store
+SELECT text, tree, parser, CAST(parsed_at AS TIMESTAMP) AS parsed_at, n_attempts FROM store
 """
 
 PARSE_ATTACH_SQL = UNIT_CHAIN + """
@@ -280,7 +280,7 @@ GOLD_LABELS_MERGE_SQL = UNIT_CHAIN + f"""
     FROM gold_labels
 )
 SELECT unit_key, arg_max(lbl, labeled_at) FILTER (WHERE lbl IS NOT NULL) AS gold_label,
-       max(labeled_at) FILTER (WHERE lbl IS NOT NULL) AS labeled_at,
+       CAST(max(labeled_at) FILTER (WHERE lbl IS NOT NULL) AS TIMESTAMP) AS labeled_at,
        count(*) AS n_rows,
        count(DISTINCT lbl) >= 2 AS relabelled
 FROM norm GROUP BY unit_key
@@ -288,7 +288,7 @@ HAVING count(lbl) > 0
 """
 
 GOLD_LABEL_ORPHANS_SQL = UNIT_CHAIN + """
-SELECT unit_key, count(*) AS n_rows, max(labeled_at) AS last_labeled_at
+SELECT unit_key, count(*) AS n_rows, CAST(max(labeled_at) AS TIMESTAMP) AS last_labeled_at
 FROM gold_labels WHERE unit_key NOT IN (SELECT unit_key FROM units)
 GROUP BY unit_key
 """
@@ -300,7 +300,7 @@ TRANSLATION_MEMORY_LATEST_SQL = UNIT_CHAIN + f"""
     FROM translations
 )
 SELECT text, src, dst, arg_max(translated, created_at) FILTER (WHERE translated IS NOT NULL) AS translated,
-       max(created_at) FILTER (WHERE translated IS NOT NULL) AS created_at, count(*) AS n_entries
+       CAST(max(created_at) FILTER (WHERE translated IS NOT NULL) AS TIMESTAMP) AS created_at, count(*) AS n_entries
 FROM codes GROUP BY text, src, dst
 HAVING count(translated) > 0
 """
