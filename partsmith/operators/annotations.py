@@ -20,20 +20,23 @@ def parse_latest(parse_log: DataFrame) -> DataFrame:
     """One row per distinct text with a successful parse: its latest tree.
 
     Failed attempts (null tree) never replace a tree but count in
-    ``n_attempts``.  The aggregation is combined map-side, so a text parsed
-    very many times is reduced before the shuffle.
+    ``n_attempts``.  The aggregation keeps only the text, the attempt id and
+    its time (``max_by``), so it runs as a hash aggregation combined map-side
+    (a text parsed very many times is reduced before the shuffle) and never
+    sorts or carries trees.  The winning attempts' trees are then fetched by
+    their unique ``parse_id`` in one join.
     """
-    g = parse_log.groupBy("text").agg(
-        F.count(F.lit(1)).alias("n_attempts"),
-        F.max(F.when(F.col("tree").isNotNull(), F.struct("parsed_at", "tree", "parser"))).alias("best"),
-    )
-    return g.where(F.col("best").isNotNull()).select(
-        "text",
-        F.col("best.tree").alias("tree"),
-        F.col("best.parser").alias("parser"),
-        F.col("best.parsed_at").alias("parsed_at"),
-        "n_attempts",
+    has_tree = F.col("tree").isNotNull()
+    winners = (
+        parse_log.groupBy("text")
+        .agg(
+            F.count(F.lit(1)).alias("n_attempts"),
+            F.max_by(F.when(has_tree, F.col("parse_id")), F.when(has_tree, F.col("parsed_at"))).alias("_pid"),
+        )
+        .where(F.col("_pid").isNotNull())
     )
+    attempts = parse_log.where(has_tree).select(F.col("parse_id").alias("_pid"), "tree", "parser", "parsed_at")
+    return winners.join(attempts, "_pid").select("text", "tree", "parser", "parsed_at", "n_attempts")
 
 
 def parse_store_upsert(store: DataFrame | None, new_attempts: DataFrame) -> DataFrame:

@@ -30,21 +30,29 @@ def translation_memory_latest(entries: DataFrame) -> DataFrame:
     """One usable translation per (text, src, dst); codes trimmed and upper-cased.
 
     Entries with a null translation are ignored but counted in ``n_entries``.
+    The aggregation keeps only the key, the entry id and its time
+    (``max_by``, a hash aggregation combined map-side); the winning
+    entries' translations are fetched by their unique ``entry_id``.
     """
+    usable = F.col("translated").isNotNull()
     e = entries.select(
+        "entry_id",
         "text",
         normalize_code(F.col("src")).alias("src"),
         normalize_code(F.col("dst")).alias("dst"),
         "translated",
         "created_at",
     )
-    g = e.groupBy("text", "src", "dst").agg(
-        F.count(F.lit(1)).alias("n_entries"),
-        F.max(F.when(F.col("translated").isNotNull(), F.struct("created_at", "translated"))).alias("best"),
-    )
-    return g.where(F.col("best").isNotNull()).select(
-        "text", "src", "dst", "best.translated", "best.created_at", "n_entries"
+    winners = (
+        e.groupBy("text", "src", "dst")
+        .agg(
+            F.count(F.lit(1)).alias("n_entries"),
+            F.max_by(F.when(usable, F.col("entry_id")), F.when(usable, F.col("created_at"))).alias("_eid"),
+        )
+        .where(F.col("_eid").isNotNull())
     )
+    chosen = e.where(usable).select(F.col("entry_id").alias("_eid"), "translated", "created_at")
+    return winners.join(chosen, "_eid").select("text", "src", "dst", "translated", "created_at", "n_entries")
 
 
 def translation_memory_upsert(memory: DataFrame | None, new_entries: DataFrame) -> DataFrame:
