@@ -135,3 +135,24 @@ def eval_overall(by_subset: DataFrame, by_pattern: DataFrame, n_patterns: DataFr
         ratio(F.col("impossible"), F.col("records")).alias("impossible_share"),
         ratio(F.col("patterns_correct"), F.col("n_patterns")).alias("pattern_accuracy"),
     )
+
+
+def annotator_accuracy(records: DataFrame) -> DataFrame:
+    """Per annotator of the current hand labels: how often the final class agrees.
+
+    Over non-garbage, non-placeholder units whose current label came from
+    that annotator: labelled units, impossible ('-') labels, correct and
+    uncorrect units, and accuracy = correct / (correct + uncorrect), null
+    when that is 0.  One annotator may hold a large share of the labels; the
+    counts are combined map-side before the shuffle on the annotator.
+    """
+    ev = F.col("evaluation")
+    scored = records.where(~F.col("is_garbage") & F.col("prereq_idx").isNotNull() & F.col("labeled_by").isNotNull())
+    g = scored.groupBy(F.col("labeled_by").alias("annotator")).agg(
+        F.count(F.lit(1)).alias("n_units"),
+        F.count_if(ev == "impossible").alias("impossible"),
+        F.count_if(ev == "correct").alias("correct"),
+        F.count_if(ev == "uncorrect").alias("uncorrect"),
+    )
+    denom = F.col("correct") + F.col("uncorrect")
+    return g.withColumn("accuracy", F.when(denom != 0, F.col("correct").cast("double") / denom.cast("double")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from partsmith.functions import trees as tr
 from partsmith.operators import annotations as ann
 from partsmith.operators import bayes
+from partsmith.operators import evaluate as ev
 from partsmith.operators import labels as lab
 from partsmith.operators import rules
 from partsmith.operators import subsets as sb
@@ -358,6 +359,13 @@ def eval_overall(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline(spark, folder).eval_overall
 
 
+def annotator_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per annotator of the current hand labels, agreement with the final classes."""
+    return ev.annotator_accuracy(pipeline(spark, folder).records).select(
+        "annotator", "n_units", "impossible", "correct", "uncorrect", "accuracy"
+    )
+
+
 def bayes_classify_job(spark: SparkSession, folder: str) -> DataFrame:
     """Job: the model stage with its evaluation, saved, with its reports."""
     p = pipeline(spark, folder)

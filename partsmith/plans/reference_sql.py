@@ -733,3 +733,15 @@ SELECT raw_id, name,
        CAST(row_number() OVER (PARTITION BY release ORDER BY pattern_ord) - 1 AS BIGINT) AS ord
 FROM current
 """
+
+ANNOTATOR_ACCURACY_SQL = MODEL_CHAIN + """
+SELECT labeled_by AS annotator, count(*) AS n_units,
+       count(*) FILTER (WHERE evaluation = 'impossible') AS impossible,
+       count(*) FILTER (WHERE evaluation = 'correct') AS correct,
+       count(*) FILTER (WHERE evaluation = 'uncorrect') AS uncorrect,
+       count(*) FILTER (WHERE evaluation = 'correct')
+           / nullif(CAST(count(*) FILTER (WHERE evaluation IN ('correct', 'uncorrect')) AS DOUBLE), 0) AS accuracy
+FROM records
+WHERE NOT is_garbage AND prereq_idx IS NOT NULL AND labeled_by IS NOT NULL
+GROUP BY labeled_by
+"""

@@ -67,6 +67,13 @@ def test_eval_reports(pipe):
     assert math.isclose(o["pattern_accuracy"], 3 / 5)
 
 
+def test_annotator_accuracy(pipe):
+    from partsmith.operators.evaluate import annotator_accuracy
+
+    rows = [r.asDict() for r in annotator_accuracy(pipe.records).collect()]
+    assert rows == [{"annotator": "ann01", "n_units": 8, "impossible": 1, "correct": 6, "uncorrect": 1, "accuracy": 6 / 7}]
+
+
 def test_parts_list_order_and_items(pipe):
     nested = {r["pattern_id"]: r for r in pipe.nested.collect()}
     order = [r["pattern_id"] for r in sorted(nested.values(), key=lambda r: r["first_row_id"])]
