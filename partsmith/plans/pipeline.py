@@ -41,7 +41,7 @@ from partsmith.operators import lookups as lk
 from partsmith.operators import parts as pt
 from partsmith.operators import rules
 from partsmith.operators import units as un
-from partsmith.schemas import GARBAGE_LABELS, RULE_CLASSES, SUBSET_ORDER
+from partsmith.schemas import GARBAGE_LABELS, RULE_CLASSES
 from partsmith.sources.tables import CatalogInputs
 
 UNIT_BUILD_COLUMNS = [
@@ -403,8 +403,3 @@ def nest_parts(units: DataFrame, translated: DataFrame) -> DataFrame:
     all_units = units.select("unit_key", "pattern_id", "name", "row_id", "first_row_id").join(t, "unit_key", "left")
     all_units = all_units.withColumn("is_garbage", F.coalesce("is_garbage", F.lit(True)))
     return pt.parts_nest(all_units)
-
-
-def subset_rank(subset: Column) -> Column:
-    """Position of a subset class in subset order (0-based)."""
-    return F.array_position(F.array(*[F.lit(s) for s in SUBSET_ORDER]), subset) - 1

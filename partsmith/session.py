@@ -46,8 +46,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the checkpoint folder for one run."""
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d_%H%M%S")
     return f"{checkpoint_dir(spark)}/partsmith/{name}/{stamp}_{uuid.uuid4().hex[:8]}"
-
-
-def run_id_now() -> str:
-    """A run id in the stage-folder format ``YYYYmmdd_HHMMSS`` (UTC)."""
-    return datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d_%H%M%S")
