@@ -243,16 +243,40 @@ class PartsPipeline:
 
     @cached_property
     def classified(self) -> DataFrame:
-        """Units with ``subject`` and ``rule_class``."""
-        return self._keep(
-            rules.subject_classify(
-                self.unit_trees,
-                self.inputs.lexicon,
-                self.inputs.lemmas,
-                lemma_map=self.lemma_map,
-                lexicon_map=self.lexicon_map,
-            )
+        """Units with ``subject``, ``rule_class`` and the model's texts.
+
+        While the tree is at hand, the two texts the model needs are derived
+        from it: ``train_text`` (subject removed, words lemmatised) for units
+        the rule labelled, and ``infer_text`` (all words, looked up whole)
+        for units it left unclassified.  ``unit_has_tree`` records whether
+        the unit had a tree.  The tree itself is not carried further, so the
+        later joins and caches move only small columns.
+        """
+        c = rules.subject_classify(
+            self.unit_trees,
+            self.inputs.lexicon,
+            self.inputs.lemmas,
+            lemma_map=self.lemma_map,
+            lexicon_map=self.lexicon_map,
+        )
+        tree = F.col("tree")
+        rc = F.col("rule_class")
+        trains = tree.isNotNull() & rc.isin(*self.options.classes)
+        predicts = tree.isNotNull() & (rc == "unclassified")
+        c = lk.map_words(
+            c,
+            ["unit_key"],
+            F.when(trains, tr.stripped_words(tree)),
+            "_lem",
+            self.inputs.lemmas,
+            "form",
+            "lemma",
+            lit_map=self.lemma_map,
         )
+        c = c.withColumn("train_text", F.when(trains, F.array_join(F.coalesce("_lem", F.array().cast("array<string>")), " ")))
+        c = rules.inference_text(c, self.inputs.lemmas, lemma_map=self.lemma_map)
+        c = c.withColumn("infer_text", F.when(predicts, F.col("infer_text")))
+        return self._keep(c.withColumn("unit_has_tree", tree.isNotNull()).drop("_lem", "tree"))
 
     @cached_property
     def seeds(self) -> DataFrame:
@@ -264,24 +288,14 @@ class PartsPipeline:
     def train_set(self) -> DataFrame:
         """``unit_key, class, class_ord, text``: subject removed, words lemmatised."""
         classes = self.options.classes
-        t = self.seeds.where((F.col("role") == "train") & F.col("tree").isNotNull())
-        t = lk.map_words(
-            t,
-            ["unit_key"],
-            tr.stripped_words(F.col("tree")),
-            "_lem",
-            self.inputs.lemmas,
-            "form",
-            "lemma",
-            lit_map=self.lemma_map,
-        )
+        t = self.seeds.where((F.col("role") == "train") & F.col("unit_has_tree"))
         ords = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("rule_class")) - 1
         return self._keep(
             t.select(
                 "unit_key",
                 F.col("rule_class").alias("class"),
                 ords.cast("int").alias("class_ord"),
-                F.array_join(F.coalesce("_lem", F.array().cast("array<string>")), " ").alias("text"),
+                F.col("train_text").alias("text"),
             )
         )
 
@@ -304,10 +318,8 @@ class PartsPipeline:
     @cached_property
     def predict_docs(self) -> DataFrame:
         """``unit_key, text``: inference texts of units awaiting the model."""
-        p = self.seeds.where((F.col("role") == "predict") & F.col("tree").isNotNull())
-        return rules.inference_text(p, self.inputs.lemmas, lemma_map=self.lemma_map).select(
-            "unit_key", F.col("infer_text").alias("text")
-        )
+        p = self.seeds.where((F.col("role") == "predict") & F.col("unit_has_tree"))
+        return p.select("unit_key", F.col("infer_text").alias("text"))
 
     @cached_property
     def scores(self) -> DataFrame:
