@@ -18,6 +18,15 @@ def _in(c: Column, values: list[str]) -> Column:
     return c.isin(*values)
 
 
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` = ``value`` computed once per row.
+
+    An expression referenced inside a lambda is evaluated again for every
+    element; passing it through a one-element ``transform`` binds it once.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def words(tree: Column) -> Column:
     """All token words of a tree, in order."""
     return tree["tokens"]["word"]
@@ -49,13 +58,15 @@ def top_children_pieces(tree: Column) -> Column:
 
     The text of a piece is its tokens joined by single spaces.
     """
-    ws = words(tree)
     kids = F.array_sort(F.filter(tree["nodes"], lambda x: x["parent"] == 1))
-    return F.transform(
-        kids,
-        lambda k: F.struct(
-            k["label"].alias("split_label"),
-            F.array_join(span_words(ws, k["lo"], k["hi"]), " ").alias("split_text"),
+    return let(
+        words(tree),
+        lambda ws: F.transform(
+            kids,
+            lambda k: F.struct(
+                k["label"].alias("split_label"),
+                F.array_join(span_words(ws, k["lo"], k["hi"]), " ").alias("split_text"),
+            ),
         ),
     )
 
@@ -88,9 +99,11 @@ def subject_span(tree: Column) -> Column:
 
 def subject_words(tree: Column) -> Column:
     """Words of the subject (empty array when the path has no NP)."""
-    sp = subject_span(tree)
-    return F.when(sp["lo"] >= 0, span_words(words(tree), sp["lo"], sp["hi"])).otherwise(
-        F.array().cast("array<string>")
+    return let(
+        subject_span(tree),
+        lambda sp: F.when(sp["lo"] >= 0, span_words(words(tree), sp["lo"], sp["hi"])).otherwise(
+            F.array().cast("array<string>")
+        ),
     )
 
 
@@ -114,23 +127,31 @@ def reachable_ids(tree: Column) -> Column:
 
 def innermost_subject_nps(tree: Column) -> Column:
     """Reachable NP nodes with no reachable NP below them."""
-    reach = reachable_ids(tree)
-    nps = F.filter(tree["nodes"], lambda n: (n["label"] == "NP") & F.array_contains(reach, n["id"]))
-    return F.filter(
-        nps,
-        lambda n: ~F.exists(
+    def innermost(nps):
+        return F.filter(
             nps,
-            lambda m: (m["id"] > n["id"]) & (m["lo"] >= n["lo"]) & (m["hi"] <= n["hi"]),
+            lambda n: ~F.exists(
+                nps,
+                lambda m: (m["id"] > n["id"]) & (m["lo"] >= n["lo"]) & (m["hi"] <= n["hi"]),
+            ),
+        )
+
+    return let(
+        reachable_ids(tree),
+        lambda reach: let(
+            F.filter(tree["nodes"], lambda n: (n["label"] == "NP") & F.array_contains(reach, n["id"])), innermost
         ),
     )
 
 
 def stripped_words(tree: Column) -> Column:
     """Words left after removing every innermost subject-position NP."""
-    inner = innermost_subject_nps(tree)
-    return F.filter(
-        words(tree),
-        lambda w, i: ~F.exists(inner, lambda s: (i >= s["lo"]) & (i < s["hi"])),
+    return let(
+        innermost_subject_nps(tree),
+        lambda inner: F.filter(
+            words(tree),
+            lambda w, i: ~F.exists(inner, lambda s: (i >= s["lo"]) & (i < s["hi"])),
+        ),
     )
 
 

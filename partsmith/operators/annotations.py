@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partsmith.functions.text import TOKEN_PATTERN
+from partsmith.functions.trees import let
 from partsmith.operators.joins import lookup_join
 from partsmith.operators.lookups import MAX_LITERAL_ENTRIES, dedupe_lookup, small_map
 
@@ -115,82 +116,96 @@ def shallow_tree(tokens: Column) -> Column:
     clauses: tokens before the first MD or VB* form an NP, the rest a VP
     (empty phrases left out).  With a boundary each clause is wrapped in its
     own S under the top S.  Nodes come out in preorder with their
-    part-of-speech nodes.
+    part-of-speech nodes.  Arrays used inside per-element functions are bound
+    once per row (``let``).
     """
-    tags = tokens["tag"]
-    n = F.size(tokens)
-    idx = _rng(F.lit(0), n)
-
-    def tag_at(i):
-        return F.get(tags, i)
-
-    def is_boundary(i):
-        return F.coalesce(
-            (tag_at(i) == "CC") & (i > 0) & tag_at(i - 1).isin(",", ":"), F.lit(False)
-        )
-
-    def is_special(i):
-        last_dot = F.coalesce((i == n - 1) & (tag_at(i) == "."), F.lit(False))
-        return is_boundary(i) | is_boundary(i + 1) | last_dot
-
-    special = F.transform(idx, is_special)
-    has_b = F.exists(idx, is_boundary)
-    starts = F.filter(idx, lambda i: (i == 0) | F.get(special, i) | F.coalesce(F.get(special, i - 1), F.lit(False)))
-    segs = F.transform(
-        starts,
-        lambda s, j: F.struct(
-            s.alias("lo"),
-            F.coalesce(F.get(starts, j + 1), n).alias("hi"),
-            F.get(special, s).alias("special"),
-        ),
-    )
-
-    def pos_nodes(a, b, depth):
-        return F.transform(_rng(a, b), lambda i: _node(depth, tag_at(i), i, i + 1))
+    empty_nodes = F.array().cast("array<struct<depth:int,label:string,lo:int,hi:int>>")
+
+    def build(tags):
+        n = F.size(tags)
+        idx = _rng(F.lit(0), n)
+
+        def tag_at(i):
+            return F.get(tags, i)
+
+        def is_boundary(i):
+            return F.coalesce((tag_at(i) == "CC") & (i > 0) & tag_at(i - 1).isin(",", ":"), F.lit(False))
+
+        def is_special(i):
+            last_dot = F.coalesce((i == n - 1) & (tag_at(i) == "."), F.lit(False))
+            return is_boundary(i) | is_boundary(i + 1) | last_dot
+
+        def pos_nodes(a, b, depth):
+            return F.transform(_rng(a, b), lambda i: _node(depth, tag_at(i), i, i + 1))
+
+        def clause_nodes(lo, hi, base):
+            verb = F.get(F.filter(_rng(lo, hi), lambda i: (tag_at(i) == "MD") | tag_at(i).startswith("VB")), 0)
+            np_hi = F.coalesce(verb, hi)
+            np_part = F.when(
+                np_hi > lo, F.concat(F.array(_node(base, "NP", lo, np_hi)), pos_nodes(lo, np_hi, base + 1))
+            ).otherwise(empty_nodes)
+            vp_part = F.when(
+                hi > np_hi, F.concat(F.array(_node(base, "VP", np_hi, hi)), pos_nodes(np_hi, hi, base + 1))
+            ).otherwise(empty_nodes)
+            return F.concat(np_part, vp_part)
+
+        def with_special(special, has_b):
+            starts_expr = F.filter(
+                idx, lambda i: (i == 0) | F.get(special, i) | F.coalesce(F.get(special, i - 1), F.lit(False))
+            )
+
+            def with_starts(starts):
+                segs = F.transform(
+                    starts,
+                    lambda st, j: F.struct(
+                        st.alias("lo"),
+                        F.coalesce(F.get(starts, j + 1), n).alias("hi"),
+                        F.get(special, st).alias("special"),
+                    ),
+                )
+
+                def seg_nodes(g):
+                    lo, hi = g["lo"], g["hi"]
+                    return F.when(g["special"], F.array(_node(2, tag_at(lo), lo, lo + 1))).otherwise(
+                        F.when(has_b, F.concat(F.array(_node(2, "S", lo, hi)), clause_nodes(lo, hi, 3))).otherwise(
+                            clause_nodes(lo, hi, 2)
+                        )
+                    )
 
-    def clause_nodes(lo, hi, base):
-        verb = F.get(
-            F.filter(_rng(lo, hi), lambda i: (tag_at(i) == "MD") | tag_at(i).startswith("VB")), 0
-        )
-        np_hi = F.coalesce(verb, hi)
-        np_part = F.when(
-            np_hi > lo, F.concat(F.array(_node(base, "NP", lo, np_hi)), pos_nodes(lo, np_hi, base + 1))
-        ).otherwise(F.array().cast("array<struct<depth:int,label:string,lo:int,hi:int>>"))
-        vp_part = F.when(
-            hi > np_hi, F.concat(F.array(_node(base, "VP", np_hi, hi)), pos_nodes(np_hi, hi, base + 1))
-        ).otherwise(F.array().cast("array<struct<depth:int,label:string,lo:int,hi:int>>"))
-        return F.concat(np_part, vp_part)
-
-    def seg_nodes(g):
-        lo, hi = g["lo"], g["hi"]
-        return F.when(g["special"], F.array(_node(2, tag_at(lo), lo, lo + 1))).otherwise(
-            F.when(
-                has_b, F.concat(F.array(_node(2, "S", lo, hi)), clause_nodes(lo, hi, 3))
-            ).otherwise(clause_nodes(lo, hi, 2))
+                flat_expr = F.concat(
+                    F.array(_node(0, "ROOT", F.lit(0), n), _node(1, "S", F.lit(0), n)),
+                    F.flatten(F.transform(segs, seg_nodes)),
+                )
+                return let(
+                    flat_expr,
+                    lambda flat: F.transform(
+                        flat,
+                        lambda x, p: F.struct(
+                            p.alias("id"),
+                            F.coalesce(
+                                F.array_max(
+                                    F.filter(
+                                        F.transform(flat, lambda y, q: F.when((q < p) & (y["depth"] == x["depth"] - 1), q)),
+                                        lambda z: z.isNotNull(),
+                                    )
+                                ),
+                                F.lit(-1),
+                            ).alias("parent"),
+                            x["label"].alias("label"),
+                            x["lo"].alias("lo"),
+                            x["hi"].alias("hi"),
+                        ),
+                    ),
+                )
+
+            return let(starts_expr, with_starts)
+
+        return let(
+            F.transform(idx, is_special),
+            lambda special: let(F.exists(idx, is_boundary), lambda has_b: with_special(special, has_b)),
         )
 
-    flat = F.concat(
-        F.array(_node(0, "ROOT", F.lit(0), n), _node(1, "S", F.lit(0), n)),
-        F.flatten(F.transform(segs, seg_nodes)),
-    )
-    nodes = F.transform(
-        flat,
-        lambda x, p: F.struct(
-            p.alias("id"),
-            F.coalesce(
-                F.array_max(
-                    F.filter(
-                        F.transform(flat, lambda y, q: F.when((q < p) & (y["depth"] == x["depth"] - 1), q)),
-                        lambda z: z.isNotNull(),
-                    )
-                ),
-                F.lit(-1),
-            ).alias("parent"),
-            x["label"].alias("label"),
-            x["lo"].alias("lo"),
-            x["hi"].alias("hi"),
-        ),
-    )
+    nodes = let(tokens["tag"], build)
     return F.struct(tokens.alias("tokens"), nodes.alias("nodes"))
 
 
