@@ -92,8 +92,9 @@ class PipelineOptions:
 class PartsPipeline:
     """Every table of the job, built lazily from ``CatalogInputs``.
 
-    Tables that several actions of one job read (the annotation store, the
-    numbered units, the classified units and the evaluated records) are
+    Tables that several actions of one job read (the sentences, the
+    annotation store, the numbered units, the classified units, the training
+    texts and the evaluated records) are
     persisted (memory, spilling to disk) when first built, so the small
     driver-side fetches (hot-key lists, model totals, reports) do not
     recompute the job from the raw tables.  A lost cached block is rebuilt
@@ -162,7 +163,9 @@ class PartsPipeline:
 
     @cached_property
     def sentences(self) -> DataFrame:
-        return cat.sentence_split(self.prereqs, self.options.abbreviations)
+        """Sentences of the current catalog; kept, as the hot-key fetch and the
+        tree lookup both read them."""
+        return self._keep(cat.sentence_split(self.prereqs, self.options.abbreviations))
 
     @cached_property
     def parse_store(self) -> DataFrame:
@@ -367,7 +370,8 @@ class PartsPipeline:
 
     @cached_property
     def n_patterns(self) -> DataFrame:
-        return self.current.agg(F.count(F.lit(1)).alias("n_patterns"))
+        """One row: the number of current patterns (each has at least one unit)."""
+        return self.pattern_subsets.agg(F.count(F.lit(1)).alias("n_patterns"))
 
     @cached_property
     def eval_overall(self) -> DataFrame:

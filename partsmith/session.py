@@ -8,11 +8,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings that suit the pipeline: adaptive execution re-plans joins and
-# coalesces partitions at run time and splits skewed join partitions.
+# Settings that suit the pipeline: adaptive execution re-plans joins,
+# coalesces small shuffle partitions towards the advisory size and splits
+# skewed join partitions; timestamps are read and written as UTC.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
