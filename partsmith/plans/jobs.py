@@ -123,13 +123,19 @@ def unit_build_job(p: PartsPipeline, runs: StageRuns, units_path: str) -> JobRes
 def unit_trees_job(p: PartsPipeline, runs: StageRuns) -> JobResult:
     """Unit texts with their own trees and garbage flags, saved as a stage.
 
-    Reports the distinct unit texts without a tree (texts to annotate).
+    The distinct unit texts without a tree are saved as the stage
+    ``to_annotate`` (text, units using it), the input of a parser run.
     """
     saved = runs.save(p.unit_trees, "parsed")
     p.replace("unit_trees", saved)
-    res = JobResult(rows=saved, paths={"parsed": runs.saved["parsed"]})
-    missing = saved.where(F.col("unit_text").isNotNull() & F.col("tree").isNull()).select("unit_text").distinct()
-    report(res, "unit_texts_without_tree", missing.agg(F.count(F.lit(1)).alias("n_texts")))
+    missing = (
+        saved.where(F.col("unit_text").isNotNull() & F.col("tree").isNull())
+        .groupBy(F.col("unit_text").alias("text"))
+        .agg(F.count(F.lit(1)).alias("n_units"))
+    )
+    todo = runs.save(missing, "to_annotate")
+    res = JobResult(rows=saved, paths={"parsed": runs.saved["parsed"], "to_annotate": runs.saved["to_annotate"]})
+    report(res, "unit_texts_without_tree", todo.agg(F.count(F.lit(1)).alias("n_texts")))
     return res
 
 
@@ -157,18 +163,28 @@ def bayes_classify_job(p: PartsPipeline, runs: StageRuns) -> JobResult:
 
 
 def parts_export_job(p: PartsPipeline, runs: StageRuns, xml_path: str) -> JobResult:
-    """Drop garbage, settle text and class, translate, nest and write the parts list."""
+    """Drop garbage, settle text and class, translate, nest and write the parts list.
+
+    The distinct texts without a translation are saved as the stage
+    ``to_translate`` (text, rows using it), the input of a translator run.
+    """
     parts = runs.save(p.parts, "parts")
     p.replace("parts", parts)
     translated = runs.save(p.translated, "translated")
     p.replace("translated", translated)
     nested = p.nested
     xd.parts_xml_sink(nested, xml_path)
+    todo = runs.save(p.translation_misses, "to_translate")
     res = JobResult(
         rows=nested.select(*NESTED_COLUMNS),
-        paths={"parts": runs.saved["parts"], "translated": runs.saved["translated"], "parts_xml": xml_path},
+        paths={
+            "parts": runs.saved["parts"],
+            "translated": runs.saved["translated"],
+            "parts_xml": xml_path,
+            "to_translate": runs.saved["to_translate"],
+        },
     )
-    report(res, "translation_misses", p.translation_misses.agg(F.count(F.lit(1)).alias("n_texts")))
+    report(res, "translation_misses", todo.agg(F.count(F.lit(1)).alias("n_texts")))
     return res
 
 

@@ -94,7 +94,12 @@ def test_whole_job_writes_and_matches(spark, pipe, tmp_path):
     got = {r["pattern_id"]: r["items"] for r in res.rows.collect()}
     want = {r["pattern_id"]: r["items"] for r in pipe.nested.collect()}
     assert got == want
-    assert set(res.paths) >= {"units", "parsed", "classified_by_subject", "classified_by_bayes", "parts", "translated", "parts_xml"}
+    assert set(res.paths) >= {
+        "units", "parsed", "to_annotate", "classified_by_subject", "classified_by_bayes", "parts", "translated",
+        "parts_xml", "to_translate",
+    }
+    assert {r["text"] for r in spark.read.parquet(res.paths["to_annotate"]).collect()} == {",", "and", "."}
+    assert spark.read.parquet(res.paths["to_translate"]).count() == 0
     assert res.reports["eval_overall"][0]["records"] == 9
     back = {r["pattern_id"]: r["items"] for r in xd.parts_xml_scan(spark, res.paths["parts_xml"]).collect()}
     assert back == want
