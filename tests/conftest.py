@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -27,6 +28,14 @@ def spark(tmp_path_factory):
     yield session
 
 
+@pytest.fixture(autouse=True)
+def release_cached_tables(request):
+    """Drop the tables a test's pipelines persisted once the test is done."""
+    yield
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The folder holding sf0.001, sf0.01 and sf0.1 (environment TEST_DATA_DIR)."""
