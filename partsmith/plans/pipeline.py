@@ -316,7 +316,9 @@ class PartsPipeline:
 
     @cached_property
     def model(self) -> bayes.NaiveBayesModel:
-        return bayes.fit(self.train_set, self.term_counts, self.options.classes)
+        m = bayes.fit(self.train_set, self.term_counts, self.options.classes)
+        self._persisted.append(m.term_table)
+        return m
 
     @cached_property
     def predict_docs(self) -> DataFrame:
