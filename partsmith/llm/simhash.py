@@ -62,12 +62,30 @@ def half_variants(prints: DataFrame, distance: int) -> DataFrame:
     return prints.select(F.explode(F.concat(own(low, 1), own(high, 0))).alias("variant"), "fingerprint")
 
 
+def spanning_links(pairs: np.ndarray) -> list[tuple[int, int]]:
+    """Those of the pairs (two rows) that join what the pairs before them don't."""
+    above: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (y := above.setdefault(x, x)) != x:
+            above[x] = x = above[y]
+        return x
+
+    links = []
+    for a, b in pairs.T.tolist():
+        if (x := top(a)) != (y := top(b)):
+            above[x] = y
+            links.append((a, b))
+    return links
+
+
 def compare_neighbours(variants: DataFrame, distance: int, nearest: int) -> DataFrame:
     """Verified links (``a``, ``b``) between fingerprints that share a variant, and those in crowds.
 
     Each fingerprint is compared with the ``nearest`` ones before it that have the same
-    variant.  Where more than that share one, the comparison isn't complete: all of
-    these fingerprints are returned as links to themselves.
+    variant.  Of the links found in a batch, only those that join something new are
+    returned.  Where more than ``nearest`` share a variant, the comparison isn't complete:
+    all of these fingerprints are returned as links to themselves.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +94,7 @@ def compare_neighbours(variants: DataFrame, distance: int, nearest: int) -> Data
             seen = len(keys)
             keys = np.concatenate((keys, batch.column(0).to_numpy()))
             prints = np.concatenate((prints, batch.column(1).to_numpy()))
-            pairs, at = [], np.arange(seen, len(keys))
+            pairs, crowd, at = [], prints[:0], np.arange(seen, len(keys))
             for lag in range(1, nearest + 1):
                 at = at[at >= lag]
                 at = at[keys[at] == keys[at - lag]]
@@ -86,23 +104,22 @@ def compare_neighbours(variants: DataFrame, distance: int, nearest: int) -> Data
                 pairs.append(np.stack((prints[near], prints[near - lag])))
             else:  # what is left has ``nearest`` fingerprints before it, and all of them are a crowd
                 edges = np.bincount(at - nearest, minlength=len(keys) + 1) - np.bincount(at + 1, minlength=len(keys) + 1)
-                crowd = prints[np.flatnonzero(np.cumsum(edges) > 0)]
-                pairs.append(np.stack((crowd, crowd)))
-            if pairs:
-                a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+                crowd = np.unique(prints[np.flatnonzero(np.cumsum(edges) > 0)])
+            links = spanning_links(np.unique(np.concatenate(pairs, axis=1), axis=1)) if pairs else []
+            a, b = np.concatenate((np.array(links, np.int64).reshape(-1, 2), np.stack((crowd, crowd), axis=1))).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
             keys, prints = keys[-nearest:], prints[-nearest:]
 
     ordered = variants.repartition("variant").sortWithinPartitions("variant", "fingerprint")
     return ordered.mapInArrow(run, "a bigint, b bigint").distinct()
 
 
-def link_fingerprints(prints: DataFrame, distance: int, nearest: int = 16) -> DataFrame:
+def link_fingerprints(prints: DataFrame, distance: int, nearest: int = 1024) -> DataFrame:
     """Links (``a``, ``b``) that join all distinct fingerprints within ``distance`` bits of each other, directly or by steps of such links.
 
-    Crowds, such as a page with thousands of small variations, would give all their
-    pairs.  So the fingerprints in crowds emit whole variants, with every change of
-    half the distance.  All that share one are within the distance of each other, and a
+    Comparing all pairs would take too long in crowds, where more than ``nearest``
+    fingerprints share a variant of a half.  So the fingerprints in crowds emit whole
+    variants, with every change of half the distance.  All that share one are within the distance of each other, and a
     chain through them is enough.
     """
     found = compare_neighbours(half_variants(prints, distance), distance, nearest).checkpoint()
