@@ -30,8 +30,6 @@ def main() -> None:
     apply_recommended_conf(spark)
     p = PartsPipeline(read_inputs(spark, args.input), PipelineOptions(annotate_misses=args.annotate_misses))
     result = catalog_to_parts(p, args.output)
-    for name, rows in result.reports.items():
-        print(json.dumps({"report": name, "rows": [r.asDict() for r in rows]}, default=str))
     print(json.dumps({"paths": result.paths}))
 
 

@@ -22,19 +22,16 @@ ABBREVIATIONS = ["e.g.", "i.e."]
 
 
 def sentence_boundary(abbreviations: list[str]) -> str:
-    """The boundary pattern: '.', '!' or '?', then white space, then an
+    """The boundary pattern: white space between '.', '!' or '?' and an
     upper-case letter of any script, unless the punctuation closes one of
     ``abbreviations``."""
-    guards = "|".join(re.escape(a[:-1]) for a in abbreviations if a.endswith((".", "!", "?")))
+    guards = "|".join(re.escape(a) for a in abbreviations if a.endswith((".", "!", "?")))
     look = f"(?<!{guards})" if guards else ""
-    return look + "([.!?])[ \\t\\r\\n]+(?=\\p{Lu})"
+    return "(?<=[.!?])" + look + "[ \\t\\r\\n]+(?=\\p{Lu})"
 
 
 SENTENCE_BOUNDARY = sentence_boundary(ABBREVIATIONS)
 
-# Separator put at boundaries before splitting (unit separator, U+001F).
-UNIT_SEP = "\u001f"
-
 # A term of the bag-of-words model: a maximal run of two or more letters,
 # digits or underscores, in any script.
 TERM_PATTERN = "[\\p{L}\\p{N}_]{2,}"
@@ -44,6 +41,10 @@ TERM_PATTERN = "[\\p{L}\\p{N}_]{2,}"
 TOKEN_PATTERN = "[\\p{L}\\p{N}_]+|[^\\s\\p{L}\\p{N}_]"
 
 
+# Characters that no XML 1.0 document can hold.
+NOT_IN_XML = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\uFFFE\\uFFFF]"
+
+
 def trim_ws(c: Column) -> Column:
     """Trim leading and trailing spaces, tabs, CRs and LFs."""
     return F.regexp_replace(c, f"^{WS_CLASS}+|{WS_CLASS}+$", "")
@@ -67,8 +68,7 @@ def split_sentences(c: Column, abbreviations: list[str] | None = None) -> Column
     never end a sentence.
     """
     pattern = SENTENCE_BOUNDARY if abbreviations is None else sentence_boundary(abbreviations)
-    marked = F.regexp_replace(c, pattern, "$1" + UNIT_SEP)
-    return F.transform(F.split(marked, UNIT_SEP), trim_ws)
+    return F.transform(F.split(c, pattern), trim_ws)
 
 
 def pad_min(c: Column, width: int) -> Column:
@@ -94,8 +94,15 @@ def normalize_label(c: Column) -> Column:
 
 
 def xml_escape(c: Column) -> Column:
-    """Escape text for XML character data and attribute values."""
+    """Escape text for XML character data and attribute values.
+
+    Tabs and line ends are written as character references, since readers change
+    plain ones.  XML has no way to write other control characters: they raise an error.
+    """
+    c = F.when(c.rlike(NOT_IN_XML), F.raise_error(F.concat(F.lit("text can't be written as XML: "), F.hex(c)))).otherwise(c)
     out = F.replace(c, F.lit("&"), F.lit("&amp;"))
     out = F.replace(out, F.lit("<"), F.lit("&lt;"))
     out = F.replace(out, F.lit(">"), F.lit("&gt;"))
-    return F.replace(out, F.lit('"'), F.lit("&quot;"))
+    for char, name in {'"': "&quot;", "\t": "&#9;", "\n": "&#10;", "\r": "&#13;"}.items():
+        out = F.replace(out, F.lit(char), F.lit(name))
+    return out

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from partsmith.functions.text import TOKEN_PATTERN
 from partsmith.functions.trees import let
+from partsmith.operators.catalog import new_rows
 from partsmith.operators.joins import lookup_join
 from partsmith.operators.lookups import MAX_LITERAL_ENTRIES, dedupe_lookup, small_map
 
@@ -40,24 +41,13 @@ def parse_latest(parse_log: DataFrame) -> DataFrame:
     return winners.join(attempts, "_pid").select("text", "tree", "parser", "parsed_at", "n_attempts")
 
 
-def parse_store_upsert(store: DataFrame | None, new_attempts: DataFrame) -> DataFrame:
-    """Merge new parse attempts into a stored annotation store.
+def parse_store_upsert(parse_log: DataFrame, new_attempts: DataFrame) -> DataFrame:
+    """The annotation store once ``new_attempts`` are merged into the log.
 
-    A newer successful attempt replaces the stored tree of its text; failed
-    attempts only raise the attempt count.
+    An attempt is one ``parse_id``, so merging a batch again changes nothing.  Failed
+    attempts stay in the log and count as soon as their text has a tree.
     """
-    fresh = parse_latest(new_attempts)
-    if store is None:
-        return fresh
-    cols = ["text", "tree", "parser", "parsed_at", "n_attempts"]
-    both = store.select(*cols).unionByName(fresh.select(*cols))
-    g = both.groupBy("text").agg(
-        F.sum("n_attempts").alias("n_attempts"),
-        F.max(F.struct("parsed_at", "tree", "parser")).alias("best"),
-    )
-    return g.select(
-        "text", "best.tree", "best.parser", "best.parsed_at", F.col("n_attempts").cast("bigint")
-    )
+    return parse_latest(parse_log.unionByName(new_rows(parse_log, new_attempts, "parse_id")))
 
 
 def attach_tree(df: DataFrame, text_col: str, store: DataFrame, out_col: str = "tree", **join_opts) -> DataFrame:

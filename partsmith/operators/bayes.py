@@ -22,7 +22,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -147,7 +146,7 @@ def fit(train: DataFrame, counts: DataFrame, classes: list[str]) -> NaiveBayesMo
     total = sum(n_texts[c] for c in present)
     pivot = counts.groupBy("term").agg(
         *[F.sum(F.when(F.col("class") == c, F.col("n")).otherwise(0)).cast("bigint").alias(f"n_{i}") for i, c in enumerate(present)]
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ).checkpoint()
     tot = pivot.agg(
         F.count(F.lit(1)).alias("v"), *[F.coalesce(F.sum(f"n_{i}"), F.lit(0)).alias(f"n_{i}") for i in range(len(present))]
     ).collect()[0]

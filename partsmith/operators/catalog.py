@@ -81,3 +81,8 @@ def sentence_split(prereqs: DataFrame, abbreviations: list[str] | None = None) -
     return prereqs.select(
         "*", F.posexplode_outer(split_sentences(F.col("prerequisite"), abbreviations)).alias("sent_idx", "sentence")
     )
+
+
+def new_rows(log: DataFrame, batch: DataFrame, id_col: str) -> DataFrame:
+    """The rows of ``batch`` whose id ``log`` lacks, each id once."""
+    return batch.dropDuplicates([id_col]).join(log.select(id_col), id_col, "left_anti").select(log.columns)

@@ -4,8 +4,8 @@ The probe side of a text lookup can be dominated by a few keys (a placeholder
 sentence such as ``None.`` may carry a large share of all rows).  A plain
 shuffle join would send all of them to one task.  ``lookup_join`` salts only
 the hot keys: a first, cheap aggregation over the probe key finds the keys
-with at least ``hot_threshold`` rows (at most ``max_hot`` of them, so the
-list fetched to the driver is bounded).  Rows with a hot key get a salt from
+with at least ``hot_threshold`` rows and a thousandth of all rows (so at most
+a thousand keys are fetched to the driver).  Rows with a hot key get a salt from
 a hash of the row, in ``[0, salts)``; the lookup rows of the hot keys (one per
 key, since the lookup side is unique) are repeated once per salt.  The join on
 ``(key, salt)`` then spreads each hot key over ``salts`` tasks, and every
@@ -21,30 +21,21 @@ from pyspark.sql import functions as F
 
 # Probe rows per key from which a key is treated as hot.
 HOT_KEY_ROWS = 100_000
-# Most hot keys salted; bounds the list fetched to the driver.
-MAX_HOT_KEYS = 1_000
+# Share of all rows from which a key is treated as hot; also bounds their number.
+HOT_KEY_SHARE = 0.001
 # Salts per hot key: a hot key's rows are spread over this many tasks.
 SALTS = 64
 
 
-def hot_keys(df: DataFrame, key: str, hot_threshold: int = HOT_KEY_ROWS, max_hot: int = MAX_HOT_KEYS) -> list:
-    """Values of ``key`` with at least ``hot_threshold`` rows (at most ``max_hot``).
+def hot_keys(df: DataFrame, key: str, hot_threshold: int = HOT_KEY_ROWS) -> list:
+    """Values of ``key`` with at least ``hot_threshold`` rows and ``HOT_KEY_SHARE`` of all rows.
 
     The count is a map-side combined aggregation of one column; only the hot
     keys reach the driver.
     """
-    if max_hot <= 0:
-        return []
-    rows = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= hot_threshold)
-        .orderBy(F.desc("count"))
-        .limit(max_hot)
-        .collect()
-    )
-    return [r[key] for r in rows]
+    least = max(hot_threshold, df.count() * HOT_KEY_SHARE)
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
+    return [r[key] for r in counts.where(F.col("count") >= least).collect()]
 
 
 def lookup_join(
@@ -53,7 +44,6 @@ def lookup_join(
     left_key: str,
     right_key: str,
     hot_threshold: int = HOT_KEY_ROWS,
-    max_hot: int = MAX_HOT_KEYS,
     salts: int = SALTS,
     hot: list | None = None,
 ) -> DataFrame:
@@ -67,7 +57,7 @@ def lookup_join(
     r = right.withColumnRenamed(right_key, rk)
     lk = F.col(left_key)
     if hot is None:
-        hot = hot_keys(left, left_key, hot_threshold, max_hot)
+        hot = hot_keys(left, left_key, hot_threshold)
     if not hot or salts <= 1:
         return left.join(r, lk == F.col(rk), "left").drop(rk)
     sk = "__lookup_salt"

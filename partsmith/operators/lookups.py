@@ -72,11 +72,12 @@ def dedupe_lookup(df: DataFrame, key: str, value: str) -> DataFrame:
 def small_map(df: DataFrame, key: str, value: str, max_entries: int = MAX_LITERAL_ENTRIES) -> Column | None:
     """A literal map column of ``key -> value``, or None when the table is too big.
 
-    At most ``max_entries + 1`` distinct rows reach the driver.  Keys must be
-    unique (checked by ``lookup_key_check`` first); a conflicting key raises.
+    At most ``max_entries + 1`` distinct rows reach the driver.  A key with
+    several values raises an error, whatever the table's size.
     """
     rows = dedupe_lookup(df, key, value).limit(max_entries + 1).collect()
     if len(rows) > max_entries:
+        assert_no_conflicts(lookup_key_check({"lookup": (df, key, value)}))
         return None
     mapping: dict[str, str] = {}
     for r in rows:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partsmith.functions.text import normalize_code
+from partsmith.operators.catalog import new_rows
 from partsmith.operators.joins import lookup_join
 from partsmith.operators.units import garbage_filter
 
@@ -55,17 +56,24 @@ def translation_memory_latest(entries: DataFrame) -> DataFrame:
     return winners.join(chosen, "_eid").select("text", "src", "dst", "translated", "created_at", "n_entries")
 
 
-def translation_memory_upsert(memory: DataFrame | None, new_entries: DataFrame) -> DataFrame:
-    """Merge new entries into a stored memory: a newer entry replaces the stored one."""
-    fresh = translation_memory_latest(new_entries)
-    if memory is None:
-        return fresh
-    cols = ["text", "src", "dst", "translated", "created_at", "n_entries"]
-    g = memory.select(*cols).unionByName(fresh.select(*cols)).groupBy("text", "src", "dst").agg(
-        F.sum("n_entries").cast("bigint").alias("n_entries"),
-        F.max(F.struct("created_at", "translated")).alias("best"),
-    )
-    return g.select("text", "src", "dst", "best.translated", "best.created_at", "n_entries")
+def translation_memory_upsert(entries: DataFrame, new_entries: DataFrame) -> DataFrame:
+    """The translation memory once ``new_entries`` are merged into the entries.
+
+    An entry is one ``entry_id``, so merging a batch again changes nothing.  Failed
+    requests stay among the entries and count as soon as their text has a translation.
+    """
+    return translation_memory_latest(entries.unionByName(new_rows(entries, new_entries, "entry_id")))
+
+
+def shared_parts(parts: DataFrame) -> DataFrame:
+    """Parts, as text and class, that several patterns have: one row for each of these patterns.
+
+    ``n_patterns`` counts the patterns, ``n_items`` how often this one has the part.
+    """
+    part = ["prerequisite", "class"]
+    own = parts.where(F.col("class").isin("adversary", "target")).groupBy(*part, "pattern_id").agg(F.count("*").alias("n_items"))
+    common = own.groupBy(*part).agg(F.count("*").alias("n_patterns")).where("n_patterns > 1")
+    return own.join(common, part).select(*part, "pattern_id", "n_patterns", "n_items")
 
 
 def translation_join(

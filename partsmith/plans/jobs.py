@@ -8,14 +8,14 @@ from the raw tables.  Folders live below a root that the caller names; the
 query entry points use a fresh folder under the session's
 ``spark.checkpoint.dir``.
 
-Reports are small aggregate tables.  They are collected, logged through the
-``partsmith`` logger and returned with the job's rows.
+Reports are small aggregate tables.  They are printed as JSON lines and returned
+with the job's rows.
 """
 
 from __future__ import annotations
 
 import datetime
-import logging
+import json
 import time
 from dataclasses import dataclass, field
 
@@ -31,11 +31,6 @@ from partsmith.sources import stages as st
 from partsmith.sources import subset_files as sf
 from partsmith.sources import xml_docs as xd
 
-log = logging.getLogger("partsmith")
-
-# Largest report table collected for logging.
-MAX_REPORT_ROWS = 1_000
-
 RULE_STAGE_COLUMNS = ["row_id", "unit_key", "subset_class", "unit_text", "is_garbage", "rule_class", "gold_label"]
 MODEL_STAGE_COLUMNS = [
     "row_id",
@@ -94,11 +89,11 @@ class JobResult:
     paths: dict[str, str] = field(default_factory=dict)
 
 
-def report(result: JobResult, name: str, df: DataFrame, limit: int = MAX_REPORT_ROWS) -> None:
-    """Collect a small report table into ``result`` and log it."""
-    rows = df.limit(limit).collect()
+def report(result: JobResult, name: str, df: DataFrame) -> None:
+    """Collect a report whose size doesn't depend on the data into ``result`` and print it as a JSON line."""
+    rows = df.collect()
     result.reports[name] = rows
-    log.info("report %s: %s", name, [r.asDict() for r in rows])
+    print(json.dumps({"report": name, "rows": [r.asDict() for r in rows]}, default=str))
 
 
 def unit_build_job(p: PartsPipeline, runs: StageRuns, units_path: str) -> JobResult:
@@ -196,9 +191,10 @@ def catalog_to_parts(p: PartsPipeline, root: str, run_id: str | None = None) ->
     """
     runs = StageRuns(f"{root.rstrip('/')}/stages", **({"run_id": run_id} if run_id else {}))
     report_all = JobResult(rows=None)
-    # Conflicting keys sort first, so a capped report still shows any conflict.
-    report(report_all, "lookup_key_check", p.lookup_report.orderBy(F.desc("conflict"), "table", "key"))
-    lk.assert_no_conflicts(report_all.reports["lookup_key_check"])
+    repeated = runs.save(p.lookup_report, "lookup_key_check")
+    report(report_all, "lookup_key_check", repeated.groupBy("table", "conflict").agg(F.count("*").alias("n_keys")))
+    report_all.paths["lookup_key_check"] = runs.saved["lookup_key_check"]
+    lk.assert_no_conflicts(repeated)
     steps = [
         unit_build_job(p, runs, f"{root.rstrip('/')}/units/run_id={runs.run_id}"),
         unit_trees_job(p, runs),

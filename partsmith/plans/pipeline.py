@@ -26,7 +26,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +41,7 @@ from partsmith.operators import parts as pt
 from partsmith.operators import rules
 from partsmith.operators import units as un
 from partsmith.schemas import GARBAGE_LABELS, RULE_CLASSES
+from partsmith.session import scratch_path
 from partsmith.sources.tables import CatalogInputs
 
 UNIT_BUILD_COLUMNS = [
@@ -94,37 +94,27 @@ class PartsPipeline:
 
     Tables that several actions of one job read (the sentences, the
     annotation store, the numbered units, the classified units, the training
-    texts and the evaluated records) are
-    persisted (memory, spilling to disk) when first built, so the small
-    driver-side fetches (hot-key lists, model totals, reports) do not
-    recompute the job from the raw tables.  A lost cached block is rebuilt
-    from its lineage.  ``release`` drops them.
+    texts and the evaluated records) are saved in a fresh folder below the
+    shared checkpoint folder when first built, so the small driver-side fetches
+    (hot-key lists, model totals, reports) do not recompute the job from the
+    raw tables.  Nothing stays cached in the session, so a later pipeline over
+    the same folder sees rows that arrived in between.
     """
 
     def __init__(self, inputs: CatalogInputs, options: PipelineOptions | None = None):
         self.inputs = inputs
         self.options = options or PipelineOptions()
-        self._persisted: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        out = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(out)
-        return out
+        path = scratch_path(df.sparkSession, "shared")
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Use ``df`` (for example a saved stage read back) as the table ``name``."""
-        old = self.__dict__.get(name)
-        if old is not None and any(old is p for p in self._persisted):
-            old.unpersist()
         self.__dict__[name] = df
         return df
 
-    def release(self) -> None:
-        """Drop every table this pipeline persisted."""
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
-
     # --- lookup tables ------------------------------------------------------
 
     @cached_property
@@ -316,9 +306,7 @@ class PartsPipeline:
 
     @cached_property
     def model(self) -> bayes.NaiveBayesModel:
-        m = bayes.fit(self.train_set, self.term_counts, self.options.classes)
-        self._persisted.append(m.term_table)
-        return m
+        return bayes.fit(self.train_set, self.term_counts, self.options.classes)
 
     @cached_property
     def predict_docs(self) -> DataFrame:

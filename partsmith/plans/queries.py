@@ -16,9 +16,11 @@ from partsmith.operators import annotations as ann
 from partsmith.operators import bayes
 from partsmith.operators import evaluate as ev
 from partsmith.operators import labels as lab
+from partsmith.operators import parts as pt
 from partsmith.operators import rules
 from partsmith.operators import subsets as sb
 from partsmith.operators import units as un
+from partsmith.operators.catalog import new_rows
 from partsmith.plans import jobs
 from partsmith.plans.pipeline import UNIT_BUILD_COLUMNS, PartsPipeline, PipelineOptions
 from partsmith.session import scratch_path
@@ -67,6 +69,13 @@ def parse_latest(spark: SparkSession, folder: str) -> DataFrame:
     return _save_table(store, "parse_store")
 
 
+def parse_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The annotation store after later parser runs, written as a table beside the attempts that were new."""
+    log = read_table(spark, folder, "parse_log")
+    new = _save_table(new_rows(log, read_table(spark, folder, "new_parses"), "parse_id"), "parse_attempts")
+    return _save_table(ann.parse_store_upsert(log, new), "parse_store")
+
+
 def parse_attach(spark: SparkSession, folder: str) -> DataFrame:
     """Every sentence with its stored tree, if any."""
     return pipeline(spark, folder).attached.select("pattern_id", "prereq_idx", "sent_idx", "sentence", "tree", "has_tree")
@@ -387,6 +396,18 @@ def translation_memory_latest(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline(spark, folder).translation_memory.select("text", "src", "dst", "translated", "created_at", "n_entries")
 
 
+def translation_memory_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The translation memory after later translator runs, written as a table beside the entries that were new."""
+    entries = read_table(spark, folder, "translations")
+    new = _save_table(new_rows(entries, read_table(spark, folder, "new_translations"), "entry_id"), "translation_entries")
+    return _save_table(pt.translation_memory_upsert(entries, new), "translation_memory")
+
+
+def shared_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Prerequisites that several patterns have in common, to link their attack trees."""
+    return pt.shared_parts(pipeline(spark, folder).parts)
+
+
 def translation_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each parts-table text with its Japanese translation."""
     return pipeline(spark, folder).translated.select("unit_key", "prerequisite", "text_ja")
