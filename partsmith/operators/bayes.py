@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from partsmith.functions.text import terms
 from partsmith.operators.joins import lookup_join
+from partsmith.session import checkpoint_dir
 
 # Largest vocabulary whose per-term table is broadcast for scoring.
 MAX_BROADCAST_TERMS = 500_000
@@ -136,12 +137,13 @@ def fit(train: DataFrame, counts: DataFrame, classes: list[str]) -> NaiveBayesMo
     without texts are left out; their order follows ``classes``.  Two small
     results reach the driver: texts per class, and one row of totals over
     the per-term table (its row count is V).  The per-term table is kept
-    (memory and disk) for scoring.
+    as a checkpoint for scoring.
     """
     n_texts = {r["class"]: r["n"] for r in train.groupBy("class").agg(F.count(F.lit(1)).alias("n")).collect()}
     unknown = set(n_texts) - set(classes)
     if unknown:
         raise ValueError(f"training classes not registered: {sorted(unknown)}")
+    checkpoint_dir(train.sparkSession)
     present = [c for c in classes if n_texts.get(c, 0) > 0]
     total = sum(n_texts[c] for c in present)
     pivot = counts.groupBy("term").agg(
