@@ -305,6 +305,29 @@ FROM codes GROUP BY text, src, dst
 HAVING count(translated) > 0
 """
 
+PARSE_STORE_UPSERT_SQL = """
+WITH attempts AS (
+    SELECT DISTINCT ON (parse_id) * FROM (SELECT * FROM parse_log UNION ALL BY NAME SELECT * FROM new_parses)
+)
+SELECT text, arg_max(tree, parsed_at) FILTER (WHERE tree IS NOT NULL) AS tree,
+       arg_max(parser, parsed_at) FILTER (WHERE tree IS NOT NULL) AS parser,
+       CAST(max(parsed_at) FILTER (WHERE tree IS NOT NULL) AS TIMESTAMP) AS parsed_at, count(*) AS n_attempts
+FROM attempts GROUP BY text HAVING count(tree) > 0
+"""
+
+TRANSLATION_MEMORY_UPSERT_SQL = f"""
+WITH entries AS (
+    SELECT DISTINCT ON (entry_id) * FROM (SELECT * FROM translations UNION ALL BY NAME SELECT * FROM new_translations)
+), codes AS (
+    SELECT text, upper(regexp_replace(src, '^{_WS}+|{_WS}+$', '', 'g')) AS src,
+           upper(regexp_replace(dst, '^{_WS}+|{_WS}+$', '', 'g')) AS dst, translated, created_at
+    FROM entries
+)
+SELECT text, src, dst, arg_max(translated, created_at) FILTER (WHERE translated IS NOT NULL) AS translated,
+       CAST(max(created_at) FILTER (WHERE translated IS NOT NULL) AS TIMESTAMP) AS created_at, count(*) AS n_entries
+FROM codes GROUP BY text, src, dst HAVING count(translated) > 0
+"""
+
 LOOKUP_KEY_CHECK_SQL = """
 SELECT 'lexicon' AS "table", lemma AS key, count(*) AS n_rows, count(DISTINCT class) AS n_values,
        count(DISTINCT class) > 1 AS conflict
@@ -654,10 +677,6 @@ SELECT row_id, unit_key, subset_class, unit_text, is_garbage, rule_class, bayes_
 FROM records
 """
 
-GOLD_LABEL_JOIN_FULL_SQL = MODEL_CHAIN + """
-SELECT unit_key, gold_label, labeled_by FROM records
-"""
-
 LABELING_SHEET_SQL = MODEL_CHAIN + """
 SELECT row_id, unit_key, subset_class, unit_text, final_class, CAST(NULL AS VARCHAR) AS gold_label
 FROM records WHERE NOT is_garbage AND prereq_idx IS NOT NULL AND gold_label IS NULL
@@ -667,6 +686,16 @@ CLASS_RESOLVE_SQL = MODEL_CHAIN + """
 SELECT row_id, unit_key, pattern_id, pattern_ord, name, prerequisite, class FROM parts
 """
 
+SHARED_PARTS_SQL = MODEL_CHAIN + """
+, own AS (
+    SELECT prerequisite, class, pattern_id, count(*) AS n_items FROM parts
+    WHERE class IN ('adversary', 'target') AND prerequisite IS NOT NULL GROUP BY ALL
+), shared AS (
+    SELECT prerequisite, class, pattern_id, count(*) OVER (PARTITION BY prerequisite, class) AS n_patterns, n_items FROM own
+)
+SELECT * FROM shared WHERE n_patterns > 1
+"""
+
 TRANSLATION_JOIN_SQL = MODEL_CHAIN + """
 SELECT unit_key, prerequisite, text_ja FROM translated
 """

@@ -10,6 +10,7 @@ import duckdb
 
 INPUT_TABLES = [
     "attack_patterns", "parse_log", "gold_labels", "translations", "lexicon", "lemmas", "tag_lexicon", "documents", "labels",
+    "new_parses", "new_translations",
 ]
 
 
