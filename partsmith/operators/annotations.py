@@ -15,7 +15,7 @@ from partsmith.functions.text import TOKEN_PATTERN
 from partsmith.functions.trees import let
 from partsmith.operators.catalog import new_rows
 from partsmith.operators.joins import lookup_join
-from partsmith.operators.lookups import MAX_LITERAL_ENTRIES, dedupe_lookup, small_map
+from partsmith.operators.lookups import unique_lookup
 
 
 def parse_latest(parse_log: DataFrame) -> DataFrame:
@@ -199,46 +199,22 @@ def shallow_tree(tokens: Column) -> Column:
     return F.struct(tokens.alias("tokens"), nodes.alias("nodes"))
 
 
-def tag_tokens(
-    df: DataFrame, text_col: str, tag_lexicon: DataFrame, out_col: str = "tokens", max_literal: int = MAX_LITERAL_ENTRIES
-) -> DataFrame:
-    """Tokenise ``text_col`` and tag each token from the word-to-tag lexicon.
+def tag_tokens(texts: DataFrame, tag_lexicon: DataFrame) -> DataFrame:
+    """``text, tokens`` for distinct texts, each token tagged from the word-to-tag lexicon.
 
     Tokens are runs of word characters (any script) or single other non-space
     characters; the tag is looked up by lower-cased word, default 'NN'.
     """
-    raw = F.regexp_extract_all(F.col(text_col), F.lit(TOKEN_PATTERN), 0)
-    tag_map = small_map(tag_lexicon, "word", "tag", max_literal)
-    if tag_map is not None:
-        return df.withColumn(
-            out_col,
-            F.transform(
-                raw,
-                lambda w: F.struct(
-                    w.alias("word"), F.coalesce(F.try_element_at(tag_map, F.lower(w)), F.lit("NN")).alias("tag")
-                ),
-            ),
-        )
-    # Large lexicon: explode, join and regroup by text (texts are distinct).
-    lk = dedupe_lookup(tag_lexicon, "word", "tag").select(F.col("word").alias("_w"), F.col("tag").alias("_t"))
-    ex = df.select(text_col, F.posexplode(raw).alias("_pos", "_word")).withColumn("_w", F.lower("_word"))
-    tagged = (
-        ex.join(lk, "_w", "left")
-        .groupBy(text_col)
-        .agg(
-            F.array_sort(
-                F.collect_list(F.struct("_pos", F.col("_word").alias("word"), F.coalesce("_t", F.lit("NN")).alias("tag")))
-            ).alias("_arr")
-        )
-        .select(text_col, F.transform("_arr", lambda t: F.struct(t["word"].alias("word"), t["tag"].alias("tag"))).alias(out_col))
-    )
-    return df.join(tagged, text_col, "left").withColumn(
-        out_col, F.coalesce(out_col, F.array().cast("array<struct<word:string,tag:string>>"))
-    )
+    tags = unique_lookup(tag_lexicon, "word", "tag").select(F.col("word").alias("_lower"), "tag")
+    raw = F.regexp_extract_all("text", F.lit(TOKEN_PATTERN), F.lit(0))
+    said = texts.select("text", F.posexplode_outer(raw).alias("_pos", "word")).withColumn("_lower", F.lower("word"))
+    token = F.struct("_pos", "word", F.coalesce("tag", F.lit("NN")).alias("tag"))
+    tagged = said.join(tags, "_lower", "left").groupBy("text").agg(F.collect_list(F.when(F.col("_pos").isNotNull(), token)).alias("tokens"))
+    return tagged.select("text", F.transform(F.array_sort("tokens"), lambda t: F.struct(t["word"].alias("word"), t["tag"].alias("tag"))).alias("tokens"))
 
 
 def shallow_annotate(texts: DataFrame, tag_lexicon: DataFrame) -> DataFrame:
     """Give each distinct text a rule-based stand-in tree (``text, tree``)."""
     distinct = texts.select("text").where(F.col("text").isNotNull()).distinct()
-    tagged = tag_tokens(distinct, "text", tag_lexicon)
+    tagged = tag_tokens(distinct, tag_lexicon)
     return tagged.select("text", shallow_tree(F.col("tokens")).alias("tree"))

@@ -11,26 +11,22 @@ Training counts repeats, scoring counts each distinct term once.  Ties (after
 rounding scores to 9 places) go to the class registered first.
 
 MLlib's NaiveBayes smooths priors and ignores unseen terms, so the model is
-written out here: term statistics stay distributed (one shuffle on term);
-only one row of scalars per class reaches the driver.  At scoring time the
-per-term table is broadcast when its exact row count (V) is below
-``MAX_BROADCAST_TERMS``; above that it is shuffle-joined on term.
+written out here.  It is kept in long form: a row per class, and a row per class
+and term that occur together.  A score is then what the class gives to any text of
+so many terms, plus ln(n_cw + 1) for each term known in the class.  So neither
+training nor prediction ever forms all pairs of texts and classes.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsmith.functions.text import terms
-from partsmith.operators.joins import lookup_join
 from partsmith.session import checkpoint_dir
 
-# Largest vocabulary whose per-term table is broadcast for scoring.
-MAX_BROADCAST_TERMS = 500_000
 # Decimal places to which scores are rounded before picking the top class.
 SCORE_DECIMALS = 9
 
@@ -85,204 +81,104 @@ def summary(train: DataFrame, counts: DataFrame, classes: list[str]) -> DataFram
     )
 
 
-@dataclass
-class ClassStats:
-    name: str
-    ordinal: int
-    n_texts: int
-    n_words: int
-    log_prior: float
-    log_unseen: float
-
-
 @dataclass
 class NaiveBayesModel:
-    """A fitted model: per-class scalars and a distributed per-term table.
+    """A fitted model.
 
-    ``term_table`` has one row per training term with a column ``n_<i>`` of
-    occurrences for the i-th class in ``classes``.
+    ``classes``: ``class, class_ord, n_texts, n_words, log_prior, log_unseen``, a row per class.
+    ``terms``: ``class, term, n_cw``, a row per class and term that occur together.
+    ``vocab_size``: distinct training terms.
     """
 
-    classes: list[ClassStats]
+    classes: DataFrame
+    terms: DataFrame
     vocab_size: int
-    term_table: DataFrame
-
-    def lik_column(self, i: int) -> Column:
-        c = self.classes[i]
-        return F.log((F.col(f"n_{i}") + 1) / F.lit(float(c.n_words + self.vocab_size)))
 
     def long_table(self) -> DataFrame:
         """``class, class_ord, term, log_prior, log_lik, log_unseen`` for every class x term."""
-        per_class = F.array(
-            *[
-                F.struct(
-                    F.lit(c.name).alias("class"),
-                    F.lit(c.ordinal).cast("int").alias("class_ord"),
-                    F.lit(c.log_prior).alias("log_prior"),
-                    self.lik_column(i).alias("log_lik"),
-                    F.lit(c.log_unseen).alias("log_unseen"),
-                )
-                for i, c in enumerate(self.classes)
-            ]
-        )
-        return self.term_table.select("term", F.explode(per_class).alias("m")).select(
-            "m.class", "m.class_ord", "term", "m.log_prior", "m.log_lik", "m.log_unseen"
+        every = self.terms.select("term").distinct().crossJoin(self.classes)
+        log_lik = F.log(F.coalesce("n_cw", F.lit(0)) + 1) + F.col("log_unseen")
+        return every.join(self.terms, ["class", "term"], "left").select(
+            "class", "class_ord", "term", "log_prior", log_lik.alias("log_lik"), "log_unseen"
         )
 
 
-def fit(train: DataFrame, counts: DataFrame, classes: list[str]) -> NaiveBayesModel:
+def fit(train: DataFrame, counts: DataFrame) -> NaiveBayesModel:
     """Fit the model from training texts and their term counts.
 
-    ``train`` has ``class``; ``counts`` is ``term_counts(train)``.  Classes
-    without texts are left out; their order follows ``classes``.  Two small
-    results reach the driver: texts per class, and one row of totals over
-    the per-term table (its row count is V).  The per-term table is kept
-    as a checkpoint for scoring.
+    ``train`` has ``class`` and ``class_ord``, the order in which classes are
+    registered; ``counts`` is ``term_counts(train)``.  The driver gets two numbers:
+    all training texts and V.
     """
-    n_texts = {r["class"]: r["n"] for r in train.groupBy("class").agg(F.count(F.lit(1)).alias("n")).collect()}
-    unknown = set(n_texts) - set(classes)
-    if unknown:
-        raise ValueError(f"training classes not registered: {sorted(unknown)}")
     checkpoint_dir(train.sparkSession)
-    present = [c for c in classes if n_texts.get(c, 0) > 0]
-    total = sum(n_texts[c] for c in present)
-    pivot = counts.groupBy("term").agg(
-        *[F.sum(F.when(F.col("class") == c, F.col("n")).otherwise(0)).cast("bigint").alias(f"n_{i}") for i, c in enumerate(present)]
-    ).checkpoint()
-    tot = pivot.agg(
-        F.count(F.lit(1)).alias("v"), *[F.coalesce(F.sum(f"n_{i}"), F.lit(0)).alias(f"n_{i}") for i in range(len(present))]
-    ).collect()[0]
-    vocab_size = int(tot["v"])
-    stats = []
-    for i, c in enumerate(present):
-        nw = int(tot[f"n_{i}"])
-        denom = nw + vocab_size
-        stats.append(
-            ClassStats(
-                name=c,
-                ordinal=classes.index(c),
-                n_texts=int(n_texts[c]),
-                n_words=nw,
-                log_prior=math.log(n_texts[c] / total),
-                log_unseen=math.log(1.0 / denom) if denom > 0 else float("nan"),
-            )
-        )
-    return NaiveBayesModel(classes=stats, vocab_size=vocab_size, term_table=pivot)
-
-
-CLASS_TABLE_SCHEMA = (
-    "class string, class_ord int, n_texts bigint, n_words bigint, log_prior double, log_unseen double, vocab_size bigint"
-)
+    known = counts.groupBy("class", "term").agg(F.sum("n").alias("n_cw")).checkpoint()
+    texts = train.groupBy("class", "class_ord").agg(F.count(F.lit(1)).alias("n_texts")).checkpoint()
+    vocab_size = known.select("term").distinct().count()
+    n_all = texts.agg(F.sum("n_texts")).first()[0] or 0
+    words = known.groupBy("class").agg(F.sum("n_cw").alias("n_words"))
+    classes = texts.join(words, "class", "left").withColumn("n_words", F.coalesce("n_words", F.lit(0)))
+    classes = classes.withColumns(
+        {"log_prior": F.log(F.col("n_texts") / F.lit(n_all)), "log_unseen": -F.log(F.col("n_words") + F.lit(vocab_size))}
+    )
+    return NaiveBayesModel(classes.checkpoint(), known, vocab_size)
 
 
 def save_model(model: NaiveBayesModel, path: str) -> NaiveBayesModel:
-    """Save the model as two tables (``classes`` and ``terms``) and reopen it.
-
-    The per-class table is one row per class; the per-term table holds the
-    occurrence columns ``n_<i>`` of every training term.
-    """
-    spark = model.term_table.sparkSession
-    rows = [(c.name, c.ordinal, c.n_texts, c.n_words, c.log_prior, c.log_unseen, model.vocab_size) for c in model.classes]
-    spark.createDataFrame(rows, CLASS_TABLE_SCHEMA).write.mode("errorifexists").parquet(f"{path}/classes")
-    model.term_table.write.mode("errorifexists").parquet(f"{path}/terms")
-    return load_model(spark, path)
+    """Save the model as two tables (``classes`` and ``terms``) and reopen it."""
+    model.classes.write.mode("errorifexists").parquet(f"{path}/classes")
+    model.terms.write.mode("errorifexists").parquet(f"{path}/terms")
+    return load_model(model.terms.sparkSession, path)
 
 
-def load_model(spark, path: str) -> NaiveBayesModel:
+def load_model(spark: SparkSession, path: str) -> NaiveBayesModel:
     """Reopen a model saved by ``save_model``."""
-    rows = spark.read.parquet(f"{path}/classes").orderBy("class_ord").collect()
-    stats = [ClassStats(r["class"], r["class_ord"], r["n_texts"], r["n_words"], r["log_prior"], r["log_unseen"]) for r in rows]
-    vocab = int(rows[0]["vocab_size"]) if rows else 0
-    return NaiveBayesModel(classes=stats, vocab_size=vocab, term_table=spark.read.parquet(f"{path}/terms"))
+    known = spark.read.parquet(f"{path}/terms")
+    return NaiveBayesModel(spark.read.parquet(f"{path}/classes"), known, known.select("term").distinct().count())
 
 
-def _score_array(model: NaiveBayesModel, docs: DataFrame, key: str) -> DataFrame:
-    """``key, scores``: per doc an array of (class, class_ord, score) in class order."""
-    table = model.term_table.select(
-        "term", *[model.lik_column(i).alias(f"lik_{i}") for i in range(len(model.classes))]
-    )
-    exploded = docs.select(key, F.explode_outer(F.array_distinct(terms(F.col("text")))).alias("term"))
-    if model.vocab_size <= MAX_BROADCAST_TERMS:
-        joined = exploded.join(F.broadcast(table), "term", "left")
-    else:
-        # Frequent terms occur in most texts: salt them in the shuffle join.
-        joined = lookup_join(exploded, table.withColumnRenamed("term", "_term"), "term", "_term")
-    sums = []
-    for i, c in enumerate(model.classes):
-        contrib = F.when(F.col("term").isNull(), F.lit(0.0)).otherwise(
-            F.coalesce(F.col(f"lik_{i}"), F.lit(c.log_unseen))
-        )
-        sums.append(F.sum(contrib).alias(f"s_{i}"))
-    per_doc = joined.groupBy(key).agg(*sums)
-    arr = F.array(
-        *[
-            F.struct(
-                F.lit(c.name).alias("class"),
-                F.lit(c.ordinal).cast("int").alias("class_ord"),
-                (F.lit(c.log_prior) + F.col(f"s_{i}")).alias("score"),
-            )
-            for i, c in enumerate(model.classes)
-        ]
-    )
-    return per_doc.select(key, arr.alias("scores"))
+def known_terms(model: NaiveBayesModel, docs: DataFrame, key: str) -> DataFrame:
+    """``key, n_terms, class, gain``: what a doc's terms that are known in a class add to its score there.
 
-
-def _empty_model(model: NaiveBayesModel) -> bool:
-    return model.vocab_size == 0 or not model.classes
+    Every doc has a row: where a term is known in no class, or there is none, ``class`` is
+    null.  Saved, since texts are costly to read again.
+    """
+    checkpoint_dir(docs.sparkSession)
+    said = docs.select(key, F.array_distinct(terms(F.coalesce("text", F.lit("")))).alias("_terms"))
+    said = said.select(key, F.size("_terms").alias("n_terms"), F.explode_outer("_terms").alias("term"))
+    gain = F.sum(F.log(F.col("n_cw") + 1)).alias("gain")
+    return said.join(model.terms, "term", "left").groupBy(key, "n_terms", "class").agg(gain).checkpoint()
 
 
 def score(model: NaiveBayesModel, docs: DataFrame, key: str) -> DataFrame:
     """``key, class, class_ord, score`` for every doc and every model class.
 
-    ``docs`` has ``key`` and ``text``.  No rows when there are no training
+    ``docs`` has a unique ``key`` and ``text``.  No rows when there are no training
     terms.  Each distinct term of a doc counts once.
     """
-    if _empty_model(model):
-        return docs.select(
-            F.col(key),
-            F.lit(None).cast("string").alias("class"),
-            F.lit(None).cast("int").alias("class_ord"),
-            F.lit(None).cast("double").alias("score"),
-        ).where(F.lit(False))
-    return _score_array(model, docs, key).select(key, F.explode("scores").alias("x")).select(
-        key, "x.class", "x.class_ord", "x.score"
-    )
-
-
-def best_class(scores: Column) -> Column:
-    """The top (class, score) of a class-ordered score array.
-
-    Scores are compared after rounding to ``SCORE_DECIMALS`` places; a later
-    class must be strictly greater to win, so ties go to the earlier class.
-    """
-    first = F.get(scores, 0)
-    return F.aggregate(
-        scores,
-        first,
-        lambda acc, x: F.when(
-            F.round(x["score"], SCORE_DECIMALS) > F.round(acc["score"], SCORE_DECIMALS), x
-        ).otherwise(acc),
-    )
+    known = known_terms(model, docs, key)
+    every = known.select(key, "n_terms").distinct().crossJoin(model.classes.where(F.lit(model.vocab_size > 0)))
+    total = F.col("log_prior") + F.col("n_terms") * F.col("log_unseen") + F.coalesce("gain", F.lit(0.0))
+    return every.join(known.drop("n_terms"), [key, "class"], "left").select(key, "class", "class_ord", total.alias("score"))
 
 
 def predict(model: NaiveBayesModel, docs: DataFrame, key: str) -> DataFrame:
     """``key, predicted, score``: the top class per doc (ties to the first class).
 
-    Every doc gets a row; ``predicted`` and ``score`` are null when there are
-    no training terms.
+    Every doc gets a row; ``predicted`` and ``score`` are null when there are no
+    training terms.  Among the classes that know none of a doc's terms, the best one
+    depends only on the number of terms, so it is found once for each number.
     """
-    if _empty_model(model):
-        return docs.select(
-            F.col(key), F.lit(None).cast("string").alias("predicted"), F.lit(None).cast("double").alias("score")
-        )
-    b = best_class(F.col("scores"))
-    return _score_array(model, docs, key).select(
-        key, b["class"].alias("predicted"), b["score"].alias("score")
-    )
-
-
-# Most classes a labelled-document classifier may register.
-MAX_CLASSES = 10_000
+    known = known_terms(model, docs, key)
+    if model.vocab_size == 0:
+        return known.select(key, F.lit(None).cast("string").alias("predicted"), F.lit(None).cast("double").alias("score")).distinct()
+    bare = F.col("log_prior") + F.col("n_terms") * F.col("log_unseen")
+    # The smallest of these has the highest score, then the first class.
+    ranked = lambda total: F.struct((-F.round(total, SCORE_DECIMALS)).alias("rank"), "class_ord", "class", total.alias("score"))
+    unknown = known.select("n_terms").distinct().crossJoin(model.classes).groupBy("n_terms").agg(F.min(ranked(bare)).alias("bare"))
+    met = F.when(F.col("class").isNotNull(), ranked(bare + F.col("gain")))
+    best = known.join(model.classes, "class", "left").groupBy(key, "n_terms").agg(F.min(met).alias("met"))
+    top = best.join(unknown, "n_terms").select(key, F.least("met", "bare").alias("top"))
+    return top.select(key, F.col("top.class").alias("predicted"), "top.score")
 
 
 def classify_labelled_documents(
@@ -296,16 +192,8 @@ def classify_labelled_documents(
     Every document without a labels row or with a null label gets one row
     ``key, predicted, score`` (null when training has no terms).
     """
-    lab = labels.where(F.col(label_col).isNotNull()).select(key, label_col)
-    values = [r[0] for r in lab.select(label_col).distinct().orderBy(label_col).limit(MAX_CLASSES + 1).collect()]
-    if len(values) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} distinct labels")
-    classes = [f"{prefix}{v}" for v in values]
-    text = F.coalesce(F.col("text"), F.lit(""))
-    train = docs.join(lab, key).select(
-        key, F.concat(F.lit(prefix), F.col(label_col).cast("string")).alias("class"), text.alias("text")
-    )
-    counts = term_counts(train, key)
-    model = fit(train, counts, classes)
-    todo = docs.join(lab, key, "left_anti").select(key, text.alias("text"))
-    return predict(model, todo, key)
+    label = F.col(label_col)
+    lab = labels.where(label.isNotNull()).select(key, F.concat(F.lit(prefix), label.cast("string")).alias("class"), label.alias("class_ord"))
+    train = docs.select(key, "text").join(lab, key)
+    model = fit(train, term_counts(train, key))
+    return predict(model, docs.select(key, "text").join(lab, key, "left_anti"), key)

@@ -1,11 +1,8 @@
-"""Lookup tables: validation, and per-word mapping with a size check.
-
-Lookup tables (keyword lexicon, lemma dictionary, tag lexicon) are small in
-practice, but nothing guarantees it.  ``word_map`` therefore fetches at most
-``max_literal + 1`` rows: when the table fits, it becomes a literal map that
-every task evaluates in place (no shuffle at all); when it does not, words are
-exploded and joined to the table, which Spark may broadcast or shuffle by its
-own size estimate.
+"""Lookup tables: key checks, and words replaced by what a table says of them.
+
+A lookup table (keyword lexicon, lemma dictionary, tag lexicon) may have any size:
+words are always joined to it, and Spark broadcasts it when it is small.  A key with
+several values stops the job.
 """
 
 from __future__ import annotations
@@ -13,11 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table turned into a literal map inside the plan.  A lookup
-# in a literal map scans its keys, so the map is kept small; larger tables
-# are joined instead.
-MAX_LITERAL_ENTRIES = 1_000
-
 
 class LookupConflictError(ValueError):
     """A lookup key maps to more than one value."""
@@ -64,74 +56,25 @@ def assert_no_conflicts(report: DataFrame | list, sample: int = 20) -> None:
         raise LookupConflictError(f"lookup keys with conflicting values: {keys}")
 
 
-def dedupe_lookup(df: DataFrame, key: str, value: str) -> DataFrame:
-    """Collapse exact repeats of a lookup table to one row per (key, value)."""
-    return df.select(key, value).where(F.col(key).isNotNull()).distinct()
-
-
-def small_map(df: DataFrame, key: str, value: str, max_entries: int = MAX_LITERAL_ENTRIES) -> Column | None:
-    """A literal map column of ``key -> value``, or None when the table is too big.
-
-    At most ``max_entries + 1`` distinct rows reach the driver.  A key with
-    several values raises an error, whatever the table's size.
-    """
-    rows = dedupe_lookup(df, key, value).limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        assert_no_conflicts(lookup_key_check({"lookup": (df, key, value)}))
-        return None
-    mapping: dict[str, str] = {}
-    for r in rows:
-        k, v = r[key], r[value]
-        if k in mapping and mapping[k] != v:
-            raise LookupConflictError(f"lookup key {k!r} has values {mapping[k]!r} and {v!r}")
-        mapping[k] = v
-    keys = sorted(mapping)
-    if not keys:
-        return F.create_map().cast("map<string,string>")
-    return F.map_from_arrays(
-        F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(mapping[k]) for k in keys])
-    )
+def unique_lookup(df: DataFrame, key: str, value: str) -> DataFrame:
+    """``df`` with one row per key; reading a key that has several values fails.  Null keys and values don't count."""
+    values = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(value).alias("_low"), F.max(value).alias("_high"))
+    conflict = F.raise_error(F.concat(F.lit("lookup key with several values: "), F.col(key)))
+    return values.select(key, F.when(F.col("_low") != F.col("_high"), conflict).otherwise(F.col("_low")).alias(value))
 
 
-def map_words(
-    df: DataFrame,
-    row_key: list[str],
-    words: Column,
-    out_col: str,
-    table: DataFrame,
-    key: str,
-    value: str,
-    lower: bool = True,
-    lit_map: Column | None = None,
-    max_literal: int = MAX_LITERAL_ENTRIES,
-) -> DataFrame:
-    """Add ``out_col``: each word (lower-cased when ``lower``) replaced by its value.
+def map_words(df: DataFrame, row_key: str, words: Column, out_col: str, table: DataFrame, key: str, value: str) -> DataFrame:
+    """Add ``out_col``: each word lower-cased and replaced by its value in ``table``.
 
     Words with no entry stay as they are; the array keeps its order and length.
-    ``row_key`` must identify rows of ``df`` uniquely (used only when the
-    table is too large for a literal map).  ``lit_map`` is a literal map
-    already built from ``table`` by ``small_map``; it saves fetching it again.
+    ``row_key`` must be unique in ``df``.
     """
-    if lit_map is None:
-        lit_map = small_map(table, key, value, max_literal)
-    norm = (lambda w: F.lower(w)) if lower else (lambda w: w)
-    if lit_map is not None:
-        return df.withColumn(
-            out_col,
-            F.transform(words, lambda w: F.coalesce(F.try_element_at(lit_map, norm(w)), norm(w))),
-        )
-    # Large dictionary: explode the words, join, and regroup in order.
-    lk = dedupe_lookup(table, key, value).select(F.col(key).alias("_w"), F.col(value).alias("_v"))
-    exploded = df.select(*row_key, F.posexplode(words).alias("_pos", "_raw")).withColumn(
-        "_w", norm(F.col("_raw"))
-    )
+    entries = unique_lookup(table, key, value).select(F.col(key).alias("_word"), F.col(value).alias("_value"))
+    said = df.select(row_key, F.posexplode(F.transform(words, F.lower)).alias("_pos", "_word"))
     mapped = (
-        exploded.join(lk, "_w", "left")
-        .groupBy(*row_key)
-        .agg(F.array_sort(F.collect_list(F.struct("_pos", F.coalesce("_v", "_w").alias("_m")))).alias("_arr"))
-        .select(*row_key, F.col("_arr._m").alias(out_col))
-    )
-    return (
-        df.join(mapped, row_key, "left")
-        .withColumn(out_col, F.when(words.isNull(), None).otherwise(F.coalesce(out_col, F.array().cast("array<string>"))))
+        said.join(entries, "_word", "left")
+        .groupBy(row_key)
+        .agg(F.array_sort(F.collect_list(F.struct("_pos", F.coalesce("_value", "_word").alias("_new")))).alias("_mapped"))
     )
+    new = F.coalesce(F.col("_mapped._new"), F.array().cast("array<string>"))
+    return df.join(mapped, row_key, "left").withColumn(out_col, F.when(words.isNotNull(), new)).drop("_mapped")

@@ -2,66 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partsmith.functions import trees as tr
-from partsmith.operators.lookups import MAX_LITERAL_ENTRIES, dedupe_lookup, map_words, small_map
+from partsmith.operators.lookups import map_words, unique_lookup
 
 RULE_CLASSES_ORDER = ["adversary", "target"]
 
 
-def lexicon_from_dict(spark, lexicon: dict[str, list[str]]) -> DataFrame:
-    """A lexicon table (``lemma, class``) from a class -> keywords mapping."""
-    rows = [(w, c) for c, ws in lexicon.items() for w in ws]
-    return spark.createDataFrame(rows, "lemma string, class string")
+def read_trees(units: DataFrame) -> DataFrame:
+    """Replace ``tree`` by what the rule and the model read from it, each null without a tree.
+
+    ``subject_words``: the grammatical subject; ``other_words``: the words without noun
+    phrases in subject position; ``whole_text``: all words, lower-cased.
+    """
+    tree = F.col("tree")
+    read = {
+        "subject_words": tr.subject_words(tree),
+        "other_words": tr.stripped_words(tree),
+        "whole_text": F.lower(F.array_join(tr.words(tree), " ")),
+    }
+    return units.withColumns({name: F.when(tree.isNotNull(), value) for name, value in read.items()}).drop("tree")
 
 
-def subject_classify(
-    units: DataFrame,
-    lexicon: DataFrame,
-    lemmas: DataFrame,
-    key: str = "unit_key",
-    lemma_map: Column | None = None,
-    lexicon_map: Column | None = None,
-    max_literal: int = MAX_LITERAL_ENTRIES,
-) -> DataFrame:
-    """Add ``subject`` and ``rule_class`` to units that carry a ``tree``.
+def subject_classify(units: DataFrame, lexicon: DataFrame, lemmas: DataFrame, key: str = "unit_key") -> DataFrame:
+    """Add ``subject`` and ``rule_class`` to units as ``read_trees`` gives them.
 
     The subject's words are lower-cased and lemmatised; a class is hit when a
     word equals one of its keywords.  Exactly one class hit gives that class;
-    both, neither, an empty subject or a null tree give 'unclassified'.
-    Garbage units and placeholders get null.  ``lemma_map`` and
-    ``lexicon_map`` are literal maps already built by ``small_map``.
+    both, neither, an empty subject or no tree give 'unclassified'.
+    Garbage units and placeholders get null.
     """
-    df = units.withColumn("_subj_words", tr.subject_words(F.col("tree")))
-    df = map_words(
-        df, [key], F.col("_subj_words"), "_subj_lemmas", lemmas, "form", "lemma", lit_map=lemma_map, max_literal=max_literal
-    )
-    lex = lexicon_map if lexicon_map is not None else small_map(lexicon, "lemma", "class", max_literal)
-    if lex is not None:
-        df = df.withColumn(
-            "_hits",
-            F.array_distinct(
-                F.filter(F.transform("_subj_lemmas", lambda w: F.try_element_at(lex, w)), lambda c: c.isNotNull())
-            ),
-        )
-    else:
-        # Large lexicon: join the subject words to it and collect the classes hit.
-        classes = dedupe_lookup(lexicon, "lemma", "class").withColumnRenamed("lemma", "_w")
-        words = df.select(key, F.explode(F.array_distinct("_subj_lemmas")).alias("_w"))
-        hit = words.join(classes, "_w").groupBy(key).agg(F.array_sort(F.collect_set("class")).alias("_hits"))
-        df = df.join(hit, key, "left").withColumn("_hits", F.coalesce("_hits", F.array().cast("array<string>")))
-    hits = F.col("_hits")
-    placeholder = F.col("prereq_idx").isNull()
+    forms = unique_lookup(lemmas, "form", "lemma").select("form", F.col("lemma").alias("_lemma"))
+    words = units.select(key, F.explode(F.transform("subject_words", F.lower)).alias("form")).distinct()
+    said = words.join(forms, "form", "left").select(key, F.coalesce("_lemma", "form").alias("lemma"))
+    hits = said.join(unique_lookup(lexicon, "lemma", "class"), "lemma").groupBy(key).agg(F.collect_set("class").alias("_hits"))
     rule = (
-        F.when(F.col("is_garbage") | placeholder, F.lit(None).cast("string"))
-        .when(F.col("tree").isNull(), "unclassified")
-        .when(F.size(hits) == 1, F.get(hits, 0))
+        F.when(F.col("is_garbage") | F.col("prereq_idx").isNull(), F.lit(None).cast("string"))
+        .when(F.size("_hits") == 1, F.get("_hits", F.lit(0)))
         .otherwise("unclassified")
     )
-    subject = F.when(F.col("tree").isNotNull(), F.array_join("_subj_words", " "))
-    return df.withColumn("subject", subject).withColumn("rule_class", rule).drop("_subj_words", "_subj_lemmas", "_hits")
+    return units.join(hits, key, "left").withColumns({"subject": F.array_join("subject_words", " "), "rule_class": rule}).drop("_hits")
 
 
 def class_distribution(units: DataFrame) -> DataFrame:
@@ -98,28 +80,16 @@ def seed_split(units: DataFrame) -> DataFrame:
     return units.withColumn("role", role).where(F.col("role").isNotNull())
 
 
-def lemma_normalize(df: DataFrame, lemmas: DataFrame, key: str = "text", lemma_map: Column | None = None) -> DataFrame:
+def lemma_normalize(df: DataFrame, lemmas: DataFrame, key: str = "text") -> DataFrame:
     """Add ``lemma_text``: each token lower-cased and lemmatised, rejoined in order."""
-    out = map_words(df, [key], tr.words(F.col("tree")), "_lem", lemmas, "form", "lemma", lit_map=lemma_map)
+    out = map_words(df, key, tr.words(F.col("tree")), "_lem", lemmas, "form", "lemma")
     return out.withColumn("lemma_text", F.array_join(F.coalesce("_lem", F.array().cast("array<string>")), " ")).drop("_lem")
 
 
-def inference_text(
-    units: DataFrame, lemmas: DataFrame, lemma_map: Column | None = None, max_literal: int = MAX_LITERAL_ENTRIES
-) -> DataFrame:
-    """Add ``infer_text``: all words lower-cased and looked up as one whole string.
+def inference_text(units: DataFrame, lemmas: DataFrame) -> DataFrame:
+    """Add ``infer_text``: the unit's ``whole_text``, looked up as one string.
 
-    The whole string is mapped through the lemma table (so a sentence is in
-    practice unchanged); the subject is not removed.
+    So a sentence is in practice unchanged; the subject is not removed.
     """
-    s = F.lower(F.array_join(tr.words(F.col("tree")), " "))
-    lm = lemma_map if lemma_map is not None else small_map(lemmas, "form", "lemma", max_literal)
-    if lm is not None:
-        return units.withColumn("infer_text", F.coalesce(F.try_element_at(lm, s), s))
-    lk = dedupe_lookup(lemmas, "form", "lemma").select(F.col("form").alias("_s"), F.col("lemma").alias("_l"))
-    return (
-        units.withColumn("_s", s)
-        .join(lk, "_s", "left")
-        .withColumn("infer_text", F.coalesce("_l", "_s"))
-        .drop("_s", "_l")
-    )
+    whole = unique_lookup(lemmas, "form", "lemma").select(F.col("form").alias("whole_text"), F.col("lemma").alias("_lemma"))
+    return units.join(whole, "whole_text", "left").withColumn("infer_text", F.coalesce("_lemma", "whole_text")).drop("_lemma")

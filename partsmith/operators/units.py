@@ -5,7 +5,7 @@ an unsplit sentence, or the placeholder row of a pattern with no
 prerequisites.  All units of a pattern derive from one catalog row, so the
 per-pattern facts (subset class, unit positions) need a single shuffle on
 ``pattern_id``.  Dense global row numbers are computed from per-pattern unit
-counts and a bounded table of bucket offsets, never from a single-partition
+counts and sums over buckets of patterns, never from a single-partition
 window over units.
 """
 
@@ -92,32 +92,38 @@ def with_pattern_facts(units: DataFrame) -> DataFrame:
     )
 
 
+def units_before(totals: DataFrame, bucket: int, levels: int) -> DataFrame:
+    """``totals`` (``subset_rank, pos, n``) with ``before``: the sum of ``n`` over all earlier rows.
+
+    Each level sums within buckets of ``bucket`` consecutive positions and takes
+    the sum before the bucket from the next level, a table ``bucket`` times smaller.
+    Only the last level is summed in one task.
+    """
+    earlier = (Window.unboundedPreceding, -1)
+    if levels == 0:
+        before = F.sum("n").over(Window.orderBy("subset_rank", "pos").rowsBetween(*earlier))
+        return totals.withColumn("before", F.coalesce(before, F.lit(0)))
+    rows = totals.withColumn("bucket", F.floor(F.col("pos") / F.lit(bucket)))
+    buckets = rows.groupBy("subset_rank", F.col("bucket").alias("pos")).agg(F.sum("n").alias("n"))
+    starts = units_before(buckets, bucket, levels - 1).select("subset_rank", F.col("pos").alias("bucket"), F.col("before").alias("start"))
+    inside = F.sum("n").over(Window.partitionBy("subset_rank", "bucket").orderBy("pos").rowsBetween(*earlier))
+    summed = rows.withColumn("inside", F.coalesce(inside, F.lit(0))).join(starts, ["subset_rank", "bucket"])
+    return summed.select(*totals.columns, (F.col("start") + F.col("inside")).alias("before"))
+
+
 def pattern_first_row_ids(patterns: DataFrame, bucket: int = ROW_ID_BUCKET) -> DataFrame:
     """First global row id of each pattern.
 
     ``patterns`` has one row per pattern: ``pattern_id, subset_rank,
     pattern_ord, n_units``.  Patterns are ordered by subset rank, then
-    pattern_ord.  The offsets are a running sum of unit counts, computed in
-    two levels: within buckets of ``bucket`` consecutive ords (a window
-    partitioned by bucket), and across buckets over the table of bucket
-    totals (one row per bucket, so ``bucket`` times smaller than the pattern
-    table).  The offsets are joined back without a broadcast hint; Spark
-    broadcasts them when their measured size allows.
+    pattern_ord, then pattern_id.
     """
-    p = patterns.withColumn("_bucket", F.floor(F.col("pattern_ord") / F.lit(bucket)))
-    totals = p.groupBy("subset_rank", "_bucket").agg(F.sum("n_units").alias("_bucket_units"))
-    ob = Window.orderBy("subset_rank", "_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "subset_rank", "_bucket", F.coalesce(F.sum("_bucket_units").over(ob), F.lit(0)).alias("_bucket_offset")
-    )
-    wi = (
-        Window.partitionBy("subset_rank", "_bucket")
-        .orderBy("pattern_ord", "pattern_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    inner = p.withColumn("_inner_offset", F.coalesce(F.sum("n_units").over(wi), F.lit(0)))
-    return inner.join(offsets, ["subset_rank", "_bucket"]).select(
-        "pattern_id", (F.col("_bucket_offset") + F.col("_inner_offset")).cast("bigint").alias("first_row_id")
+    totals = patterns.groupBy("subset_rank", F.col("pattern_ord").alias("pos")).agg(F.sum("n_units").alias("n"))
+    starts = units_before(totals, bucket, levels=2).select("subset_rank", F.col("pos").alias("pattern_ord"), "before")
+    same_ord = Window.partitionBy("subset_rank", "pattern_ord").orderBy("pattern_id").rowsBetween(Window.unboundedPreceding, -1)
+    inner = patterns.withColumn("inner", F.coalesce(F.sum("n_units").over(same_ord), F.lit(0)))
+    return inner.join(starts, ["subset_rank", "pattern_ord"]).select(
+        "pattern_id", (F.col("before") + F.col("inner")).cast("bigint").alias("first_row_id")
     )
 
 

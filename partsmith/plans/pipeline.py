@@ -26,10 +26,9 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partsmith.functions import trees as tr
 from partsmith.functions.text import ABBREVIATIONS
 from partsmith.operators import annotations as ann
 from partsmith.operators import bayes
@@ -133,14 +132,6 @@ class PartsPipeline:
         """Fail when a lookup key has conflicting values."""
         lk.assert_no_conflicts(self.lookup_report)
 
-    @cached_property
-    def lemma_map(self) -> Column | None:
-        return lk.small_map(self.inputs.lemmas, "form", "lemma")
-
-    @cached_property
-    def lexicon_map(self) -> Column | None:
-        return lk.small_map(self.inputs.lexicon, "lemma", "class")
-
     # --- catalog to units ---------------------------------------------------
 
     @cached_property
@@ -181,8 +172,10 @@ class PartsPipeline:
 
     @cached_property
     def units_with_facts(self) -> DataFrame:
-        """Units with subset class, position in pattern, global row id and first row id."""
-        return un.global_row_id(un.with_pattern_facts(self.keyed))
+        """Units with subset class, position in pattern, global row id and first row id.
+
+        Saved before they are numbered, as numbering reads them more than once."""
+        return un.global_row_id(self._keep(un.with_pattern_facts(self.keyed)))
 
     @cached_property
     def units(self) -> DataFrame:
@@ -238,38 +231,22 @@ class PartsPipeline:
     def classified(self) -> DataFrame:
         """Units with ``subject``, ``rule_class`` and the model's texts.
 
-        While the tree is at hand, the two texts the model needs are derived
-        from it: ``train_text`` (subject removed, words lemmatised) for units
-        the rule labelled, and ``infer_text`` (all words, looked up whole)
-        for units it left unclassified.  ``unit_has_tree`` records whether
-        the unit had a tree.  The tree itself is not carried further, so the
-        later joins and caches move only small columns.
+        The tree is read once, for the few texts that the rule and the model need
+        from it, and not carried further: ``train_text`` (subject removed, words
+        lemmatised) for units the rule labelled, and ``infer_text`` (all words,
+        looked up whole) for units it left unclassified.  ``unit_has_tree``
+        records whether the unit had a tree.
         """
-        c = rules.subject_classify(
-            self.unit_trees,
-            self.inputs.lexicon,
-            self.inputs.lemmas,
-            lemma_map=self.lemma_map,
-            lexicon_map=self.lexicon_map,
-        )
-        tree = F.col("tree")
-        rc = F.col("rule_class")
-        trains = tree.isNotNull() & rc.isin(*self.options.classes)
-        predicts = tree.isNotNull() & (rc == "unclassified")
-        c = lk.map_words(
-            c,
-            ["unit_key"],
-            F.when(trains, tr.stripped_words(tree)),
-            "_lem",
-            self.inputs.lemmas,
-            "form",
-            "lemma",
-            lit_map=self.lemma_map,
-        )
-        c = c.withColumn("train_text", F.when(trains, F.array_join(F.coalesce("_lem", F.array().cast("array<string>")), " ")))
-        c = rules.inference_text(c, self.inputs.lemmas, lemma_map=self.lemma_map)
-        c = c.withColumn("infer_text", F.when(predicts, F.col("infer_text")))
-        return self._keep(c.withColumn("unit_has_tree", tree.isNotNull()).drop("_lem", "tree"))
+        lemmas = self.inputs.lemmas
+        units = self._keep(rules.read_trees(self.unit_trees.withColumn("unit_has_tree", F.col("tree").isNotNull())))
+        c = rules.subject_classify(units, self.inputs.lexicon, lemmas)
+        trains = F.col("unit_has_tree") & F.col("rule_class").isin(*self.options.classes)
+        predicts = F.col("unit_has_tree") & (F.col("rule_class") == "unclassified")
+        c = c.withColumn("other_words", F.when(trains, F.col("other_words")))
+        c = lk.map_words(c, "unit_key", F.col("other_words"), "_lem", lemmas, "form", "lemma")
+        c = rules.inference_text(c.withColumn("whole_text", F.when(predicts, F.col("whole_text"))), lemmas)
+        c = c.withColumn("train_text", F.array_join("_lem", " "))
+        return self._keep(c.drop("_lem", "subject_words", "other_words", "whole_text"))
 
     @cached_property
     def seeds(self) -> DataFrame:
@@ -306,7 +283,7 @@ class PartsPipeline:
 
     @cached_property
     def model(self) -> bayes.NaiveBayesModel:
-        return bayes.fit(self.train_set, self.term_counts, self.options.classes)
+        return bayes.fit(self.train_set, self.term_counts)
 
     @cached_property
     def predict_docs(self) -> DataFrame:

@@ -116,9 +116,7 @@ def content_word_filter(spark: SparkSession, folder: str) -> DataFrame:
 def lemma_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored tree's words, lower-cased and lemmatised one by one."""
     p = pipeline(spark, folder)
-    return rules.lemma_normalize(p.parse_store.select("text", "tree"), p.inputs.lemmas, "text", p.lemma_map).select(
-        "text", "lemma_text"
-    )
+    return rules.lemma_normalize(p.parse_store.select("text", "tree"), p.inputs.lemmas).select("text", "lemma_text")
 
 
 # --- units ----------------------------------------------------------------------
@@ -257,7 +255,7 @@ def inference_text(spark: SparkSession, folder: str) -> DataFrame:
     """The text each unit with a tree is classified from by the model."""
     p = pipeline(spark, folder)
     withtree = p.unit_trees.where(F.col("tree").isNotNull())
-    return rules.inference_text(withtree, p.inputs.lemmas, p.lemma_map).select("unit_key", "infer_text")
+    return rules.inference_text(rules.read_trees(withtree), p.inputs.lemmas).select("unit_key", "infer_text")
 
 
 def nb_train_set(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,12 +43,6 @@ CONTENT_TAG_PATTERN = "NN|VB|JJ|RB"
 # Classes in registration order; ties in the model go to the earlier class.
 RULE_CLASSES = ["adversary", "target"]
 
-# Default subject keywords per class.
-DEFAULT_LEXICON = {
-    "adversary": ["adversary", "attacker"],
-    "target": ["system", "application", "target", "victim", "host", "software", "server"],
-}
-
 PARTS_ITEM = T.StructType([
     T.StructField("class", T.StringType()),
     T.StructField("raw", T.StringType()),

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from partsmith.operators import bayes
 
@@ -28,10 +29,16 @@ DOCS = [
 CLASSES = ["adversary", "target"]
 
 
+def fitted(train):
+    """The model of ``train``, with the classes registered in the order of ``CLASSES``."""
+    registered = F.array_position(F.array(*map(F.lit, CLASSES)), F.col("class"))
+    return bayes.fit(train.withColumn("class_ord", registered), bayes.term_counts(train, "unit_key"))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     train = spark.createDataFrame(TRAIN, "unit_key string, class string, text string")
-    return train, bayes.fit(train, bayes.term_counts(train, "unit_key"), CLASSES)
+    return train, fitted(train)
 
 
 def test_summary(spark, model):
@@ -62,19 +69,27 @@ def test_long_table_is_every_class_by_every_term(model):
 
 def test_tie_goes_to_first_registered_class(spark):
     train = spark.createDataFrame([("a", "adversary", "xx yy"), ("t", "target", "yy xx")], "unit_key string, class string, text string")
-    m = bayes.fit(train, bayes.term_counts(train, "unit_key"), CLASSES)
+    m = fitted(train)
     docs = spark.createDataFrame([("d", "xx")], "unit_key string, text string")
     assert bayes.predict(m, docs, "unit_key").first()["predicted"] == "adversary"
 
 
 def test_no_training_terms_predicts_null(spark):
     train = spark.createDataFrame([("a", "adversary", "."), ("t", "target", "")], "unit_key string, class string, text string")
-    m = bayes.fit(train, bayes.term_counts(train, "unit_key"), CLASSES)
+    m = fitted(train)
     docs = spark.createDataFrame([("d", "xx yy")], "unit_key string, text string")
     assert bayes.score(m, docs, "unit_key").count() == 0
     assert bayes.predict(m, docs, "unit_key").first()["predicted"] is None
 
 
+def test_thousands_of_classes(spark):
+    n = 12_000
+    docs = spark.range(n + 2).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), F.pmod("id", F.lit(n)), F.lit(" all")).alias("text"))
+    labels = spark.range(n).select(F.col("id").alias("doc_id"), F.col("id").alias("quality"))
+    got = {r["doc_id"]: r["predicted"] for r in bayes.classify_labelled_documents(docs, labels).collect()}
+    assert got == {n: "quality_0", n + 1: "quality_1"}
+
+
 def brute_force(train, doc):
     """The model's scores computed directly from the formula."""
     import regex
@@ -109,7 +124,7 @@ def test_scores_match_formula(spark, train_rows, doc_words):
     train = [(f"u{i}", c, " ".join(ws)) for i, (c, ws) in enumerate(train_rows)]
     want = brute_force(train, " ".join(doc_words))
     tdf = spark.createDataFrame(train, "unit_key string, class string, text string")
-    m = bayes.fit(tdf, bayes.term_counts(tdf, "unit_key"), CLASSES)
+    m = fitted(tdf)
     if m.vocab_size == 0:
         return
     docs = spark.createDataFrame([("d", " ".join(doc_words))], "unit_key string, text string")
@@ -117,3 +132,5 @@ def test_scores_match_formula(spark, train_rows, doc_words):
     assert got.keys() == want.keys()
     for c in want:
         assert got[c] == pytest.approx(want[c], abs=1e-9)
+    best = max(want, key=lambda c: (round(want[c], 9), -CLASSES.index(c)))
+    assert bayes.predict(m, docs, "unit_key").first()["predicted"] == best

@@ -61,9 +61,8 @@ def test_rule_class_golden(spark, golden_trees):
     )
     lex = spark.createDataFrame(LEXICON, "lemma string, class string")
     lem = spark.createDataFrame(LEMMAS, "form string, lemma string")
-    for max_literal in (1000, 0):
-        got = rules.subject_classify(units, lex, lem, max_literal=max_literal).orderBy(F.col("unit_key").cast("int")).collect()
-        assert [r["rule_class"] for r in got] == [c[3] for c in CASES]
+    got = rules.subject_classify(rules.read_trees(units), lex, lem).orderBy(F.col("unit_key").cast("int")).collect()
+    assert [r["rule_class"] for r in got] == [c[3] for c in CASES]
 
 
 def test_content_words_keep_unanchored_tags(spark):
