@@ -1,6 +1,6 @@
 """Run the whole job from the command line.
 
-    python -m partsmith <input folder> <output folder> [--annotate-misses]
+    python -m partsmith <input folder> <output folder> [options]
 
 The input folder holds the tables as ``<name>.parquet``; the output folder
 receives the stage runs, the unit table and the parts-list XML.  The reports
@@ -11,25 +11,42 @@ from __future__ import annotations
 
 import argparse
 import json
+import pkgutil
 
 from pyspark.sql import SparkSession
 
+from partsmith.operators.labels import read_filled_sheet
 from partsmith.plans.jobs import catalog_to_parts
 from partsmith.plans.pipeline import PartsPipeline, PipelineOptions
+from partsmith.plans.services import Services, with_answers
 from partsmith.session import apply_recommended_conf
 from partsmith.sources.tables import read_inputs
+from partsmith.sources.xml_docs import catalog_loads
 
 
-def main() -> None:
+def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="partsmith", description="Catalog loads to the classified, translated parts list.")
     parser.add_argument("input", help="folder of input tables (<name>.parquet)")
     parser.add_argument("output", help="folder for stage runs, the unit table and the parts-list XML")
     parser.add_argument("--annotate-misses", action="store_true", help="give texts without a stored tree a stand-in tree")
-    args = parser.parse_args()
+    parser.add_argument("--catalog-xml", metavar="PATH", help="a catalog document to use instead of the table attack_patterns")
+    parser.add_argument("--release", default="xml", help="the release that the catalog document is")
+    parser.add_argument("--labels", nargs=2, metavar=("SHEET", "ANNOTATOR"), help="a filled-in labelling sheet (CSV) to add to the hand labels")
+    parser.add_argument("--parser", metavar="MODULE:FUNCTION", help="parses texts without a stored tree")
+    parser.add_argument("--translator", metavar="MODULE:FUNCTION", help="translates texts without a stored translation")
+    parser.add_argument("--answers", metavar="FOLDER", help="keeps the answers of both (default: <output>/answers)")
+    parser.add_argument("--resume", nargs="+", default=[], metavar="RUN_ID", help="earlier runs whose finished stages are used as they are")
+    args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("partsmith").getOrCreate()
     apply_recommended_conf(spark)
-    p = PartsPipeline(read_inputs(spark, args.input), PipelineOptions(annotate_misses=args.annotate_misses))
-    result = catalog_to_parts(p, args.output)
+    answers = args.answers or f"{args.output.rstrip('/')}/answers"
+    catalog = catalog_loads(spark, args.catalog_xml, args.release) if args.catalog_xml else None
+    inputs = with_answers(read_inputs(spark, args.input, catalog), answers)
+    if args.labels:
+        inputs.gold_labels = inputs.gold_labels.unionByName(read_filled_sheet(spark, *args.labels))
+    services = Services(answers, *(name and pkgutil.resolve_name(name) for name in (args.parser, args.translator)))
+    p = PartsPipeline(inputs, PipelineOptions(annotate_misses=args.annotate_misses))
+    result = catalog_to_parts(p, args.output, services=services, resume=tuple(args.resume))
     print(json.dumps({"paths": result.paths}))
 
 

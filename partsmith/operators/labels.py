@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsmith.functions.text import normalize_label
@@ -76,3 +76,13 @@ def write_sheet(sheet: DataFrame, path: str) -> DataFrame:
         ", ".join(f"`{f.name}` string" for f in sheet.schema.fields)
     ).csv(path)
     return raw.select(*[F.when(F.col(f.name) != "", F.col(f.name)).cast(f.dataType).alias(f.name) for f in sheet.schema.fields])
+
+
+def read_filled_sheet(spark: SparkSession, path: str, annotator: str) -> DataFrame:
+    """A labelling sheet that ``annotator`` filled in, as rows of ``gold_labels`` labelled now.
+
+    Columns are found by their names in the header, so they may be moved or added to.
+    """
+    sheet = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    labels = sheet.select("unit_key", "gold_label", F.lit(annotator).alias("annotator"), F.current_timestamp().alias("labeled_at"))
+    return labels.where(F.trim("gold_label") != "")

@@ -99,40 +99,18 @@ def translation_misses(translated: DataFrame, text_col: str = "prerequisite") ->
     )
 
 
-def parts_nest(units: DataFrame) -> DataFrame:
-    """One row per pattern with its parts: adversary items, then target items.
-
-    ``units`` holds every unit of the current catalog with ``first_row_id``,
-    ``is_garbage``, ``final_class``, ``unit_text`` and ``text_ja``.  Items keep
-    source (row id) order within each class and keep equal texts; other
-    classes and garbage are left out.  ``items`` is null when there are none.
-    A pattern's units all derive from one catalog row, so each group is
-    bounded by one row's prerequisites.
+def parts_nest(patterns: DataFrame, parts: DataFrame) -> DataFrame:
+    """``patterns`` (``pattern_id, name, first_row_id``) with their parts as ``items``: adversary's, then target's.
+
+    ``parts`` are the translated parts.  Items keep source (row id) order within
+    each class and keep equal texts; other classes are left out.  ``items`` is null
+    when there are none.  A pattern's parts all derive from one catalog row, so each
+    group is bounded by one row's prerequisites.
     """
-    cls = F.col("final_class")
-    rank = F.array_position(F.array(*[F.lit(c) for c in PART_CLASSES]), cls)
-    keep = ~F.col("is_garbage") & cls.isin(*PART_CLASSES)
-    item = F.when(
-        keep,
-        F.struct(
-            rank.alias("_rank"),
-            F.col("row_id").alias("_row"),
-            cls.alias("class"),
-            F.col("unit_text").alias("raw"),
-            F.col("text_ja").alias("japanese"),
-        ),
-    )
-    g = units.groupBy("pattern_id").agg(
-        F.min_by("name", "row_id").alias("name"),
-        F.min("first_row_id").alias("first_row_id"),
-        F.array_sort(F.collect_list(item)).alias("_items"),
-    )
-    items = F.transform(
-        "_items", lambda x: F.struct(x["class"].alias("class"), x["raw"].alias("raw"), x["japanese"].alias("japanese"))
-    )
-    return g.select(
-        "pattern_id",
-        "name",
-        "first_row_id",
-        F.when(F.size("_items") > 0, items).alias("items"),
+    rank = F.array_position(F.array(*[F.lit(c) for c in PART_CLASSES]), F.col("class"))
+    item = F.struct(
+        rank.alias("_rank"), "row_id", "class", F.col("prerequisite").alias("raw"), F.col("text_ja").alias("japanese")
     )
+    nested = parts.where(F.col("class").isin(*PART_CLASSES)).groupBy("pattern_id").agg(F.array_sort(F.collect_list(item)).alias("_items"))
+    items = F.transform("_items", lambda x: F.struct(x["class"].alias("class"), x["raw"].alias("raw"), x["japanese"].alias("japanese")))
+    return patterns.join(nested, "pattern_id", "left").select("pattern_id", "name", "first_row_id", items.alias("items"))

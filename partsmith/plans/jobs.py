@@ -17,16 +17,18 @@ from __future__ import annotations
 import datetime
 import json
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsmith.operators import lookups as lk
 from partsmith.operators import rules
 from partsmith.operators import subsets as sb
 from partsmith.plans.pipeline import UNIT_BUILD_COLUMNS, UNIT_EXTRA_COLUMNS, PartsPipeline
+from partsmith.plans.services import Services
 from partsmith.sources import stages as st
 from partsmith.sources import subset_files as sf
 from partsmith.sources import xml_docs as xd
@@ -56,28 +58,39 @@ def new_run_id() -> str:
 class StageRuns:
     """Saves stage tables as runs below ``root``.
 
-    All stages of one job share ``run_id``.  A run folder is never
-    overwritten: when a folder of that id exists already, the save waits for
-    the next second's id.
+    All stages of one job share ``run_id``, and a run folder is never overwritten.
+    Without a chosen id, the first save takes the next free one.  A stage that one of the
+    runs ``resume`` holds complete is read from there instead (the first that has it).
     """
 
     root: str
-    run_id: str = field(default_factory=new_run_id)
+    run_id: str | None = None
     fmt: str = "parquet"
+    resume: tuple[str, ...] = ()
     saved: dict[str, str] = field(default_factory=dict)
 
-    def save(self, df: DataFrame, stage: str) -> DataFrame:
-        for _ in range(5):
+    def save(self, make: Callable[[], DataFrame] | DataFrame, stage: str) -> DataFrame:
+        """The stage read back from its run; a function is only called if the stage isn't there yet."""
+        if self.resume:
+            spark = SparkSession.active()
+            for run_id in self.resume:
+                path = st.stage_path(self.root, stage, run_id)
+                if st.is_complete(spark, path):
+                    self.saved[stage] = path
+                    return spark.read.parquet(path)
+        df = make() if callable(make) else make
+        while True:
+            run_id = self.run_id or new_run_id()
             try:
-                out = st.save_stage(df, self.root, stage, self.run_id, self.fmt)
-                self.saved[stage] = st.stage_path(self.root, stage, self.run_id)
-                return out
+                out = st.save_stage(df, self.root, stage, run_id, self.fmt)
+                break
             except AnalysisException as e:
-                if "PATH_ALREADY_EXISTS" not in str(e) and "already exists" not in str(e):
+                if self.run_id or e.getCondition() != "PATH_ALREADY_EXISTS":
                     raise
                 time.sleep(1.0)
-                self.run_id = new_run_id()
-        raise RuntimeError(f"could not find a free run id for stage {stage!r} under {self.root}")
+        self.run_id = run_id
+        self.saved[stage] = st.stage_path(self.root, stage, run_id)
+        return out
 
 
 @dataclass
@@ -115,13 +128,19 @@ def unit_build_job(p: PartsPipeline, runs: StageRuns, units_path: str) -> JobRes
     return res
 
 
-def unit_trees_job(p: PartsPipeline, runs: StageRuns) -> JobResult:
+def unit_trees_job(p: PartsPipeline, runs: StageRuns, services: Services | None = None) -> JobResult:
     """Unit texts with their own trees and garbage flags, saved as a stage.
 
-    The distinct unit texts without a tree are saved as the stage
-    ``to_annotate`` (text, units using it), the input of a parser run.
+    Texts without a tree go to the parser, if ``services`` has one.  Those that still
+    have none are saved as the stage ``to_annotate`` (text, units using it).
     """
-    saved = runs.save(p.unit_trees, "parsed")
+
+    def parse() -> DataFrame:
+        if services and services.parser:
+            services.parse_misses(p, p.unit_texts.select(F.col("unit_text").alias("text")))
+        return p.unit_trees
+
+    saved = runs.save(parse, "parsed")
     p.replace("unit_trees", saved)
     missing = (
         saved.where(F.col("unit_text").isNotNull() & F.col("tree").isNull())
@@ -136,8 +155,7 @@ def unit_trees_job(p: PartsPipeline, runs: StageRuns) -> JobResult:
 
 def rule_classify_job(p: PartsPipeline, runs: StageRuns) -> JobResult:
     """Subject rule over all units, saved as a stage with an empty hand-label column."""
-    staged = p.classified.withColumn("gold_label", F.lit(None).cast("string"))
-    saved = runs.save(staged, "classified_by_subject")
+    saved = runs.save(lambda: p.classified.withColumn("gold_label", F.lit(None).cast("string")), "classified_by_subject")
     p.replace("classified", saved.drop("gold_label"))
     res = JobResult(rows=saved.select(*RULE_STAGE_COLUMNS), paths={"classified_by_subject": runs.saved["classified_by_subject"]})
     report(res, "class_distribution", rules.class_distribution(saved))
@@ -147,7 +165,7 @@ def rule_classify_job(p: PartsPipeline, runs: StageRuns) -> JobResult:
 
 def bayes_classify_job(p: PartsPipeline, runs: StageRuns) -> JobResult:
     """Train on rule labels, classify the leftovers, evaluate, save the stage."""
-    saved = runs.save(p.records, "classified_by_bayes")
+    saved = runs.save(lambda: p.records, "classified_by_bayes")
     p.replace("records", saved)
     res = JobResult(rows=saved.select(*MODEL_STAGE_COLUMNS), paths={"classified_by_bayes": runs.saved["classified_by_bayes"]})
     report(res, "nb_summary", p.summary)
@@ -157,53 +175,64 @@ def bayes_classify_job(p: PartsPipeline, runs: StageRuns) -> JobResult:
     return res
 
 
-def parts_export_job(p: PartsPipeline, runs: StageRuns, xml_path: str) -> JobResult:
+def parts_export_job(p: PartsPipeline, runs: StageRuns, xml_path: str, services: Services | None = None) -> JobResult:
     """Drop garbage, settle text and class, translate, nest and write the parts list.
 
-    The distinct texts without a translation are saved as the stage
-    ``to_translate`` (text, rows using it), the input of a translator run.
+    Texts without a translation go to the translator, if ``services`` has one.  Those
+    that still have none are saved as the stage ``to_translate`` (text, rows using it).
     """
-    parts = runs.save(p.parts, "parts")
-    p.replace("parts", parts)
-    translated = runs.save(p.translated, "translated")
-    p.replace("translated", translated)
-    nested = p.nested
+    p.replace("parts", runs.save(lambda: p.parts, "parts"))
+
+    def translate() -> DataFrame:
+        if services and services.translator:
+            services.translate_misses(p)
+        return p.translated
+
+    p.replace("translated", runs.save(translate, "translated"))
+    nested = runs.save(lambda: p.nested.select(*NESTED_COLUMNS), "nested")
     xd.parts_xml_sink(nested, xml_path)
-    todo = runs.save(p.translation_misses, "to_translate")
-    res = JobResult(
-        rows=nested.select(*NESTED_COLUMNS),
-        paths={
-            "parts": runs.saved["parts"],
-            "translated": runs.saved["translated"],
-            "parts_xml": xml_path,
-            "to_translate": runs.saved["to_translate"],
-        },
-    )
+    todo = runs.save(lambda: p.translation_misses, "to_translate")
+    stages = ("parts", "translated", "nested", "to_translate")
+    res = JobResult(rows=nested, paths={"parts_xml": xml_path, **{stage: runs.saved[stage] for stage in stages}})
     report(res, "translation_misses", todo.agg(F.count(F.lit(1)).alias("n_texts")))
     return res
 
 
-def catalog_to_parts(p: PartsPipeline, root: str, run_id: str | None = None) -> JobResult:
+def catalog_to_parts(
+    p: PartsPipeline, root: str, run_id: str | None = None, services: Services | None = None, resume: tuple[str, ...] = ()
+) -> JobResult:
     """The whole job: lookups checked, every stage saved, the parts list written.
 
     ``root`` holds the stage runs, the unit table and the parts-list XML.
+    ``services`` answers what the annotation store and the translation memory lack.
+    ``resume`` names earlier runs whose complete stages are used as they are.
     Returns the nested parts list with every report of the stages.
     """
-    runs = StageRuns(f"{root.rstrip('/')}/stages", **({"run_id": run_id} if run_id else {}))
-    report_all = JobResult(rows=None)
+    root = root.rstrip("/")
+    runs = StageRuns(f"{root}/stages", run_id)
+    whole = JobResult(rows=None)
+    # Never taken from an earlier run, since the lookup tables may have changed.
     repeated = runs.save(p.lookup_report, "lookup_key_check")
-    report(report_all, "lookup_key_check", repeated.groupBy("table", "conflict").agg(F.count("*").alias("n_keys")))
-    report_all.paths["lookup_key_check"] = runs.saved["lookup_key_check"]
+    report(whole, "lookup_key_check", repeated.groupBy("table", "conflict").agg(F.count("*").alias("n_keys")))
+    whole.paths["lookup_key_check"] = runs.saved["lookup_key_check"]
     lk.assert_no_conflicts(repeated)
+
+    runs.resume = tuple(resume)
+    spark = repeated.sparkSession
+    built = [path for path in (f"{root}/units/run_id={earlier}" for earlier in resume) if st.is_complete(spark, path)]
+    if built:
+        p.replace("units", sf.read_combined(spark, built[0]))
+    elif services and services.parser:
+        services.parse_misses(p, p.sentences.select(F.col("sentence").alias("text")))
     steps = [
-        unit_build_job(p, runs, f"{root.rstrip('/')}/units/run_id={runs.run_id}"),
-        unit_trees_job(p, runs),
+        unit_build_job(p, runs, f"{root}/units/run_id={runs.run_id}"),
+        unit_trees_job(p, runs, services),
         rule_classify_job(p, runs),
         bayes_classify_job(p, runs),
-        parts_export_job(p, runs, f"{root.rstrip('/')}/parts_xml/run_id={runs.run_id}"),
+        parts_export_job(p, runs, f"{root}/parts_xml/run_id={runs.run_id}", services),
     ]
-    for s in steps:
-        report_all.reports.update(s.reports)
-        report_all.paths.update(s.paths)
-    report_all.rows = steps[-1].rows
-    return report_all
+    for step in steps:
+        whole.reports.update(step.reports)
+        whole.paths.update(step.paths)
+    whole.rows = steps[-1].rows
+    return whole

@@ -114,6 +114,11 @@ class PartsPipeline:
         self.__dict__[name] = df
         return df
 
+    def forget(self, *names: str) -> None:
+        """Build the named tables anew when they are next used, as their inputs have changed."""
+        for name in names:
+            self.__dict__.pop(name, None)
+
     # --- lookup tables ------------------------------------------------------
 
     @cached_property
@@ -366,23 +371,5 @@ class PartsPipeline:
     @cached_property
     def nested(self) -> DataFrame:
         """One row per current pattern with its adversary, then target, items."""
-        return nest_parts(self.units, self.translated)
-
-
-def nest_parts(units: DataFrame, translated: DataFrame) -> DataFrame:
-    """Nest translated parts per pattern, keeping patterns without items.
-
-    ``units`` is the unit table (one row per unit, with ``first_row_id``);
-    ``translated`` is the translated parts table (non-garbage units with
-    ``class`` and ``text_ja``).
-    """
-    t = translated.select(
-        "unit_key",
-        F.col("prerequisite").alias("unit_text"),
-        F.col("class").alias("final_class"),
-        "text_ja",
-        F.lit(False).alias("is_garbage"),
-    )
-    all_units = units.select("unit_key", "pattern_id", "name", "row_id", "first_row_id").join(t, "unit_key", "left")
-    all_units = all_units.withColumn("is_garbage", F.coalesce("is_garbage", F.lit(True)))
-    return pt.parts_nest(all_units)
+        patterns = self.units.where(F.col("row_id") == F.col("first_row_id")).select("pattern_id", "name", "first_row_id")
+        return pt.parts_nest(patterns, self.translated)

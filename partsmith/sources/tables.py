@@ -35,6 +35,7 @@ class CatalogInputs:
     tag_lexicon: DataFrame
 
 
-def read_inputs(spark: SparkSession, folder: str) -> CatalogInputs:
-    """Lazily open every input table of ``folder``."""
-    return CatalogInputs(**{n: read_table(spark, folder, n) for n in TABLE_NAMES})
+def read_inputs(spark: SparkSession, folder: str, catalog: DataFrame | None = None) -> CatalogInputs:
+    """Lazily open every input table of ``folder``; ``catalog`` stands in for its release loads."""
+    given = {"attack_patterns": catalog} if catalog is not None else {}
+    return CatalogInputs(**{n: given[n] if n in given else read_table(spark, folder, n) for n in TABLE_NAMES})
