@@ -7,7 +7,10 @@ import os
 from pyspark.sql import functions as F
 
 from partsmith.operators.joins import lookup_join
+from partsmith.operators.labels import gold_label_orphans
+from partsmith.operators.units import pattern_first_row_ids
 from partsmith.plans import queries as q
+from partsmith.sources.tables import read_table
 
 
 def test_lookup_join_salts_hot_keys_and_keeps_rows(spark):
@@ -32,5 +35,23 @@ def test_job_plans_have_no_python_and_prune_columns(spark, data_dir):
     for df in [q.subject_classify(spark, path), q.parts_nest(spark, path), q.nb_score(spark, path)]:
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
-    scan = _plan(q.translation_memory_latest(spark, path))
-    assert "ReadSchema" in scan
+    labels = read_table(spark, path, "gold_labels")
+    scan = _plan(gold_label_orphans(labels, spark.createDataFrame([("0001",)], "unit_key string")))
+    assert "unit_key" in scan and "annotator" not in scan
+
+
+def test_units_are_split_once_and_numbered_from_the_saved_table(spark, data_dir):
+    p = q.pipeline(spark, os.path.join(data_dir, "sf0.001"))
+    assert _plan(p.keyed).count("posexplode") == 1
+    assert "posexplode" not in _plan(p.units_with_facts)
+
+
+def test_numbering_in_levels_equals_one_running_sum(spark):
+    # Positions far apart, some of them shared, and buckets of three.
+    rows = [(f"p{i:03d}", i % 4, (i * i) // 3, 1 + i % 5) for i in range(60)]
+    patterns = spark.createDataFrame(rows, "pattern_id string, subset_rank int, pattern_ord bigint, n_units bigint")
+    got = {r["pattern_id"]: r["first_row_id"] for r in pattern_first_row_ids(patterns, bucket=3).collect()}
+    want, n = {}, 0
+    for name, _, _, units in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        want[name], n = n, n + units
+    assert got == want
