@@ -8,6 +8,9 @@ candidate is decoded and its structure is read; it is reported only if it is
 * a private key in DER: nested lengths that fit, with a version and key material,
 * an OpenSSH private key: its magic string and the length-prefixed names after it,
 * a signed token: three parts whose first two are JSON objects and that names its algorithm.
+
+A key begins where its first bytes are found and ends where its own lengths say so,
+whatever comes before and after it and however it is broken into lines.
 """
 
 from __future__ import annotations
@@ -26,9 +29,19 @@ ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 NAMES = ("passw", "secret", "token", "api_key", "apikey")
 ACCESS_ID = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_DIGITS = re.compile(r"[0-9a-f]{24,}")
-#: Runs of either base64 alphabet, in lines or not, and of hex digits; dots join the parts of a signed token.
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{32,}(?:\r?\n[A-Za-z0-9+/]{16,})*={0,2}")
+#: Characters of either base64 alphabet, and of hex.
+DIGITS = re.compile(r"[A-Za-z0-9+/_-]+")
+#: What may stand between an encoded key's lines: white space, and line ends or slashes that are escaped.
+GAP = re.compile(r"(?:[ \t\r\n]|\\[nrt]?)+")
+#: How DER sequences and OpenSSH keys begin in base64, and private keys of both kinds in hex.
+BASE64_KEY = re.compile(r"M(?=[A-P])|b3BlbnNzaC1rZXktdjEA")
+HEX_KEY = re.compile(r"30(?=[0-8][0-9a-f]{1,9}02010[0-3])|6f70656e7373682d6b65792d763100", re.IGNORECASE)
+#: An encoded run in lines of some length, for keys whose lengths don't fit.
+ENCODED = re.compile(rf"[A-Za-z0-9+/_-]{{32,}}(?:{GAP.pattern}[A-Za-z0-9+/]{{16,}})*={{0,2}}")
+#: Dots join the parts of a signed token.
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
+#: The first bytes of an OpenSSH private key.
+SSH_MAGIC = b"openssh-key-v1\0"
 #: The kinds, in the order in which spans that begin together are listed.
 KINDS = ("assign", "access", "hex", "token", "key", "sshkey")
 #: What stands for a secret in a cleaned text.
@@ -44,8 +57,29 @@ def decoded(run: str) -> bytes:
         return b""
 
 
-def der_value(data: bytes, at: int) -> tuple[int, int, int] | None:
-    """Tag, start and end of the value at ``at``, or None if its length doesn't fit."""
+def read_bytes(text: str, at: int, size: int, as_hex: bool) -> tuple[bytes, int]:
+    """The ``size`` bytes that are encoded from ``at`` on, and where they end; no bytes if there are fewer."""
+    missing, parts = 2 * size if as_hex else -(-4 * size // 3), []
+    if missing > len(text) - at:
+        return b"", at
+    while missing:
+        if found := DIGITS.match(text, at, at + missing):
+            parts.append(found[0])
+            missing -= len(found[0])
+        elif not (found := GAP.match(text, at)):
+            return b"", at
+        at = found.end()
+    run = "".join(parts)
+    if not as_hex:
+        return decoded(run), at
+    try:
+        return bytes.fromhex(run), at
+    except ValueError:
+        return b"", at
+
+
+def der_header(data: bytes, at: int) -> tuple[int, int, int] | None:
+    """Tag, start and end of the value at ``at``, which may end behind ``data``; None if it has no proper length."""
     if at + 2 > len(data):
         return None
     tag, size, start = data[at], data[at + 1], at + 2
@@ -54,7 +88,13 @@ def der_value(data: bytes, at: int) -> tuple[int, int, int] | None:
         size, start = int.from_bytes(data[start : start + n], "big"), start + n
         if not 1 <= n <= 4 or size < 128:
             return None
-    return (tag, start, start + size) if start + size <= len(data) else None
+    return tag, start, start + size
+
+
+def der_value(data: bytes, at: int) -> tuple[int, int, int] | None:
+    """Tag, start and end of the value at ``at``, or None if its length doesn't fit."""
+    value = der_header(data, at)
+    return value if value and value[2] <= len(data) else None
 
 
 def is_private_key(data: bytes) -> bool:
@@ -80,10 +120,9 @@ def is_private_key(data: bytes) -> bool:
 
 def is_ssh_key(data: bytes) -> bool:
     """Whether ``data`` begins as an OpenSSH private key does: magic, then cipher and key function as counted strings."""
-    magic = b"openssh-key-v1\0"
-    if not data.startswith(magic):
+    if not data.startswith(SSH_MAGIC):
         return False
-    at = len(magic)
+    at = len(SSH_MAGIC)
     for _ in range(2):
         size = int.from_bytes(data[at : at + 4], "big")
         if at + 4 + size > len(data) or not 0 < size < 64:
@@ -92,6 +131,58 @@ def is_ssh_key(data: bytes) -> bool:
     return True
 
 
+def der_key_end(text: str, at: int, as_hex: bool) -> int | None:
+    """Where the private key in DER that begins at ``at`` ends, by its outer length; None if there is none."""
+    first, _ = read_bytes(text, at, 9, as_hex)  # the longest header and a version number
+    outer = der_header(first, 0)
+    if not outer or first[outer[1] : outer[1] + 2] != b"\x02\x01":
+        return None
+    data, end = read_bytes(text, at, outer[2], as_hex)
+    return end if is_private_key(data) else None
+
+
+def ssh_key_end(text: str, at: int, as_hex: bool) -> int | None:
+    """Where the OpenSSH private key that begins at ``at`` ends; None if there is none.
+
+    After the magic come cipher, key function and its options, the number of keys, which
+    is 1, and the public and the private part.  A key that is cut off or has other
+    lengths ends with its run.
+    """
+    size = len(SSH_MAGIC)
+    for part in ("cipher", "function", "options", "keys", "public", "private"):
+        data, _ = read_bytes(text, at, size + 4, as_hex)
+        number = int.from_bytes(data[size:], "big")
+        if not data or part == "keys" and number != 1:
+            break
+        size += 4 if part == "keys" else 4 + number
+    else:
+        data, end = read_bytes(text, at, size, as_hex)
+        if is_ssh_key(data):
+            return end
+    run = ENCODED.match(text, at)
+    if not run:
+        return None
+    plain = GAP.sub("", run[0]).rstrip("=")
+    data, _ = read_bytes(plain, 0, len(plain) // 2 if as_hex else len(plain) * 3 // 4, as_hex)
+    return run.end() if is_ssh_key(data) else None
+
+
+def find_keys(text: str) -> list[tuple[str, int, int]]:
+    """Kind, start and end of each encoded private key, with the padding after it."""
+    spans = []
+    for beginning, as_hex in ((BASE64_KEY, False), (HEX_KEY, True)):
+        at = 0
+        while found := beginning.search(text, at):
+            start, at = found.span()
+            kind, key_end = ("key", der_key_end) if found[0] in ("M", "30") else ("sshkey", ssh_key_end)
+            if end := key_end(text, start, as_hex):
+                at = end
+                while not as_hex and at < end + 2 and text[at : at + 1] == "=":
+                    at += 1
+                spans.append((kind, start, at))
+    return spans
+
+
 def is_signed_token(run: str) -> bool:
     """Whether the first two parts are JSON objects and the first names an algorithm."""
     try:
@@ -112,14 +203,7 @@ def find(text: str) -> list[tuple[str, int, int]]:
     spans += [("hex", *m.span()) for m in HEX_DIGITS.finditer(text)]
     if "eyJ" in text:
         spans += [("token", *m.span()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
-    for m in ENCODED.finditer(text):
-        run = m[0]
-        data = [decoded(run)]
-        if len(run) % 2 == 0 and re.fullmatch("[0-9a-fA-F]+", run):
-            data.append(bytes.fromhex(run))
-        for kind, proven in (("key", is_private_key), ("sshkey", is_ssh_key)):
-            if any(map(proven, data)):
-                spans.append((kind, *m.span()))
+    spans += find_keys(text)
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

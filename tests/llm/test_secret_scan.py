@@ -49,6 +49,26 @@ def test_encoded_keys_are_confirmed():
     assert kinds(b64(PUBLIC)) == kinds(b64(b"just some long harmless text, no key at all")) == []
 
 
+def test_keys_end_where_their_lengths_say():
+    """Keys made up for the test: in lines with a short last one, escaped or indented, and next to other keys."""
+    p521 = der(0x30, der(2, b"\0"), der(0x30, der(6, b"\x2a\x86\x48"), der(5)), der(4, b"k" * 223))
+    ssh = b"openssh-key-v1\0" + b"".join(len(x).to_bytes(4, "big") + x for x in (b"none", b"none", b""))
+    ssh += (1).to_bytes(4, "big") + b"".join(len(x).to_bytes(4, "big") + x for x in (b"p" * 51, b"k" * 97))
+    for data, kind in ((p521, "key"), (RSA, "key"), (CURVE, "key"), (ssh, "sshkey")):
+        for width in (64, len(b64(data).rstrip("=")) - 3):
+            lines = [b64(data)[i : i + width] for i in range(0, len(b64(data)), width)]
+            for gap in ("\n", "\r\n", "\\n", "\\r\\n", "\n    ", " "):
+                text = f"-----BEGIN KEY-----{gap}{gap.join(lines)}{gap}-----END KEY-----"
+                start = text.index(lines[0])
+                assert find(text) == [(kind, start, text.rindex(lines[-1]) + len(lines[-1]))]
+    slashes = der(0x30, der(2, b"\1"), der(4, b"\xff" * 32))
+    assert kinds(b64(slashes).replace("/", "\\/")) == ["key"]
+    whole = der(0x30, der(2, b"\1"), der(4, b"k" * 32), der(5))  # 41 bytes
+    bare = b64(whole).rstrip("=")
+    assert find(f"{bare}\n{bare}\nand more") == [("key", 0, len(bare)), ("key", len(bare) + 1, 2 * len(bare) + 1)]
+    assert find(f"{bare}\nSixteenOrMoreLetters") == [("key", 0, len(bare))]
+
+
 def test_signed_tokens_are_confirmed():
     assert kinds(TOKEN) == ["token"]
     assert kinds(f"{url64({'typ': 'x'})}.{url64({'sub': 'someone'})}.c2lnbmF0dXJl") == []
