@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partsmith.functions.trees import let
 from partsmith.llm.components import connected_components
 
 
@@ -35,6 +36,50 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def without_dots(path: Column) -> Column:
+    """``path``, which begins with a slash, with its segments ``.`` and ``..`` applied."""
+    nothing = F.array().cast("array<string>")
+    # The first segment is the empty one before the first slash, and always stays.
+    up = lambda done: F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+    step = lambda done, segment: F.when(segment == "..", up(done)).when(segment == ".", done).otherwise(F.concat(done, F.array(segment)))
+    end = F.when(path.rlike(r"/\.\.?$"), F.array(F.lit(""))).otherwise(nothing)
+    return F.array_join(F.concat(F.aggregate(F.split(path, "/"), nothing, step), end), "/")
+
+
+def resolve(links: DataFrame, base: str, reference: str, name: str) -> DataFrame:
+    """``links`` with ``name``: the url that a reference means on a page at ``base``; an empty one means the page."""
+    part = lambda column, pattern: F.regexp_extract(column, rf"(?s)^{pattern}", 1)
+    host, path = part(base, r"(.*?://[^/?#]*)"), part(base, r".*?://[^/?#]*(/[^?#]*)")
+    own, rest = part(reference, r"([^?#]*)"), part(reference, r"[^?#]*(.*)$")
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, r"(?s)^(.*/)", 1))
+    ref = F.col(reference)
+    joined = F.when(own == "", path).when(own.startswith("/"), own).otherwise(F.concat(folder, own))
+    whole = (
+        F.when(ref.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), ref)
+        .when(ref.startswith("//"), F.concat(F.lit("http:"), ref))
+        .when((ref == "") | ref.startswith("#"), F.col(base))
+        .otherwise(F.concat(host, let(joined, without_dots), rest))
+    )
+    # Through explode, later filters on the url don't repeat this expression.
+    return links.select("*", F.explode(F.array(whole)).alias(name))
+
+
+def unescaped(text: Column) -> Column:
+    """``text`` with the HTML escapes of ASCII characters decoded, each once: by number, or by name for those of HTML's own syntax."""
+    parts = F.regexp_extract_all(text, F.lit(r"(?is)(&(?:#0*[0-9]{1,3}|#x0*[0-9a-f]{1,2}|amp|lt|gt|quot|apos);|&|[^&]+)"), F.lit(1))
+    named = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'"}
+
+    def plain(part: Column) -> Column:
+        digits = F.regexp_extract(part, r"(?i)^&#x?([0-9a-f]+);$", 1)
+        code = F.when(part.rlike("(?i)^&#x"), F.conv(digits, 16, 10)).otherwise(F.conv(digits, 10, 10)).cast("int")
+        own = F.when(code.between(1, 127), F.char(code))
+        for escape, char in named.items():
+            own = own.when(F.lower(part) == escape, char)
+        return own.otherwise(part)
+
+    return F.when(text.contains("&"), F.array_join(F.transform(parts, plain), "")).otherwise(text)
+
+
 def address(url: Column) -> Column:
     """A name for what a url fetches: host, path and query without scheme and fragment; null if it has no host."""
     query = F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
@@ -50,16 +95,21 @@ def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Urls (``source``, ``target``) that pages redirect to or name as canonical; relative ones are resolved at the page's host."""
+    """Urls (``source``, ``target``) that pages redirect to or name as canonical.
+
+    Relative ones are resolved at the page's url, or at its ``base`` element if it has one.
+    """
     tags = F.regexp_extract_all(F.col(html_col), F.lit(r"(?is)(<(?:link|meta)\b[^>]*>)"), F.lit(1))
     canonical = r"(?is)\brel\s*=\s*[\"']?canonical\b"
     refresh = r"(?is)\bhttp-equiv\s*=\s*[\"']?refresh\b"
     telling = F.filter(tags, lambda tag: tag.rlike(canonical) | tag.rlike(refresh))
-    found = pages.where(F.col(html_col).rlike(f"{canonical}|{refresh}")).select(F.col(url_col).alias("source"), F.explode(telling).alias("tag"))
+    start = F.regexp_extract(html_col, r"(?is)<base\b[^>]*?\bhref\s*=\s*[\"']?([^\"'>\s]+)", 1)
+    found = pages.where(F.col(html_col).rlike(f"{canonical}|{refresh}")).select(F.col(url_col).alias("source"), start.alias("start"), F.explode(telling).alias("tag"))
     place = F.regexp_extract("tag", r"(?is)\b(?:href\s*=\s*|url\s*=\s*)[\"']?([^\"'>\s]+)", 1)
-    here = F.regexp_extract("source", r"(?s)^(.*?://[^/?#]*)", 1)
-    whole = F.when(place.startswith("//"), F.concat(F.lit("http:"), place)).when(place.startswith("/"), F.concat(here, place)).otherwise(place)
-    return found.select("source", whole.alias("target")).where("target like '%://%'")
+    placed = found.select("source", "start", place.alias("place")).where("place != ''")
+    placed = placed.withColumns({name: unescaped(F.col(name)) for name in ("start", "place")})
+    based = resolve(placed, "source", "start", "base")
+    return resolve(based, "base", "place", "target").select("source", "target").where("target like '%://%'")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], links: DataFrame | None = None, url_col: str = "url", html_col: str = "html") -> DataFrame:

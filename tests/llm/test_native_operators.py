@@ -3,7 +3,7 @@
 from collections import defaultdict
 
 from partsmith.llm.histogram_sort import shard_by_bytes
-from partsmith.llm.url_filter import Rule, judge_urls
+from partsmith.llm.url_filter import Rule, judge_urls, page_links
 
 RULES = [Rule("allow", "org", "/"), Rule("block", "bad.org", "/x"), Rule("block", "com", "/de/")]
 
@@ -40,6 +40,29 @@ def test_aliases_take_the_decision(spark):
     assert verdicts(table) == {"1": "allow", "2": "allow", "3": "allow", "4": "allow", "5": "allow", "p": "allow"}
 
 
+def test_relative_and_escaped_links(spark):
+    page = "http://a.net/x/y/page?q=1#top"
+    want = {
+        "b.html": "http://a.net/x/y/b.html",
+        "b?u=http://c.net/": "http://a.net/x/y/b?u=http://c.net/",
+        "../b": "http://a.net/x/b",
+        "../../../b/./c/..": "http://a.net/b/",
+        "/b/../c?d=/../e": "http://a.net/c?d=/../e",
+        "?id=1&amp;n=2&#38;m=&#x2F;&amp;lt;&copy=&": "http://a.net/x/y/page?id=1&n=2&m=/&lt;&copy=&",
+        "//b.net/c": "http://b.net/c",
+        "https://b.net/a..b/.c": "https://b.net/a..b/.c",
+        "mailto:a@b.net": None,
+    }
+    rows = [(page, f'<link rel="canonical" href="{place}">') for place in want]
+    rows += [("http://a.net", "<meta http-equiv=refresh content='0; url=b'>"), (page, '<base href="../z/"><link rel=canonical href=b>')]
+    found = page_links(spark.createDataFrame(rows, "url string, html string"))
+    assert sorted(r.target for r in found.collect()) == sorted([*filter(None, want.values()), "http://a.net/b", "http://a.net/x/z/b"])
+
+    linked = [("http://alias.net/p/1", '<link rel=canonical href="../de/b?x=1&amp;y=2">'), ("http://alias.net/de/b?x=1&y=2", "<meta http-equiv=refresh content='0; url=http://s.com/de/1'>")]
+    verdicts = judge_urls(spark.createDataFrame(linked, "url string, html string"), RULES).collect()
+    assert [r.verdict for r in verdicts] == ["block", "block"]
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark):
     texts = ["", None, "é" * 50, "x" * 700]
     docs = spark.createDataFrame([(i, texts[i % 4], i) for i in range(6000)], "doc_id long, text string, slot int").repartition(5)
