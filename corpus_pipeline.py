@@ -19,8 +19,13 @@ from partsmith.session import scratch_path
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no word could be given a language; fill in missing languages."""
+    """Drop documents in which no word could be given a language; fill in missing languages.
+
+    If no document has a language to learn from, only those without letters are dropped.
+    """
     model = fit_languages(docs.where(~held_out()))
+    if not model.labels:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     known = label_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
