@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsmith.llm.byte_bpe import encode_texts
-from partsmith.llm.decontaminate import find_test_passages
+from partsmith.llm.decontaminate import remove_test_passages
 from partsmith.llm.language_crf import UNDETERMINED, fit_languages, held_out, label_languages
 from partsmith.llm.queries import table, tokenizer_path
 from partsmith.llm.secret_scan import remove_secrets
@@ -38,9 +38,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_test_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of a test item."""
-    found = find_test_passages(docs, table(spark, folder, "benchmark"))
-    return found.where(F.size("hit_spans") == 0).select(docs.columns)
+    """Cut passages of test items out of the texts; drop documents of which nothing else is left."""
+    cut = remove_test_passages(docs, table(spark, folder, "benchmark"))
+    return cut.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def clean_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

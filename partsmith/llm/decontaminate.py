@@ -13,6 +13,7 @@ The words of all occurrences are merged to spans.
 from __future__ import annotations
 
 import functools
+import re
 from itertools import repeat
 
 import numpy as np
@@ -27,8 +28,12 @@ PHRASE_WORDS = 10
 SHARD_ROWS, BLOCK_BYTES = 2048, 4_000_000
 #: Every so many positions of the indexed sequence, one is kept.
 SAMPLE_EVERY = 8
+#: A text of which hits shorter than a phrase cover at least this share is taken for a test item itself.
+SHORT_HITS_SHARE = 0.8
 #: Lower-cases A to Z; all but letters, digits and bytes of other characters become spaces.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
+#: A word in a text's bytes.
+WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -213,3 +218,34 @@ def find_test_passages(df: DataFrame, items: DataFrame, text_col: str = "text",
         own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block)
         df = search_block(df, sorted(map(tuple, own.collect()), key=str), kind, text_col)
     return df
+
+
+def without_passages(text: str | None, spans: list[dict]) -> str | None:
+    """``text`` without those of ``spans`` that are as long as a phrase; None if the rest is nothing but short ones."""
+    if not spans:
+        return text
+    data = text.encode()
+    words = [found.span() for found in WORD.finditer(data)]
+    parts, at, left, short = [], 0, len(words), 0
+    for span in spans:
+        size = span["end"] - span["start"]
+        if size < PHRASE_WORDS:
+            short += size
+            continue
+        parts.append(data[at : words[span["start"]][0]])
+        at = words[span["end"] - 1][1]
+        left -= size
+    return None if short >= SHORT_HITS_SHARE * left else b"".join([*parts, data[at:]]).decode()
+
+
+def remove_test_passages(df: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
+    """``df`` with test passages cut out of its texts, without the rows of which nothing else is left.
+
+    A passage is a merged stretch of hits of at least ``PHRASE_WORDS`` words.  Shorter
+    items, such as ``yes``, are in many texts that have nothing to do with the test, so
+    they stay, unless they cover ``SHORT_HITS_SHARE`` of the words that are left.  All
+    other texts stay as they are, null and empty ones too.
+    """
+    found = find_test_passages(df, items, text_col)
+    cut = add_columns(found, [text_col, "hit_spans"], f"`{text_col}` string", lambda: lambda texts, spans: (list(map(without_passages, texts, spans)),))
+    return cut.where(F.col(text_col).isNotNull() | (F.size("hit_spans") == 0)).select(df.columns)

@@ -1,6 +1,6 @@
 """Stages of the corpus pipeline on small tables.  All texts are made up."""
 
-from corpus_pipeline import identify_languages
+from corpus_pipeline import drop_test_passages, identify_languages
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -12,3 +12,13 @@ def documents(spark, texts):
 def test_documents_stay_if_no_language_is_known(spark):
     kept = identify_languages(spark, documents(spark, ["some words", "слова", "12 + 3", "", None]), "").collect()
     assert sorted((r.doc_id, r.lang) for r in kept) == [(0, None), (1, None)]
+
+
+def test_only_test_passages_are_cut(spark, tmp_path):
+    passage = "one two three four five six seven eight nine ten eleven"
+    spark.createDataFrame([(1, passage), (2, "yes"), (3, "What is it")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["Well, yes: what is it that you want?", f"Before é. {passage.upper()}! After, yes.", f"{passage}.", "What is it?", "clean", ""]
+    kept = drop_test_passages(spark, documents(spark, texts), str(tmp_path)).collect()
+    want = {0: texts[0], 1: "Before é. ! After, yes.", 4: "clean", 5: ""}
+    assert {r.doc_id: r.text for r in kept} == want
+    assert all(r.n_chars == len(r.text) for r in kept)
