@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from partsmith.llm.byte_bpe import decode_ids, encode_texts
 from partsmith.llm.decontaminate import find_test_passages
+from partsmith.llm.hard_negatives import mine_hard_negatives
 from partsmith.llm.histogram_sort import shard_by_bytes
 from partsmith.llm.language_crf import fit_languages, held_out, label_languages
 from partsmith.llm.max_score import top_inner_products, whole_weights
@@ -16,6 +17,9 @@ from partsmith.llm.secret_scan import scan_secrets
 from partsmith.llm.simhash import group_near_duplicates
 from partsmith.llm.token_counts import count_tokens
 from partsmith.llm.url_filter import Rule, judge_urls
+from partsmith.llm.whitening import fit_whitening, identity_error, whiten, whole_values
+from partsmith.llm.word_bpe import decode_ids as decode_words
+from partsmith.llm.word_bpe import encode_texts as encode_words
 
 #: Tokens that fit the context of a short training example.
 TOKEN_LIMIT = 512
@@ -105,3 +109,41 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
     placed = shard_by_bytes(documents.select("doc_id", "text", crc.alias("text_crc32")), shards=24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def word_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of each document by a vocabulary of lower-case words, and the text that they decode to, as digests."""
+    vocabulary = tokenizer_path("word_bpe_49k.json")
+    encoded = encode_words(table(spark, folder, "documents").select("doc_id", "text"), vocabulary).drop("text")
+    written = F.array_join(F.col("ids").cast("array<string>"), " ")
+    decoded = decode_words(encoded, vocabulary)
+    return decoded.select("doc_id", "n_tokens", F.sha2(written, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector and its nearest of the same label, the nearest of other labels that score almost as high.
+
+    Every seventh vector takes part under the next label, as a stand-in for mislabelled rows.
+    """
+    vectors = table(spark, folder, "embeddings").where("label is not null")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).cast("bigint")
+    labelled = whole_weights(vectors.select(F.struct("vec_id", label.alias("label")).alias("row"), "embedding"), "row")
+    labelled = labelled.select(F.col("id.vec_id").alias("id"), "id.label", "weights")
+    return mine_hard_negatives(labelled, labelled.where("id % 100 = 0"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight principal components of each vector, scaled to variance 1, and how well that worked."""
+    vectors = whole_values(table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    model = fit_whitening(vectors, components=8)
+    explained = F.array(*map(F.lit, model.shares.tolist())).cast("array<double>")
+    rows = whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("at")].alias("explained"),
+        F.lit(identity_error(vectors, model)).cast("double").alias("identity_error"),
+    )
