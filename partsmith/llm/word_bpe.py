@@ -17,6 +17,7 @@ from __future__ import annotations
 import functools
 import json
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from itertools import groupby
 
@@ -34,8 +35,11 @@ from partsmith.session import checkpoint_dir
 PIECE_BYTES = 1024
 #: Characters of a text that one task encodes; longer texts are dealt to several.
 RUN_CHARS = 65_536
-#: Encoded words that a worker keeps; beyond that it starts afresh.
-WORDS_KEPT = 400_000
+#: Encoded chunks (text between white space) that a worker keeps, of up to this length.
+CHUNKS_KEPT, CHUNK_CHARS = 300_000, 256
+#: Python takes these for white space, and the tokenizer doesn't.
+NO_SPACE = "\x1c\x1d\x1e\x1f"
+CHUNKS = re.compile(rf"(?:\S|[{NO_SPACE}])+")
 #: The split pattern over stand-ins: contractions, letters, single digits, other characters.
 WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)|[A-Za-z]+|[0-9]|[^\sA-Za-z0-9]+")
 
@@ -48,6 +52,30 @@ def halves(length: int, most: int) -> list[tuple[int, int]]:
     return cut(0, length)
 
 
+class Remembered(dict):
+    """The ids of chunks: made when first looked up, and kept while they are in use."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        self.make, self.older = make, {}
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self.older.get(chunk)
+        if ids is None:
+            ids = self.make(chunk)
+        if len(chunk) <= CHUNK_CHARS:
+            if len(self) >= CHUNKS_KEPT:
+                # What isn't looked up again until the next time is forgotten then.
+                self.older = dict(self)
+                self.clear()
+            self[chunk] = ids
+        return ids
+
+
+def as_bytes(ids: Ids) -> bytes:
+    """``ids`` as 32-bit integers."""
+    return array("i", ids).tobytes()
+
+
 class WordBpe:
     """A BPE vocabulary with word ends, in the ``tokenizers`` JSON format."""
 
@@ -70,7 +98,7 @@ class WordBpe:
         apart = lambda a, b: len(split(a + b)) == 2
         # Digits are words of their own, so a digit is what stays apart from both letters and signs.
         self.classes = CharacterClasses(lambda s, c: apart("a", c) and apart("!", c) if s == "1" else together(s, c))
-        self.words: dict[str, bytes] = {}
+        self.chunks = Remembered(self.encode_chunk)
 
     def merge(self, piece: str, ends: bool) -> Ids:
         """The ids of a piece, written in byte letters; ``ends`` if its word ends there."""
@@ -111,64 +139,58 @@ class WordBpe:
         return self.join_all([self.merge(letters[a:b], ends and b == len(letters)) for a, b in cuts], ends)
 
     def cut(self, text: str) -> list[str]:
-        """The words of a normalised text; white space is dropped."""
+        """The words of a text that has no white space, normalised."""
+        text = self.normalize(text)
         shadow = text.translate(self.classes)
         return WORDS.findall(text) if shadow == text else [text[m.start() : m.end()] for m in WORDS.finditer(shadow)]
 
-    def encode_words(self, text: str) -> bytes:
-        """The ids of a normalised text as 32-bit integers."""
-        words, known = self.cut(text), self.words
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            if len(known) > WORDS_KEPT:
-                known.clear()
-            own = {}
-            for word in words:
-                if word not in known:
-                    # Long words hardly recur, so they aren't kept.
-                    (known if len(word) <= PIECE_BYTES else own)[word] = np.array(self.encode_piece(word, True), np.int32).tobytes()
-            return b"".join(own.get(word) or known[word] for word in words) if own else b"".join(map(known.__getitem__, words))
-
-    def parts(self, text: str) -> list[tuple[str, bool]]:
-        """The normalised text between special strings, and these (true)."""
-        if self.any_special is None or not self.any_special.search(text):
-            return [(self.normalize(text), False)]
-        return [(part, True) if i % 2 else (self.normalize(part), False) for i, part in enumerate(self.any_special.split(text))]
+    def encode_plain(self, text: str) -> bytes:
+        """The ids of a text without special strings, as 32-bit integers."""
+        # Nothing reaches across white space, so what stands between is looked up as a whole.
+        chunks = CHUNKS.findall(text) if any(c in text for c in NO_SPACE) else text.split()
+        return b"".join(map(self.chunks.__getitem__, chunks))
+
+    def encode_chunk(self, chunk: str) -> bytes:
+        """The ids of a text that has no white space and no special strings."""
+        return as_bytes([i for word in self.cut(chunk) for i in self.encode_piece(word, True)])
+
+    def parts(self, text: str) -> list[str]:
+        """``text`` cut around special strings; these are every second part."""
+        return self.any_special.split(text) if self.any_special else [text]
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as 32-bit integers."""
-        as_bytes = lambda special: np.int32(self.special[special]).tobytes()
-        return b"".join(as_bytes(part) if special else self.encode_words(part) for part, special in self.parts(text))
+        return b"".join(as_bytes([self.special[part]]) if i % 2 else self.encode_plain(part) for i, part in enumerate(self.parts(text)))
 
     def runs(self, text: str, most: int) -> Iterator[tuple[str, str]]:
         """``text`` in order as parts of about ``most`` characters, each with its kind.
 
-        Kinds: ``words``, ``special``, and for a word that is longer than a part ``piece``
-        and, where it ends, ``end``.
+        Kinds: ``plain`` and ``special`` for text as it is, ``word`` for a normalised word, and
+        for one that is longer than a part ``piece`` and, where it ends, ``end``.
         """
-        for part, special in self.parts(text):
-            if special:
+        for i, part in enumerate(self.parts(text)):
+            if i % 2:
                 yield "special", part
                 continue
-            shadow, first, last = part.translate(self.classes), 0, 0
-            for m in WORDS.finditer(shadow):
-                if m.end() - first > most and last > first:
-                    yield "words", part[first:last]
-                    first = m.start()
-                if m.end() - m.start() > most:
-                    for a, b in halves(m.end() - m.start(), most):
-                        yield "end" if b == m.end() - m.start() else "piece", part[m.start() + a : m.start() + b]
-                    first = m.end()
-                last = m.end()
+            first = last = 0
+            for chunk in CHUNKS.finditer(part):
+                if chunk.end() - first > most and last > first:
+                    yield "plain", part[first:last]
+                    first = chunk.start()
+                last = chunk.end()
+                if last - chunk.start() > most:
+                    for word in self.cut(chunk.group()):
+                        for a, b in halves(len(word), most):
+                            yield "piece" if b < len(word) else "end" if a else "word", word[a:b]
+                    first = last
             if last > first:
-                yield "words", part[first:last]
+                yield "plain", part[first:last]
 
     def encode_run(self, kind: str, text: str) -> bytes:
         """The ids of one part of ``runs``."""
-        if kind == "words":
-            return self.encode_words(text)
-        return np.array([self.special[text]] if kind == "special" else self.encode_piece(text, kind == "end"), np.int32).tobytes()
+        if kind == "plain":
+            return self.encode_plain(text)
+        return as_bytes([self.special[text]] if kind == "special" else self.encode_piece(text, kind != "piece"))
 
     def join_runs(self, runs: Iterator[tuple[str, bytes]]) -> bytes:
         """The ids of a text from those of all its parts in order."""
@@ -177,7 +199,7 @@ class WordBpe:
             if kind in ("piece", "end"):
                 pieces.append(np.frombuffer(ids, np.int32).tolist())
                 if kind == "end":
-                    out.append(np.array(self.join_all(pieces), np.int32).tobytes())
+                    out.append(as_bytes(self.join_all(pieces)))
                     pieces = []
             else:
                 out.append(ids)
