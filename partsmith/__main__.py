@@ -10,13 +10,14 @@ are printed as one JSON line each.
 from __future__ import annotations
 
 import argparse
+import datetime
 import json
 import pkgutil
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from partsmith.operators.labels import read_filled_sheet
-from partsmith.plans.jobs import catalog_to_parts
+from partsmith.plans.jobs import catalog_to_parts, import_sheet
 from partsmith.plans.pipeline import PartsPipeline, PipelineOptions
 from partsmith.plans.services import Services, with_answers
 from partsmith.session import apply_recommended_conf
@@ -29,8 +30,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("input", help="folder of input tables (<name>.parquet)")
     parser.add_argument("output", help="folder for stage runs, the unit table and the parts-list XML")
     parser.add_argument("--annotate-misses", action="store_true", help="give texts without a stored tree a stand-in tree")
-    parser.add_argument("--catalog-xml", metavar="PATH", help="a catalog document to use instead of the table attack_patterns")
-    parser.add_argument("--release", default="xml", help="the release that the catalog document is")
+    parser.add_argument(
+        "--catalog-xml", nargs=3, action="append", metavar=("PATH", "RELEASE", "TIME"), help="a catalog document, its release and load time (ISO), to use instead of the table attack_patterns; may be given for each release"
+    )
     parser.add_argument("--labels", nargs=2, metavar=("SHEET", "ANNOTATOR"), help="a filled-in labelling sheet (CSV) to add to the hand labels")
     parser.add_argument("--parser", metavar="MODULE:FUNCTION", help="parses texts without a stored tree")
     parser.add_argument("--translator", metavar="MODULE:FUNCTION", help="translates texts without a stored translation")
@@ -40,12 +42,13 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName("partsmith").getOrCreate()
     apply_recommended_conf(spark)
     answers = args.answers or f"{args.output.rstrip('/')}/answers"
-    catalog = catalog_loads(spark, args.catalog_xml, args.release) if args.catalog_xml else None
+    documents = [catalog_loads(spark, path, release, datetime.datetime.fromisoformat(time)) for path, release, time in args.catalog_xml or []]
+    catalog = reduce(DataFrame.unionByName, documents) if documents else None
     inputs = with_answers(read_inputs(spark, args.input, catalog), answers)
-    if args.labels:
-        inputs.gold_labels = inputs.gold_labels.unionByName(read_filled_sheet(spark, *args.labels))
     services = Services(answers, *(name and pkgutil.resolve_name(name) for name in (args.parser, args.translator)))
     p = PartsPipeline(inputs, PipelineOptions(annotate_misses=args.annotate_misses))
+    if args.labels:
+        import_sheet(p, *args.labels, answers)
     result = catalog_to_parts(p, args.output, services=services, resume=tuple(args.resume))
     print(json.dumps({"paths": result.paths}))
 

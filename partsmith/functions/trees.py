@@ -107,6 +107,12 @@ def subject_words(tree: Column) -> Column:
     )
 
 
+def subject_nouns(tree: Column) -> Column:
+    """The subject's words whose tag contains 'NN' (empty array when the path has no NP)."""
+    nouns = lambda span: F.filter(F.slice(tree["tokens"], span["lo"] + 1, F.greatest(span["hi"] - span["lo"], F.lit(0))), lambda t: t["tag"].contains("NN"))
+    return let(subject_span(tree), lambda span: F.when(span["lo"] >= 0, nouns(span)["word"]).otherwise(F.array().cast("array<string>")))
+
+
 def subject_text(tree: Column) -> Column:
     """The subject's words joined by single spaces, or ''."""
     return F.array_join(subject_words(tree), " ")

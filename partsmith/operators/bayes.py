@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partsmith.functions.text import terms
@@ -181,6 +181,56 @@ def predict(model: NaiveBayesModel, docs: DataFrame, key: str) -> DataFrame:
     return top.select(key, F.col("top.class").alias("predicted"), "top.score")
 
 
+def predict_left_out(train: DataFrame, docs: DataFrame, key: str) -> DataFrame:
+    """``key, predicted``: each doc's class by the model of all training texts outside the doc's fold.
+
+    ``train`` has ``key``, ``fold``, ``class``, ``class_ord`` and ``text``; ``docs`` has ``key``, ``fold`` and ``text``.
+    A doc with a null fold is classified by the model of all training texts.
+
+    Texts are counted once, per fold.  A fold's model is the totals less its own counts, so
+    there are as many models as folds, and still one pass.  Scores and ties are those of
+    ``predict``.  A class without texts outside the fold is never predicted; without
+    terms there, ``predicted`` is null.
+    """
+    checkpoint_dir(train.sparkSession)
+    counted = train.select("fold", "class", F.explode(terms(F.col("text"))).alias("term")).groupBy("fold", "class", "term").agg(F.count("*").alias("n")).checkpoint()
+    everywhere = counted.groupBy("class", "term").agg(F.sum("n").alias("n_all"))
+
+    # One row for each fold and class; -1 stands for no fold, of which nothing is left out.
+    folds = train.select("fold").distinct().unionByName(train.sparkSession.range(1).select(F.lit(-1).cast(train.schema["fold"].dataType).alias("fold")))
+    texts = train.groupBy("fold", "class", "class_ord").agg(F.count("*").alias("texts"))
+    words = counted.groupBy("fold", "class").agg(F.sum("n").alias("words"))
+    own = texts.join(words, ["fold", "class"], "left").select("fold", "class", "class_ord", "texts", F.coalesce("words", F.lit(0)).alias("words"))
+    total = own.groupBy("class", "class_ord").agg(F.sum("texts").alias("all_texts"), F.sum("words").alias("all_words"))
+    by_term = counted.groupBy("fold", "term").agg(F.sum("n").alias("n"))
+    only_here = by_term.join(by_term.groupBy("term").agg(F.sum("n").alias("n_all")), "term").where("n = n_all").groupBy("fold").agg(F.count("*").alias("lost"))
+    n_terms = by_term.select("term").distinct().count()
+    rest = lambda name: F.col(f"all_{name}") - F.coalesce(name, F.lit(0))
+    models = (
+        folds.crossJoin(total)
+        .join(own.drop("class_ord"), ["fold", "class"], "left")
+        .join(only_here, "fold", "left")
+        .select("fold", "class", "class_ord", rest("texts").alias("n_texts"), rest("words").alias("n_words"), (F.lit(n_terms) - F.coalesce("lost", F.lit(0))).alias("vocabulary"))
+        .where("n_texts > 0 and vocabulary > 0")
+    )
+    prior = F.log(F.col("n_texts") / F.sum("n_texts").over(Window.partitionBy("fold")))
+    models = models.withColumns({"log_prior": prior, "log_unseen": -F.log(F.col("n_words") + F.col("vocabulary"))})
+    models = models.select("fold", "class", "class_ord", "log_prior", "log_unseen").checkpoint()
+
+    said = docs.select(key, F.coalesce("fold", F.lit(-1)).alias("fold"), F.array_distinct(terms("text")).alias("terms"))
+    said = said.select(key, "fold", F.size("terms").alias("n_terms"), F.explode_outer("terms").alias("term"))
+    met = said.join(everywhere, "term", "left").join(counted, ["fold", "class", "term"], "left")
+    gain = F.sum(F.log(F.col("n_all") - F.coalesce("n", F.lit(0)) + 1)).alias("gain")
+    known = met.groupBy(key, "fold", "n_terms", "class").agg(gain).checkpoint()
+
+    bare = F.col("log_prior") + F.col("n_terms") * F.col("log_unseen")
+    # The smallest of these has the highest score, then the first class.
+    ranked = lambda score: F.struct((-F.round(score, SCORE_DECIMALS)).alias("rank"), "class_ord", "class")
+    unknown = known.select("fold", "n_terms").distinct().join(models, "fold").groupBy("fold", "n_terms").agg(F.min(ranked(bare)).alias("bare"))
+    best = known.join(models, ["fold", "class"], "left").groupBy(key, "fold", "n_terms").agg(F.min(F.when(F.col("log_prior").isNotNull(), ranked(bare + F.col("gain")))).alias("met"))
+    return best.join(unknown, ["fold", "n_terms"], "left").select(key, F.least("met", "bare")["class"].alias("predicted"))
+
+
 def classify_labelled_documents(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", label_col: str = "quality", prefix: str = "quality_"
 ) -> DataFrame:

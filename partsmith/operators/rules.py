@@ -14,18 +14,31 @@ RULE_CLASSES_ORDER = ["adversary", "target"]
 def read_trees(units: DataFrame) -> DataFrame:
     """Replace ``tree`` by what the rule and the model read from it, each null without a tree.
 
-    ``subject_words``: the grammatical subject; ``other_words``: the words without noun
+    ``subject_words``: the grammatical subject; ``subject_nouns``: the nouns in it; ``other_words``: the words without noun
     phrases in subject position; ``whole_text``: all words, lower-cased.
     """
     tree = F.col("tree")
     read = {
         "subject_words": tr.subject_words(tree),
+        "subject_nouns": tr.subject_nouns(tree),
         "other_words": tr.stripped_words(tree),
         "whole_text": F.lower(F.array_join(tr.words(tree), " ")),
     }
     return units.withColumns({name: F.when(tree.isNotNull(), value) for name, value in read.items()}).drop("tree")
 
 
+def said_lemmas(units: DataFrame, words_col: str, lemmas: DataFrame, key: str = "unit_key") -> DataFrame:
+    """``key, lemma``: the words of each unit, lower-cased and lemmatised, each once."""
+    forms = unique_lookup(lemmas, "form", "lemma").select("form", F.col("lemma").alias("_lemma"))
+    words = units.select(key, F.explode(F.transform(words_col, F.lower)).alias("form")).distinct()
+    return words.join(forms, "form", "left").select(key, F.coalesce("_lemma", "form").alias("lemma")).distinct()
+
+
+def keyword_hits(units: DataFrame, lexicon: DataFrame, lemmas: DataFrame, key: str = "unit_key") -> DataFrame:
+    """``key, lemma, class``: the keywords in each unit's subject, each once."""
+    return said_lemmas(units, "subject_words", lemmas, key).join(unique_lookup(lexicon, "lemma", "class"), "lemma").select(key, "lemma", "class")
+
+
 def subject_classify(units: DataFrame, lexicon: DataFrame, lemmas: DataFrame, key: str = "unit_key") -> DataFrame:
     """Add ``subject`` and ``rule_class`` to units as ``read_trees`` gives them.
 
@@ -34,10 +47,7 @@ def subject_classify(units: DataFrame, lexicon: DataFrame, lemmas: DataFrame, ke
     both, neither, an empty subject or no tree give 'unclassified'.
     Garbage units and placeholders get null.
     """
-    forms = unique_lookup(lemmas, "form", "lemma").select("form", F.col("lemma").alias("_lemma"))
-    words = units.select(key, F.explode(F.transform("subject_words", F.lower)).alias("form")).distinct()
-    said = words.join(forms, "form", "left").select(key, F.coalesce("_lemma", "form").alias("lemma"))
-    hits = said.join(unique_lookup(lexicon, "lemma", "class"), "lemma").groupBy(key).agg(F.collect_set("class").alias("_hits"))
+    hits = keyword_hits(units, lexicon, lemmas, key).groupBy(key).agg(F.collect_set("class").alias("_hits"))
     rule = (
         F.when(F.col("is_garbage") | F.col("prereq_idx").isNull(), F.lit(None).cast("string"))
         .when(F.size("_hits") == 1, F.get("_hits", F.lit(0)))
@@ -93,3 +103,34 @@ def inference_text(units: DataFrame, lemmas: DataFrame) -> DataFrame:
     """
     whole = unique_lookup(lemmas, "form", "lemma").select(F.col("form").alias("whole_text"), F.col("lemma").alias("_lemma"))
     return units.join(whole, "whole_text", "left").withColumn("infer_text", F.coalesce("_lemma", "whole_text")).drop("_lemma")
+
+
+def keyword_accuracy(units: DataFrame, hits: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per keyword: the units that it classifies, how their hand labels agree, and the units that another class blocks.
+
+    ``units`` have ``rule_class`` and ``gold_label``; ``hits`` are their ``keyword_hits``.
+    """
+    used = hits.join(units.select("unit_key", "rule_class", "gold_label"), "unit_key")
+    own, label = F.col("rule_class") == F.col("class"), F.col("gold_label")
+    counts = used.groupBy("lemma").agg(
+        F.count_if(own).alias("n_units"),
+        F.count_if(own & (label == F.col("class"))).alias("n_correct"),
+        F.count_if(own & label.isin(*RULE_CLASSES_ORDER) & (label != F.col("class"))).alias("n_wrong"),
+        F.count_if(own & (label == "-")).alias("n_impossible"),
+        F.count_if(F.col("rule_class") == "unclassified").alias("n_blocked"),
+    )
+    names = counts.columns[1:]
+    return unique_lookup(lexicon, "lemma", "class").join(counts, "lemma", "left").select("lemma", "class", *(F.coalesce(n, F.lit(0)).alias(n) for n in names))
+
+
+def keyword_candidates(units: DataFrame, read: DataFrame, hits: DataFrame, lemmas: DataFrame) -> DataFrame:
+    """Nouns in the subjects of unclassified units without a keyword, with the units that have them and their hand labels.
+
+    ``read`` holds the same units as ``read_trees`` gives them.
+    """
+    open_units = units.where("rule_class = 'unclassified'").select("unit_key", "gold_label").join(hits, "unit_key", "left_anti")
+    nouns = said_lemmas(read, "subject_nouns", lemmas).withColumnRenamed("lemma", "word")
+    label = F.col("gold_label")
+    return nouns.join(open_units, "unit_key").groupBy("word").agg(
+        F.count("*").alias("n_units"), F.count_if(label == "adversary").alias("n_adversary"), F.count_if(label == "target").alias("n_target")
+    )

@@ -24,14 +24,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partsmith.operators import labels as lab
 from partsmith.operators import lookups as lk
 from partsmith.operators import rules
 from partsmith.operators import subsets as sb
-from partsmith.plans.pipeline import UNIT_BUILD_COLUMNS, UNIT_EXTRA_COLUMNS, PartsPipeline
+from partsmith.plans.pipeline import UNIT_BUILD_COLUMNS, UNIT_EXTRA_COLUMNS, PartsPipeline, PipelineOptions
 from partsmith.plans.services import Services
 from partsmith.sources import stages as st
 from partsmith.sources import subset_files as sf
 from partsmith.sources import xml_docs as xd
+from partsmith.sources.tables import CatalogInputs
 
 RULE_STAGE_COLUMNS = ["row_id", "unit_key", "subset_class", "unit_text", "is_garbage", "rule_class", "gold_label"]
 MODEL_STAGE_COLUMNS = [
@@ -198,6 +200,55 @@ def parts_export_job(p: PartsPipeline, runs: StageRuns, xml_path: str, services:
     return res
 
 
+def import_sheet(p: PartsPipeline, sheet: str, annotator: str, answers: str) -> DataFrame:
+    """Check a filled-in labelling sheet and add its labels to the pipeline's hand labels.
+
+    Accepted labels that are new are appended to the table ``gold_labels`` in the folder
+    ``answers``, and rejected lines to ``rejected_labels``, as typed.  Returns the checked lines.
+    """
+    spark = p.inputs.gold_labels.sparkSession
+    checked = p.keep(lab.checked_sheet(spark, sheet))
+    new = p.keep(lab.new_labels(checked, p.merged_labels, annotator))
+    new.write.mode("append").parquet(f"{answers.rstrip('/')}/gold_labels")
+    rejected = checked.where("not accepted").select("unit_key", "unit_text", "typed", F.lit(annotator).alias("annotator"), F.current_timestamp().alias("imported_at"))
+    rejected.write.mode("append").parquet(f"{answers.rstrip('/')}/rejected_labels")
+    p.inputs.gold_labels = p.inputs.gold_labels.unionByName(new)
+    p.forget("merged_labels", "labelled", "records", "eval_by_subset", "eval_patterns", "eval_overall", "parts", "translated", "translation_misses", "nested")
+    report(JobResult(rows=checked), "label_import", checked.groupBy("accepted").agg(F.count("*").alias("n_units")))
+    return checked
+
+
+def finish_run(inputs: CatalogInputs, root: str, run_id: str, options: PipelineOptions | None = None) -> JobResult:
+    """The model and export stages over the units that the rule stage of an earlier run saved.
+
+    Neither the catalog nor the parse log is read.  The earlier run stays as it is, and
+    each stage is saved as a new run.
+    """
+    p = PartsPipeline(inputs, options)
+    units = SparkSession.active().read.parquet(st.stage_path(root, "classified_by_subject", run_id)).drop("gold_label")
+    p.replace("units", units)
+    p.replace("classified", units)
+    runs = StageRuns(root)
+    first = bayes_classify_job(p, runs)
+    last = parts_export_job(p, runs, f"{root.rstrip('/')}/parts_xml/run_id={runs.run_id}")
+    return JobResult(last.rows, first.reports | last.reports, first.paths | last.paths)
+
+
+def refresh_parts(old: PartsPipeline, new: PartsPipeline, root: str) -> DataFrame:
+    """The patterns whose items differ between two parts lists, with both; the new ones are also written as XML.
+
+    The new pipeline's annotation store and translation memory are saved as stages below ``root``.
+    """
+    runs = StageRuns(f"{root}/stages")
+    new.replace("parse_store", runs.save(new.parse_store, "parse_store"))
+    new.replace("translation_memory", runs.save(new.translation_memory, "translation_memory"))
+    before = old.nested.select("pattern_id", F.col("items").alias("old_items"))
+    both = new.nested.join(before, "pattern_id").where(~F.col("items").eqNullSafe(F.col("old_items")))
+    changed = runs.save(both, "changed_patterns")
+    xd.parts_xml_sink(changed.select(*NESTED_COLUMNS), f"{root}/parts_xml")
+    return changed.select("pattern_id", "name", "old_items", F.col("items").alias("new_items"))
+
+
 def catalog_to_parts(
     p: PartsPipeline, root: str, run_id: str | None = None, services: Services | None = None, resume: tuple[str, ...] = ()
 ) -> JobResult:

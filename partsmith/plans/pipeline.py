@@ -78,6 +78,8 @@ class PipelineOptions:
     ``annotate_misses``: give unit texts without a stored tree a rule-based
     stand-in tree (``shallow_annotate``) before the unit trees are attached.
     ``abbreviations``: abbreviations that never end a sentence.
+    ``all_texts``: make both of the model's texts for every unit with a tree, not only
+    the one that training on the rule's labels needs.
     """
 
     garbage_labels: list[str] = field(default_factory=lambda: list(GARBAGE_LABELS))
@@ -86,6 +88,7 @@ class PipelineOptions:
     dst: str = "JA"
     annotate_misses: bool = False
     abbreviations: list[str] = field(default_factory=lambda: list(ABBREVIATIONS))
+    all_texts: bool = False
 
 
 class PartsPipeline:
@@ -104,7 +107,8 @@ class PartsPipeline:
         self.inputs = inputs
         self.options = options or PipelineOptions()
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def keep(self, df: DataFrame) -> DataFrame:
+        """``df`` saved in a fresh folder and read back."""
         path = scratch_path(df.sparkSession, "shared")
         df.write.parquet(path)
         return df.sparkSession.read.parquet(path)
@@ -151,12 +155,12 @@ class PartsPipeline:
     def sentences(self) -> DataFrame:
         """Sentences of the current catalog; kept, as the hot-key fetch and the
         tree lookup both read them."""
-        return self._keep(cat.sentence_split(self.prereqs, self.options.abbreviations))
+        return self.keep(cat.sentence_split(self.prereqs, self.options.abbreviations))
 
     @cached_property
     def parse_store(self) -> DataFrame:
         """The annotation store: latest successful tree per distinct text."""
-        return self._keep(ann.parse_latest(self.inputs.parse_log))
+        return self.keep(ann.parse_latest(self.inputs.parse_log))
 
     @cached_property
     def attached(self) -> DataFrame:
@@ -180,14 +184,14 @@ class PartsPipeline:
         """Units with subset class, position in pattern, global row id and first row id.
 
         Saved before they are numbered, as numbering reads them more than once."""
-        return un.global_row_id(self._keep(un.with_pattern_facts(self.keyed)))
+        return un.global_row_id(self.keep(un.with_pattern_facts(self.keyed)))
 
     @cached_property
     def units(self) -> DataFrame:
         """The unit table (``unit_build``) plus ``first_row_id``, ``has_tree``
         (whether the unit's sentence has a stored tree) and the per-pattern
         facts that numbering needs (``unit_pos``, ``n_units``, ``subset_rank``)."""
-        return self._keep(self.units_with_facts.select(*UNIT_BUILD_COLUMNS, *UNIT_EXTRA_COLUMNS))
+        return self.keep(self.units_with_facts.select(*UNIT_BUILD_COLUMNS, *UNIT_EXTRA_COLUMNS))
 
     @cached_property
     def pattern_subsets(self) -> DataFrame:
@@ -232,6 +236,11 @@ class PartsPipeline:
 
     # --- rule stage ---------------------------------------------------------
 
+    @cached_property
+    def read_units(self) -> DataFrame:
+        """Units with the words that the rule and the model read from their trees."""
+        return self.keep(rules.read_trees(self.unit_trees.withColumn("unit_has_tree", F.col("tree").isNotNull())))
+
     @cached_property
     def classified(self) -> DataFrame:
         """Units with ``subject``, ``rule_class`` and the model's texts.
@@ -242,16 +251,15 @@ class PartsPipeline:
         looked up whole) for units it left unclassified.  ``unit_has_tree``
         records whether the unit had a tree.
         """
-        lemmas = self.inputs.lemmas
-        units = self._keep(rules.read_trees(self.unit_trees.withColumn("unit_has_tree", F.col("tree").isNotNull())))
-        c = rules.subject_classify(units, self.inputs.lexicon, lemmas)
-        trains = F.col("unit_has_tree") & F.col("rule_class").isin(*self.options.classes)
-        predicts = F.col("unit_has_tree") & (F.col("rule_class") == "unclassified")
+        lemmas, every = self.inputs.lemmas, F.lit(self.options.all_texts)
+        c = rules.subject_classify(self.read_units, self.inputs.lexicon, lemmas)
+        trains = F.col("unit_has_tree") & (every | F.col("rule_class").isin(*self.options.classes))
+        predicts = F.col("unit_has_tree") & (every | (F.col("rule_class") == "unclassified"))
         c = c.withColumn("other_words", F.when(trains, F.col("other_words")))
         c = lk.map_words(c, "unit_key", F.col("other_words"), "_lem", lemmas, "form", "lemma")
         c = rules.inference_text(c.withColumn("whole_text", F.when(predicts, F.col("whole_text"))), lemmas)
         c = c.withColumn("train_text", F.array_join("_lem", " "))
-        return self._keep(c.drop("_lem", "subject_words", "other_words", "whole_text"))
+        return self.keep(c.drop("_lem", "subject_words", "subject_nouns", "other_words", "whole_text"))
 
     @cached_property
     def seeds(self) -> DataFrame:
@@ -261,13 +269,14 @@ class PartsPipeline:
 
     @cached_property
     def train_set(self) -> DataFrame:
-        """``unit_key, class, class_ord, text``: subject removed, words lemmatised."""
+        """``unit_key, row_id, class, class_ord, text``: subject removed, words lemmatised."""
         classes = self.options.classes
         t = self.seeds.where((F.col("role") == "train") & F.col("unit_has_tree"))
         ords = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("rule_class")) - 1
-        return self._keep(
+        return self.keep(
             t.select(
                 "unit_key",
+                "row_id",
                 F.col("rule_class").alias("class"),
                 ords.cast("int").alias("class_ord"),
                 F.col("train_text").alias("text"),
@@ -276,7 +285,7 @@ class PartsPipeline:
 
     @cached_property
     def term_counts(self) -> DataFrame:
-        return self._keep(bayes.term_counts(self.train_set, "unit_key"))
+        return self.keep(bayes.term_counts(self.train_set, "unit_key"))
 
     @cached_property
     def vocabulary(self) -> DataFrame:
@@ -330,7 +339,7 @@ class PartsPipeline:
 
     @cached_property
     def records(self) -> DataFrame:
-        return self._keep(ev.eval_records(self.labelled))
+        return self.keep(ev.eval_records(self.labelled))
 
     @cached_property
     def eval_by_subset(self) -> DataFrame:

@@ -17,11 +17,13 @@ from partsmith.operators import bayes
 from partsmith.operators import evaluate as ev
 from partsmith.operators import labels as lab
 from partsmith.operators import parts as pt
+from partsmith.operators import releases as rel
 from partsmith.operators import rules
 from partsmith.operators import subsets as sb
 from partsmith.operators import units as un
 from partsmith.operators.catalog import new_rows
 from partsmith.plans import jobs
+from partsmith.plans.history import CatalogHistory
 from partsmith.plans.pipeline import UNIT_BUILD_COLUMNS, PartsPipeline, PipelineOptions
 from partsmith.session import scratch_path
 from partsmith.sources import stages as st
@@ -442,6 +444,102 @@ def catalog_to_parts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.catalog_to_parts(p, scratch_path(spark, "catalog_to_parts")).rows
 
 
+# --- releases ------------------------------------------------------------------------
+
+
+def history(spark: SparkSession, folder: str) -> CatalogHistory:
+    """The parts lists after each release of the folder's catalog."""
+    return CatalogHistory(read_inputs(spark, folder))
+
+
+def release_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per release and pattern in it: new, changed or unchanged, and how many prerequisites came and went."""
+    loads = read_table(spark, folder, "attack_patterns")
+    return rel.release_changes(loads, rel.release_order(loads))
+
+
+def parts_incremental_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The parts list after each release, to check the stream batch by batch."""
+    return history(spark, folder).parts_lists().select("release", *jobs.NESTED_COLUMNS)
+
+
+def unit_class_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Units whose final class a release load changed, for review."""
+    return history(spark, folder).class_changes()
+
+
+def withdrawn_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Patterns that the latest release no longer has though the parts list does, with the parts to retire."""
+    p = pipeline(spark, folder)
+    loads = p.inputs.attack_patterns
+    return rel.withdrawn_patterns(loads, rel.release_order(loads), p.current, p.parts)
+
+
+def parts_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Job: merge later parser and translator answers and deliver only the patterns that changed."""
+    old, merged = pipeline(spark, folder), read_inputs(spark, folder)
+    merged.parse_log = merged.parse_log.unionByName(new_rows(merged.parse_log, read_table(spark, folder, "new_parses"), "parse_id"))
+    merged.translations = merged.translations.unionByName(new_rows(merged.translations, read_table(spark, folder, "new_translations"), "entry_id"))
+    return jobs.refresh_parts(old, PartsPipeline(merged), scratch_path(spark, "parts_refresh"))
+
+
+# --- reviews of the rule, the model and the labels ---------------------------------------
+
+
+def nb_cross_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the model finds the rule's class for texts that it wasn't trained on, in five folds."""
+    train = pipeline(spark, folder).train_set.withColumn("fold", (F.col("row_id") % 5).cast("int"))
+    found = train.select("unit_key", "fold", "class").join(bayes.predict_left_out(train, train, "unit_key"), "unit_key")
+    counts = _save_table(found.groupBy("fold", "class", "predicted").agg(F.count("*").alias("n_texts")), "cross_validation")
+    right = F.sum(F.when(F.col("class") == F.col("predicted"), F.col("n_texts")).otherwise(0)) / F.sum("n_texts")
+    jobs.report(jobs.JobResult(counts), "cross_validation", counts.rollup("fold").agg(right.alias("accuracy")))
+    return counts
+
+
+def hand_label_classify(spark: SparkSession, folder: str) -> DataFrame:
+    """Job: train the model on the hand labels and classify all units with it, to compare it with the present classes."""
+    p = pipeline(spark, folder, PipelineOptions(all_texts=True))
+    units = p.records.where(F.col("unit_has_tree") & ~F.col("is_garbage"))
+    ords = F.array_position(F.array(*map(F.lit, p.options.classes)), F.col("gold_label"))
+    labelled = F.col("gold_label").isin(*p.options.classes)
+    units = units.withColumn("fold", F.when(labelled, F.col("row_id") % 5).cast("int"))
+    train = p.keep(units.where("fold is not null").select("unit_key", "fold", F.col("gold_label").alias("class"), ords.alias("class_ord"), F.col("train_text").alias("text")))
+    bayes.save_model(bayes.fit(train, bayes.term_counts(train, "unit_key")), scratch_path(spark, "hand_label_model"))
+    predicted = bayes.predict_left_out(train, units.select("unit_key", "fold", F.col("infer_text").alias("text")), "unit_key")
+    result = _save_table(units.join(predicted, "unit_key").select("unit_key", "fold", "gold_label", "predicted", "final_class"), "hand_label_classify")
+    share = lambda name: F.avg(F.coalesce(F.col(name) == F.col("gold_label"), F.lit(False)).cast("int")).alias(name)
+    jobs.report(jobs.JobResult(result), "accuracy_on_hand_labels", result.where("fold is not null").agg(share("predicted"), share("final_class")))
+    return result
+
+
+def keyword_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per subject keyword, how many units it classifies and how often hand labels agree."""
+    p = pipeline(spark, folder)
+    units = lab.gold_label_join(p.classified, p.merged_labels).where("not is_garbage and prereq_idx is not null")
+    hits = rules.keyword_hits(p.read_units, p.inputs.lexicon, p.inputs.lemmas)
+    return rules.keyword_accuracy(units, hits, p.inputs.lexicon)
+
+
+def keyword_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Subject nouns that the keyword lists don't know, with hand-label counts."""
+    p = pipeline(spark, folder)
+    units = lab.gold_label_join(p.classified, p.merged_labels)
+    hits = rules.keyword_hits(p.read_units, p.inputs.lexicon, p.inputs.lemmas)
+    return rules.keyword_candidates(units, p.read_units, hits, p.inputs.lemmas)
+
+
+def label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Units that annotators label differently, with the votes for each label."""
+    p = pipeline(spark, folder)
+    return lab.label_conflicts(p.inputs.gold_labels, p.unit_trees, p.merged_labels)
+
+
+def label_priorities(spark: SparkSession, folder: str) -> DataFrame:
+    """The texts to label by hand next: those that the model is least sure of come first."""
+    p = pipeline(spark, folder)
+    return lab.label_priorities(lab.labeling_sheet(p.labelled), p.scores)
+
+
 # --- lookups ------------------------------------------------------------------------
 
 
