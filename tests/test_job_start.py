@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import fields
 
+import pytest
 from pyspark.sql import functions as F
 
 from partsmith.__main__ import main
@@ -28,7 +29,7 @@ def test_command_line_from_xml_and_sheet_then_resumed(spark, tmp_path, capsys):
     sheet.write_text('row_id,unit_key,unit_text,gold_label,note\n11,0112-01-00,"Users, here",adversary,\n3,12345-00-00,None.,,open\n')
 
     def run(*more):
-        main([str(folder), out, "--catalog-xml", str(tmp_path / "xml"), *more])
+        main([str(folder), out, "--catalog-xml", str(tmp_path / "xml"), "2026.1", "2026-01-01", *more])
         return json.loads(capsys.readouterr().out.splitlines()[-1])["paths"]
 
     first = run("--labels", str(sheet), "ann02")
@@ -41,6 +42,50 @@ def test_command_line_from_xml_and_sheet_then_resumed(spark, tmp_path, capsys):
     assert again["parts_xml"] != first["parts_xml"]
 
 
+@pytest.mark.parametrize("damage", ["a bare &", "cut off", "cut between patterns"])
+def test_damaged_documents_stop_the_job(spark, tmp_path, damage):
+    xd.catalog_xml_sink(golden_inputs(spark).attack_patterns, str(tmp_path / "xml"), "http://example.org/catalog")
+    (document,) = (tmp_path / "xml").glob("doc=*/part-*.txt")
+    text = document.read_text()
+    assert len(xd.catalog_loads(spark, str(tmp_path / "xml"), "2026.1").collect()) == 5
+    # Deliberately damaged.
+    end = text.index("</Attack_Pattern>")
+    (tmp_path / "bad.xml").write_text({"a bare &": text.replace("&amp;", "&"), "cut off": text[: end - 5], "cut between patterns": text[: end + len("</Attack_Pattern>")]}[damage])
+    with pytest.raises(xd.DamagedDocumentError, match="bad.xml"):
+        xd.catalog_xml_scan(spark, str(tmp_path / "bad.xml"))
+
+
+def test_markup_of_any_depth(spark):
+    nested = lambda levels: "".join(f"<xhtml:i{n}>" for n in range(levels)) + "x" + "".join(f"</xhtml:i{n}>" for n in reversed(range(levels)))
+    written = lambda levels: spark.createDataFrame([(nested(levels),)], "c string").select(xd._markup_text(F.col("c"))).first()[0]
+    assert written(8) == nested(8)
+    with pytest.raises(Exception, match="more than 8 levels"):
+        written(9)
+
+
+def test_answers_of_a_table_are_taken_once(spark, tmp_path):
+    """A parser's and a translator's output in tables: failures are kept, and each text is asked once."""
+    inputs = golden_inputs(spark)
+    whole = "The attacker can send input, and the application accepts input."
+    asked = f"text in ('{whole}', 'Users can send mail.', 'The attacker can send input', 'None.')"
+    parses = inputs.parse_log.where(asked).withColumns({"parse_id": F.col("parse_id") + 100, "tree": F.expr("if(text = 'Users can send mail.', null, tree)")})
+    # A later failure doesn't replace an answer, and a repeated row counts once.
+    parses = parses.unionByName(parses).unionByName(parses.where("tree is not null").withColumns({"parse_id": F.col("parse_id") + 100, "tree": F.expr("if(true, null, tree)"), "parsed_at": F.expr("parsed_at + interval 1 day")}))
+    inputs.parse_log = inputs.parse_log.where(f"not {asked}")
+    translations = inputs.translations.where("text != 'None.'").withColumns({"entry_id": F.col("entry_id") + 100, "src": F.lit(" en")})
+    inputs.translations = inputs.translations.limit(0)
+    services = Services(str(tmp_path / "answers"), parses.where("text != 'None.'"), translations)
+    rows = {r["pattern_id"]: r["items"] for r in jobs.catalog_to_parts(PartsPipeline(inputs), str(tmp_path / "job"), services=services).rows.collect()}
+    assert [tuple(i)[:2] for i in rows["0112"]] == [("adversary", "The attacker can send input"), ("target", "the application accepts input")]
+    assert all(item["japanese"] == "ja:" + item["raw"] for items in rows.values() for item in items or [])
+    answers = spark.read.parquet(f"{tmp_path}/answers/parse_log").groupBy("text").agg(F.count("*").alias("n"), F.count("tree").alias("trees")).collect()
+    assert {r["text"]: (r["n"], r["trees"]) for r in answers if len(r["text"]) > 3} == {
+        whole: (2, 1), "The attacker can send input": (2, 1), "Users can send mail.": (1, 0), "None.": (1, 0)
+    }
+    again = with_answers(inputs, services.answers)
+    assert sorted(map(repr, jobs.catalog_to_parts(PartsPipeline(again), str(tmp_path / "later")).rows.collect())) == sorted(map(repr, jobs.catalog_to_parts(PartsPipeline(again), str(tmp_path / "job2"), services=services).rows.collect()))
+
+
 def test_services_answer_what_the_stores_lack(spark, tmp_path):
     asked = "text in ('Users can send mail.', 'The attacker can send input')"
     trees = {text: parse_bracketed(tree) for text, tree in TREES.items()}
