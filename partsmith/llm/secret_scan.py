@@ -19,6 +19,7 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_left, bisect_right
 
 from pyspark.sql import DataFrame
 
@@ -33,13 +34,18 @@ HEX_DIGITS = re.compile(r"[0-9a-f]{24,}")
 DIGITS = re.compile(r"[A-Za-z0-9+/_-]+")
 #: What may stand between an encoded key's lines: white space, and line ends or slashes that are escaped.
 GAP = re.compile(r"(?:[ \t\r\n]|\\[nrt]?)+")
+#: All of a text: digits, what may stand between them, and anything else.
+PIECES = re.compile(rf"({DIGITS.pattern})|({GAP.pattern})|(?s:.)")
+#: Bytes that a DER header may take, and values that a private key may have.
+HEADER, MOST_VALUES = 6, 10
 #: How DER sequences and OpenSSH keys begin in base64, and private keys of both kinds in hex.
 BASE64_KEY = re.compile(r"M(?=[A-P])|b3BlbnNzaC1rZXktdjEA")
 HEX_KEY = re.compile(r"30(?=[0-8][0-9a-f]{1,9}02010[0-3])|6f70656e7373682d6b65792d763100", re.IGNORECASE)
 #: An encoded run in lines of some length, for keys whose lengths don't fit.
 ENCODED = re.compile(rf"[A-Za-z0-9+/_-]{{32,}}(?:{GAP.pattern}[A-Za-z0-9+/]{{16,}})*={{0,2}}")
 #: Dots join the parts of a signed token.
-SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
+#: A run that has no such parts is passed over as a whole.
+SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]++(\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++)?")
 #: The first bytes of an OpenSSH private key.
 SSH_MAGIC = b"openssh-key-v1\0"
 #: The kinds, in the order in which spans that begin together are listed.
@@ -78,108 +84,152 @@ def read_bytes(text: str, at: int, size: int, as_hex: bool) -> tuple[bytes, int]
         return b"", at
 
 
-def der_header(data: bytes, at: int) -> tuple[int, int, int] | None:
-    """Tag, start and end of the value at ``at``, which may end behind ``data``; None if it has no proper length."""
-    if at + 2 > len(data):
+class EncodedText:
+    """A text's encoded digits without what stands between their lines, so that bytes can be read at any place.
+
+    Made once for a text: however many keys may begin in it, no digit is read again for each.
+    """
+
+    def __init__(self, text: str):
+        runs, self.starts, self.places, self.ends = [], [], [], []
+        size = 0
+        for found in PIECES.finditer(text):
+            if found[1]:
+                runs.append(found[1])
+                self.starts.append(found.start())
+                self.places.append(size)
+                size += len(found[1])
+            elif not found[2] and (not self.ends or self.ends[-1] < size):
+                self.ends.append(size)  # what is neither ends all keys before it
+        self.ends.append(size)
+        self.digits = "".join(runs)
+
+    def place(self, at: int) -> int:
+        """The place among the digits of the digit at ``at`` in the text."""
+        run = bisect_right(self.starts, at) - 1
+        return self.places[run] + at - self.starts[run]
+
+    def text_end(self, place: int) -> int:
+        """Where in the text the digit before ``place`` ends."""
+        run = bisect_left(self.places, place) - 1
+        return self.starts[run] + place - self.places[run]
+
+
+class EncodedBytes:
+    """The bytes that are encoded from one place on."""
+
+    def __init__(self, text: EncodedText, at: int, as_hex: bool):
+        self.text, self.first, self.as_hex = text, text.place(at), as_hex
+        left = text.ends[bisect_right(text.ends, self.first)] - self.first
+        self.size = left // 2 if as_hex else left * 3 // 4
+
+    def read(self, at: int, size: int) -> bytes:
+        """Up to ``size`` bytes from ``at`` on."""
+        size = min(size, self.size - at)
+        if size <= 0:
+            return b""
+        if self.as_hex:
+            try:
+                return bytes.fromhex(self.text.digits[self.first + 2 * at : self.first + 2 * (at + size)])
+            except ValueError:
+                return b""
+        group = at // 3
+        run = self.text.digits[self.first + 4 * group : self.first - (-4 * (at + size) // 3)]
+        return decoded(run)[at - 3 * group :]
+
+    def end(self, size: int) -> int:
+        """Where in the text the first ``size`` bytes end."""
+        return self.text.text_end(self.first + (2 * size if self.as_hex else -(-4 * size // 3)))
+
+
+def der_header(data: bytes) -> tuple[int, int, int] | None:
+    """Tag, and where the value at the beginning of ``data`` starts and ends; None if it has no proper length."""
+    if len(data) < 2:
         return None
-    tag, size, start = data[at], data[at + 1], at + 2
+    tag, size, start = data[0], data[1], 2
     if size >= 128:
         n = size - 128
-        size, start = int.from_bytes(data[start : start + n], "big"), start + n
+        size, start = int.from_bytes(data[2 : 2 + n], "big"), 2 + n
         if not 1 <= n <= 4 or size < 128:
             return None
     return tag, start, start + size
 
 
-def der_value(data: bytes, at: int) -> tuple[int, int, int] | None:
-    """Tag, start and end of the value at ``at``, or None if its length doesn't fit."""
-    value = der_header(data, at)
-    return value if value and value[2] <= len(data) else None
-
+def der_key_size(data: EncodedBytes) -> int | None:
+    """The size of the private key at the beginning of ``data``; None if there is none.
 
-def is_private_key(data: bytes) -> bool:
-    """Whether ``data`` is one DER sequence: a small version number, then a large number, an algorithm or key octets."""
-    outer = der_value(data, 0)
-    if not outer or outer[0] != 0x30 or outer[2] != len(data):
-        return False
+    A key is one DER sequence: a small version number, then large numbers, an algorithm or key octets.
+    """
+    outer = der_header(data.read(0, HEADER))
+    if not outer or outer[0] != 0x30 or outer[2] > data.size:
+        return None
     values, at = [], outer[1]
     while at < outer[2]:
-        value = der_value(data, at)
-        if not value:
-            return False
-        values.append(value)
-        at = value[2]
-    if len(values) < 2 or values[0][0] != 0x02 or values[0][2] - values[0][1] != 1 or data[values[0][1]] > 3:
-        return False
+        value = der_header(data.read(at, HEADER))
+        if not value or at + value[2] > outer[2] or len(values) == MOST_VALUES:
+            return None
+        values.append((value[0], at + value[1], at + value[2]))
+        at += value[2]
+    if len(values) < 2 or values[0][0] != 0x02 or values[0][2] - values[0][1] != 1 or data.read(values[0][1], 1) > b"\3":
+        return None
     tags = [tag for tag, _, _ in values]
     numbers = len(tags) >= 6 and set(tags) == {0x02}
-    wrapped = tags[1] == 0x30 and 0x04 in tags[2:] and (der_value(data, values[1][1]) or [0])[0] == 0x06
+    wrapped = tags[1] == 0x30 and 0x04 in tags[2:] and (der_header(data.read(values[1][1], HEADER)) or [0])[0] == 0x06
     curve = tags[1] == 0x04 and values[1][2] - values[1][1] >= 16
-    return numbers or wrapped or curve
-
-
-def is_ssh_key(data: bytes) -> bool:
-    """Whether ``data`` begins as an OpenSSH private key does: magic, then cipher and key function as counted strings."""
-    if not data.startswith(SSH_MAGIC):
-        return False
-    at = len(SSH_MAGIC)
-    for _ in range(2):
-        size = int.from_bytes(data[at : at + 4], "big")
-        if at + 4 + size > len(data) or not 0 < size < 64:
-            return False
-        at += 4 + size
-    return True
+    return outer[2] if numbers or wrapped or curve else None
 
 
-def der_key_end(text: str, at: int, as_hex: bool) -> int | None:
-    """Where the private key in DER that begins at ``at`` ends, by its outer length; None if there is none."""
-    first, _ = read_bytes(text, at, 9, as_hex)  # the longest header and a version number
-    outer = der_header(first, 0)
-    if not outer or first[outer[1] : outer[1] + 2] != b"\x02\x01":
-        return None
-    data, end = read_bytes(text, at, outer[2], as_hex)
-    return end if is_private_key(data) else None
-
-
-def ssh_key_end(text: str, at: int, as_hex: bool) -> int | None:
+def ssh_key_end(text: str, at: int, data: EncodedBytes) -> int | None:
     """Where the OpenSSH private key that begins at ``at`` ends; None if there is none.
 
     After the magic come cipher, key function and its options, the number of keys, which
     is 1, and the public and the private part.  A key that is cut off or has other
-    lengths ends with its run.
+    lengths ends with its run, if its cipher and function are named.
     """
     size = len(SSH_MAGIC)
+    if data.read(0, size) != SSH_MAGIC:
+        return None
     for part in ("cipher", "function", "options", "keys", "public", "private"):
-        data, _ = read_bytes(text, at, size + 4, as_hex)
-        number = int.from_bytes(data[size:], "big")
-        if not data or part == "keys" and number != 1:
-            break
+        number = int.from_bytes(data.read(size, 4), "big")
+        cut_off = size + 4 > data.size or part != "keys" and size + 4 + number > data.size
+        if part in ("cipher", "function") and (cut_off or not 0 < number < 64):
+            return None
+        if cut_off or part == "keys" and number != 1:
+            run = ENCODED.match(text, at)
+            return run and run.end()
         size += 4 if part == "keys" else 4 + number
-    else:
-        data, end = read_bytes(text, at, size, as_hex)
-        if is_ssh_key(data):
-            return end
-    run = ENCODED.match(text, at)
-    if not run:
-        return None
-    plain = GAP.sub("", run[0]).rstrip("=")
-    data, _ = read_bytes(plain, 0, len(plain) // 2 if as_hex else len(plain) * 3 // 4, as_hex)
-    return run.end() if is_ssh_key(data) else None
+    return data.end(size)
+
+
+def may_begin_key(text: str, at: int, as_hex: bool) -> bool:
+    """Whether a sequence in DER begins at ``at`` with a version number, as few others do."""
+    first, _ = read_bytes(text, at, 9, as_hex)  # the longest header and a version number
+    outer = der_header(first)
+    return bool(outer) and first[outer[1] : outer[1] + 2] == b"\x02\x01"
 
 
 def find_keys(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end of each encoded private key, with the padding after it."""
-    spans = []
+    spans, encoded = [], None
     for beginning, as_hex in ((BASE64_KEY, False), (HEX_KEY, True)):
         at = 0
         while found := beginning.search(text, at):
             start, at = found.span()
-            kind, key_end = ("key", der_key_end) if found[0] in ("M", "30") else ("sshkey", ssh_key_end)
-            if end := key_end(text, start, as_hex):
+            in_der = found[0] in ("M", "30")
+            if in_der and not may_begin_key(text, start, as_hex):
+                continue
+            encoded = encoded or EncodedText(text)
+            data = EncodedBytes(encoded, start, as_hex)
+            if in_der:
+                size = der_key_size(data)
+                end = size and data.end(size)
+            else:
+                end = ssh_key_end(text, start, data)
+            if end:
                 at = end
                 while not as_hex and at < end + 2 and text[at : at + 1] == "=":
                     at += 1
-                spans.append((kind, start, at))
+                spans.append(("key" if in_der else "sshkey", start, at))
     return spans
 
 
@@ -187,7 +237,7 @@ def is_signed_token(run: str) -> bool:
     """Whether the first two parts are JSON objects and the first names an algorithm."""
     try:
         header, claims = (json.loads(decoded(part)) for part in run.split(".")[:2])
-    except ValueError:
+    except (ValueError, RecursionError):
         return False
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(claims, dict)
 
@@ -202,7 +252,7 @@ def find(text: str) -> list[tuple[str, int, int]]:
         spans += [("access", *m.span()) for m in ACCESS_ID.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX_DIGITS.finditer(text)]
     if "eyJ" in text:
-        spans += [("token", *m.span()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
+        spans += [("token", *m.span()) for m in SIGNED.finditer(text) if m[1] and is_signed_token(m[0])]
     spans += find_keys(text)
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 

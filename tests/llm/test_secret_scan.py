@@ -2,6 +2,9 @@
 
 import base64
 import json
+import time
+
+import pytest
 
 from partsmith.llm.secret_scan import REMOVED, find, remove_secrets, scan_secrets
 
@@ -69,6 +72,23 @@ def test_keys_end_where_their_lengths_say():
     assert find(f"{bare}\nSixteenOrMoreLetters") == [("key", 0, len(bare))]
 
 
+@pytest.mark.parametrize("part", [
+    "eyJ", "eyJa.", "b3BlbnNzaC1rZXktdjEA", "b3BlbnNzaC1rZXktdjEAAAAABG5vbmUAAAAE\n", "MIIEpAIBAAKCAQEA", "MIQAAQAAAgEAAgEA", "3084000100000201000201", "MDACAQAC", "M A", "token ", "30 ", "eyJbW1tb",
+])
+def test_long_texts_take_linear_time(part):
+    """Beginnings of keys and tokens without end, made up to be slow to refute."""
+    started = time.process_time()
+    find(part * (1_000_000 // len(part)))
+    find(part * (500_000 // len(part)) + b64(RSA) + " " + TOKEN)
+    assert time.process_time() - started < 20
+
+
+def test_keys_after_false_beginnings():
+    for before in ("MIIEpAIBAAKCAQEA", "MIQAAQAAAgEAAgEA ", "b3BlbnNzaC1rZXktdjEA ", "eyJ "):
+        text = before * 300 + "! " + b64(RSA) + " ! " + TOKEN
+        assert kinds(text)[-2:] == ["key", "token"]
+
+
 def test_signed_tokens_are_confirmed():
     assert kinds(TOKEN) == ["token"]
     assert kinds(f"{url64({'typ': 'x'})}.{url64({'sub': 'someone'})}.c2lnbmF0dXJl") == []
