@@ -22,7 +22,7 @@ from partsmith.llm.batches import add_columns
 
 #: Training texts of each language at most (in expectation), and characters taken from each.
 SAMPLE_TEXTS, SAMPLE_CHARS = 150, 3000
-#: Words in a chain; longer texts are several chains.
+#: Words in a training chain, and in a piece of a text's chain that is computed side by side with others.
 CHAIN_WORDS = 32
 #: Bits that features are hashed to, passes over the training chains, chains in a step, and step size.
 FEATURE_BITS, PASSES, STEP_CHAINS, RATE = 16, 6, 256, 0.3
@@ -95,33 +95,64 @@ class LanguageCrf:
             return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
 
     def label(self, texts: list[list[str]]) -> list[np.ndarray]:
-        """For each text, given as words, the probability of each language (rows) for each word (columns)."""
+        """For each text, given as words, the probability of each language (rows) for each word (columns).
+
+        A text is one chain.  Its pieces are computed side by side; what they pass on to each other is found first.
+        """
         counts = np.array([len(words) for words in texts])
         columns = self.columns([word for words in texts for word in words])
         chains = -(-counts // CHAIN_WORDS)
-        begins = (np.cumsum(chains) - chains) * CHAIN_WORDS
-        places = np.repeat(begins - (np.cumsum(counts) - counts), counts) + np.arange(len(columns))
+        firsts = np.cumsum(chains) - chains
+        places = np.repeat(firsts * CHAIN_WORDS - (np.cumsum(counts) - counts), counts) + np.arange(len(columns))
         words = np.full(int(chains.sum()) * CHAIN_WORDS, -1)
         words[places] = columns
         words = words.reshape(-1, CHAIN_WORDS).T
-        found, _ = forward_backward(self.scores, words, self.transitions)
+        borders = piece_borders(self.scores, words, self.transitions, firsts, chains)
+        found, _ = forward_backward(self.scores, words, self.transitions, *borders)
         flat = found.transpose(1, 2, 0).reshape(len(self.labels), -1)[:, places]
         return np.split(flat, np.cumsum(counts)[:-1], axis=1)
 
 
-def forward_backward(scores: np.ndarray, words: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def piece_borders(scores: np.ndarray, words: np.ndarray, transitions: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What reaches each piece of a chain from the words before it, and from those behind it (label, piece).
+
+    ``words`` is as in ``forward_backward``; a chain has ``counts`` pieces from ``firsts`` on.  For each piece
+    the product of its potentials and transitions says what it makes of any state; then states go from piece to piece.
+    """
+    potential, step = np.exp(scores - scores.max(axis=0)), np.exp(transitions)
+    maps = np.eye(len(step))[:, :, None] * potential[:, words[0]]
+    for own in words[1:]:
+        following = np.einsum("ikc,kl->ilc", maps, step) * potential[:, own]
+        maps = np.where(own >= 0, following / following.max(axis=(0, 1)), maps)
+    before, behind = np.ones((2, len(step), words.shape[1]))
+    for n in range(1, counts.max(initial=0)):
+        longer = counts > n
+        at = firsts[longer] + n
+        reached = step.T @ np.einsum("ikc,ic->kc", maps[:, :, at - 1], before[:, at - 1])
+        before[:, at] = reached / reached.sum(axis=0)
+        at = firsts[longer] + counts[longer] - 1 - n
+        reached = step @ np.einsum("ikc,kc->ic", maps[:, :, at + 1], behind[:, at + 1])
+        behind[:, at] = reached / reached.sum(axis=0)
+    return before, behind
+
+
+def forward_backward(
+    scores: np.ndarray, words: np.ndarray, transitions: np.ndarray, before: np.ndarray | float = 1.0, behind: np.ndarray | float = 1.0
+) -> tuple[np.ndarray, np.ndarray]:
     """Probabilities (place, label, chain), and the expected number of each transition (from, to).
 
     ``words`` (place, chain) holds columns of ``scores`` (label, word), and -1 behind the end of a chain.
+    ``before`` and ``behind`` are what reaches a chain that is a piece of a longer one.
     """
     potential, step = np.exp(scores - scores.max(axis=0)), np.exp(transitions)
     forward = potential[:, words].transpose(1, 0, 2).copy()
     ahead = forward.copy()
+    forward[0] *= before
     forward[0] /= forward[0].sum(axis=0)
     for t in range(1, len(words)):
         forward[t] *= step.T @ forward[t - 1]
         forward[t] /= forward[t].sum(axis=0)
-    pairs, backward = np.zeros_like(step), np.ones(forward.shape[1:])
+    pairs, backward = np.zeros_like(step), behind * np.ones(forward.shape[1:])
     for t in range(len(words) - 1, 0, -1):
         real = words[t] >= 0
         later = ahead[t] * backward

@@ -6,7 +6,8 @@ import random
 import numpy as np
 import pytest
 
-from partsmith.llm.language_crf import fit_languages, forward_backward, held_out, label_languages
+from partsmith.llm import language_crf
+from partsmith.llm.language_crf import LanguageCrf, fit_languages, forward_backward, held_out, label_languages
 
 SYLLABLES = {"aa": ["the", "ing", "er", "th", "wh"], "bb": ["ción", "os", "ña", "rr", "do"], "cc": ["sch", "ung", "ein", "ü", "ver"]}
 
@@ -41,6 +42,18 @@ def test_nothing_to_learn_from(docs):
     assert label_languages(docs.limit(0), fit_languages(docs.limit(0))).collect() == []
 
 
+def test_a_text_is_one_chain(monkeypatch):
+    rng = np.random.default_rng(4)
+    words = [f"w{i}" for i in range(50)]
+    model = LanguageCrf(["aa", "bb", "cc"], rng.normal(size=(3, (1 << language_crf.FEATURE_BITS) + 3)) / 3, 3 * rng.normal(size=(3, 3)), {})
+    texts = [rng.choice(words, n).tolist() for n in (700, 1, 32, 33, 64, 5, 300)]
+    monkeypatch.setattr(language_crf, "CHAIN_WORDS", 700)
+    whole = model.label(texts)
+    for size in (32, 7, 1):
+        monkeypatch.setattr(language_crf, "CHAIN_WORDS", size)
+        assert all(np.allclose(a, b) for a, b in zip(whole, model.label(texts)))
+
+
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(0)
     scores, transitions = rng.normal(size=(3, 5)), rng.normal(size=(3, 3))
