@@ -24,8 +24,8 @@ from partsmith.llm.batches import add_columns
 
 #: Words in a phrase.
 PHRASE_WORDS = 10
-#: Texts in a shard, and bytes of test items that are searched at a time.
-SHARD_ROWS, BLOCK_BYTES = 2048, 4_000_000
+#: Texts and words in a shard, and bytes of test items that are searched at a time.
+SHARD_ROWS, SHARD_WORDS, BLOCK_BYTES = 2048, 1 << 19, 4_000_000
 #: Every so many positions of the indexed sequence, one is kept.
 SAMPLE_EVERY = 8
 #: A text of which hits shorter than a phrase cover at least this share is taken for a test item itself.
@@ -144,13 +144,28 @@ class FmIndex:
 def occurrences(ids: np.ndarray, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
     """Phrase and start of each occurrence in a shard's word numbers, where 0 stands for other words and ends of texts."""
     edges = np.flatnonzero(np.diff(np.concatenate(([0], ids != 0, [0])).astype(np.int8)))
-    starts, ends = edges[::2], edges[1::2]
-    long = ends - starts >= phrases.shortest
-    starts, sizes = starts[long], (ends - starts)[long] + 1  # each stretch with the 0 after it
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    long = sizes >= phrases.shortest
+    starts, sizes = starts[long], sizes[long]
     if not len(starts) or not len(phrases.words):
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    origin = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-    found, at = FmIndex(ids[origin], len(phrases.numbers)).search(phrases.words)
+    # Stretches that are too long for a shard are cut into pieces that have a phrase less a word in common.
+    step = SHARD_WORDS - PHRASE_WORDS + 1
+    pieces = np.maximum(1, -(-(sizes - PHRASE_WORDS + 1) // step))
+    skipped = step * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    starts, sizes = np.repeat(starts, pieces) + skipped, np.minimum(np.repeat(sizes, pieces) - skipped, SHARD_WORDS)
+    shards = np.flatnonzero(np.diff(np.cumsum(sizes) // SHARD_WORDS)) + 1
+    found = [search_pieces(ids, *shard, phrases) for shard in zip(np.split(starts, shards), np.split(sizes, shards))]
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def search_pieces(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
+    """Phrase and start of each occurrence in some pieces of the word numbers, by one index."""
+    ends = np.cumsum(sizes + 1)  # each piece with a 0 after it
+    origin = np.repeat(starts - (ends - sizes - 1), sizes + 1) + np.arange(ends[-1])
+    symbols = ids.take(origin, mode="clip")
+    symbols[ends - 1] = 0
+    found, at = FmIndex(symbols, len(phrases.numbers)).search(phrases.words)
     return found, origin[at]
 
 
@@ -168,13 +183,13 @@ def search_block(df: DataFrame, items: list, item_type: str, text_col: str) -> D
         phrases = phrases_of(texts)
 
         def work(rows, old_spans, old_items):
-            lists = [words_of(text) for text in rows]
-            counts = np.array([len(x) for x in lists], np.int64)
+            numbers = [np.fromiter(map(phrases.numbers.get, words_of(text), repeat(0)), np.int64) for text in rows]
+            counts = np.array([len(x) for x in numbers], np.int64)
             begins = np.cumsum(counts + 1) - counts - 1  # a 0 follows each text
             row_of = lambda at: (np.searchsorted(begins, at, side="right") - 1).tolist()
             ids = np.zeros(int((counts + 1).sum()), np.int64)
-            for words, begin in zip(lists, begins.tolist()):
-                ids[begin : begin + len(words)] = np.fromiter(map(phrases.numbers.get, words, repeat(0)), np.int64, len(words))
+            for own, begin in zip(numbers, begins.tolist()):
+                ids[begin : begin + len(own)] = own
             found, at = occurrences(ids, phrases)
             cover = np.bincount(at, minlength=len(ids) + 1) - np.bincount(at + phrases.lengths[found], minlength=len(ids) + 1)
             for begin, before in zip(begins.tolist(), old_spans):

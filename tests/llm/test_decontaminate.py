@@ -45,6 +45,17 @@ def test_equals_plain_search(spark, monkeypatch, block_bytes, words):
     assert sorted(got) == plain_search(docs, items)
 
 
+@pytest.mark.parametrize("size", [10, 11, 25, 1000])
+def test_shards_of_any_size_find_the_same(monkeypatch, size):
+    rng = np.random.default_rng(7)
+    phrases = decontaminate.Phrases(tuple(" ".join(rng.choice(["a", "b"], n)) for n in (12, 12, 14, 3)))
+    ids = rng.choice([0, 1, 1, 1, 2, 2, 2], 2000)
+    ids[300:900] = rng.integers(1, 3, 600)
+    want = set(zip(*map(np.ndarray.tolist, decontaminate.occurrences(ids, phrases))))
+    monkeypatch.setattr(decontaminate, "SHARD_WORDS", size)
+    assert set(zip(*map(np.ndarray.tolist, decontaminate.occurrences(ids, phrases)))) == want and len(want) > 20
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
