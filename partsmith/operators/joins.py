@@ -11,7 +11,8 @@ key, since the lookup side is unique) are repeated once per salt.  The join on
 ``(key, salt)`` then spreads each hot key over ``salts`` tasks, and every
 probe row still meets exactly one lookup row.  Keys below the threshold keep
 salt 0 and join as usual; adaptive execution
-(``spark.sql.adaptive.skewJoin.enabled``) splits whatever skew remains.
+(``spark.sql.adaptive.skewJoin.enabled``) splits whatever skew remains.  Rows without
+a key meet no lookup row, and are spread by salts as well.
 """
 
 from __future__ import annotations
@@ -58,10 +59,8 @@ def lookup_join(
     lk = F.col(left_key)
     if hot is None:
         hot = hot_keys(left, left_key, hot_threshold)
-    if not hot or salts <= 1:
-        return left.join(r, lk == F.col(rk), "left").drop(rk)
     sk = "__lookup_salt"
-    is_hot = lk.isin(*hot)
+    is_hot = lk.isNull() | lk.isin(*hot)
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     salted_left = left.withColumn(sk, F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
     all_salts = F.sequence(F.lit(0), F.lit(salts - 1))

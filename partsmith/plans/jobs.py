@@ -71,15 +71,33 @@ class StageRuns:
     resume: tuple[str, ...] = ()
     saved: dict[str, str] = field(default_factory=dict)
 
+    def find(self, stage: str) -> DataFrame | None:
+        """The stage from the first of the runs ``resume`` that holds it complete, if there is one."""
+        spark = SparkSession.active()
+        for run_id in self.resume:
+            path = st.stage_path(self.root, stage, run_id)
+            if st.is_complete(spark, path):
+                self.saved[stage] = path
+                return spark.read.parquet(path)
+        return None
+
+    def stage(self, p: PartsPipeline, table: str, stage: str) -> DataFrame:
+        """The pipeline's ``table``, which it saves as this stage when it builds it."""
+        found = self.find(stage)
+        if found is None and p.has(table):
+            found = self.save(getattr(p, table), stage)
+        if found is not None:
+            return p.replace(table, found)
+        p.save_stage = self.save
+        saved = getattr(p, table)
+        p.save_stage = None
+        return saved
+
     def save(self, make: Callable[[], DataFrame] | DataFrame, stage: str) -> DataFrame:
         """The stage read back from its run; a function is only called if the stage isn't there yet."""
-        if self.resume:
-            spark = SparkSession.active()
-            for run_id in self.resume:
-                path = st.stage_path(self.root, stage, run_id)
-                if st.is_complete(spark, path):
-                    self.saved[stage] = path
-                    return spark.read.parquet(path)
+        found = self.find(stage)
+        if found is not None:
+            return found
         df = make() if callable(make) else make
         while True:
             run_id = self.run_id or new_run_id()
@@ -118,8 +136,9 @@ def unit_build_job(p: PartsPipeline, runs: StageRuns, units_path: str) -> JobRes
     the combined table), continues from the written table, reports the
     sentences without a tree and the subset report.
     """
-    sf.subset_partitioned_sink(p.units, units_path)
-    saved = sf.read_combined(p.units.sparkSession, units_path).select(*UNIT_BUILD_COLUMNS, *UNIT_EXTRA_COLUMNS)
+    units = p.units if p.has("units") else p.numbered
+    sf.subset_partitioned_sink(units, units_path)
+    saved = sf.read_combined(units.sparkSession, units_path).select(*UNIT_BUILD_COLUMNS, *UNIT_EXTRA_COLUMNS)
     p.replace("units", saved)
     res = JobResult(rows=saved.select(*UNIT_BUILD_COLUMNS), paths={"units": units_path})
     no_tree = saved.where(F.col("sentence").isNotNull() & ~F.col("has_tree")).select(
@@ -156,9 +175,8 @@ def unit_trees_job(p: PartsPipeline, runs: StageRuns, services: Services | None
 
 
 def rule_classify_job(p: PartsPipeline, runs: StageRuns) -> JobResult:
-    """Subject rule over all units, saved as a stage with an empty hand-label column."""
-    saved = runs.save(lambda: p.classified.withColumn("gold_label", F.lit(None).cast("string")), "classified_by_subject")
-    p.replace("classified", saved.drop("gold_label"))
+    """Subject rule over all units, saved as a stage; the returned rows have an empty hand-label column."""
+    saved = runs.stage(p, "classified", "classified_by_subject").withColumn("gold_label", F.lit(None).cast("string"))
     res = JobResult(rows=saved.select(*RULE_STAGE_COLUMNS), paths={"classified_by_subject": runs.saved["classified_by_subject"]})
     report(res, "class_distribution", rules.class_distribution(saved))
     report(res, "pattern_coverage", rules.pattern_coverage(saved))
@@ -167,8 +185,7 @@ def rule_classify_job(p: PartsPipeline, runs: StageRuns) -> JobResult:
 
 def bayes_classify_job(p: PartsPipeline, runs: StageRuns) -> JobResult:
     """Train on rule labels, classify the leftovers, evaluate, save the stage."""
-    saved = runs.save(lambda: p.records, "classified_by_bayes")
-    p.replace("records", saved)
+    saved = runs.stage(p, "records", "classified_by_bayes")
     res = JobResult(rows=saved.select(*MODEL_STAGE_COLUMNS), paths={"classified_by_bayes": runs.saved["classified_by_bayes"]})
     report(res, "nb_summary", p.summary)
     report(res, "eval_by_subset", p.eval_by_subset)
@@ -225,7 +242,7 @@ def finish_run(inputs: CatalogInputs, root: str, run_id: str, options: PipelineO
     each stage is saved as a new run.
     """
     p = PartsPipeline(inputs, options)
-    units = SparkSession.active().read.parquet(st.stage_path(root, "classified_by_subject", run_id)).drop("gold_label")
+    units = SparkSession.active().read.parquet(st.stage_path(root, "classified_by_subject", run_id))
     p.replace("units", units)
     p.replace("classified", units)
     runs = StageRuns(root)

@@ -23,6 +23,7 @@ the per-pattern shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -106,9 +107,13 @@ class PartsPipeline:
     def __init__(self, inputs: CatalogInputs, options: PipelineOptions | None = None):
         self.inputs = inputs
         self.options = options or PipelineOptions()
+        # Where a job keeps its stages, so that they aren't saved a second time as shared tables.
+        self.save_stage: Callable[[DataFrame, str], DataFrame] | None = None
 
-    def keep(self, df: DataFrame) -> DataFrame:
-        """``df`` saved in a fresh folder and read back."""
+    def keep(self, df: DataFrame, stage: str | None = None) -> DataFrame:
+        """``df`` saved in a fresh folder, or as a stage of the job that runs, and read back."""
+        if stage and self.save_stage:
+            return self.save_stage(df, stage)
         path = scratch_path(df.sparkSession, "shared")
         df.write.parquet(path)
         return df.sparkSession.read.parquet(path)
@@ -118,6 +123,10 @@ class PartsPipeline:
         self.__dict__[name] = df
         return df
 
+    def has(self, name: str) -> bool:
+        """Whether the table ``name`` was built or given."""
+        return name in self.__dict__
+
     def forget(self, *names: str) -> None:
         """Build the named tables anew when they are next used, as their inputs have changed."""
         for name in names:
@@ -187,11 +196,15 @@ class PartsPipeline:
         return un.global_row_id(self.keep(un.with_pattern_facts(self.keyed)))
 
     @cached_property
-    def units(self) -> DataFrame:
-        """The unit table (``unit_build``) plus ``first_row_id``, ``has_tree``
+    def numbered(self) -> DataFrame:
+        """The unit table (``unit_build``) before it is saved, plus ``first_row_id``, ``has_tree``
         (whether the unit's sentence has a stored tree) and the per-pattern
         facts that numbering needs (``unit_pos``, ``n_units``, ``subset_rank``)."""
-        return self.keep(self.units_with_facts.select(*UNIT_BUILD_COLUMNS, *UNIT_EXTRA_COLUMNS))
+        return self.units_with_facts.select(*UNIT_BUILD_COLUMNS, *UNIT_EXTRA_COLUMNS)
+
+    @cached_property
+    def units(self) -> DataFrame:
+        return self.keep(self.numbered)
 
     @cached_property
     def pattern_subsets(self) -> DataFrame:
@@ -259,7 +272,7 @@ class PartsPipeline:
         c = lk.map_words(c, "unit_key", F.col("other_words"), "_lem", lemmas, "form", "lemma")
         c = rules.inference_text(c.withColumn("whole_text", F.when(predicts, F.col("whole_text"))), lemmas)
         c = c.withColumn("train_text", F.array_join("_lem", " "))
-        return self.keep(c.drop("_lem", "subject_words", "subject_nouns", "other_words", "whole_text"))
+        return self.keep(c.drop("_lem", "subject_words", "subject_nouns", "other_words", "whole_text"), "classified_by_subject")
 
     @cached_property
     def seeds(self) -> DataFrame:
@@ -339,7 +352,7 @@ class PartsPipeline:
 
     @cached_property
     def records(self) -> DataFrame:
-        return self.keep(ev.eval_records(self.labelled))
+        return self.keep(ev.eval_records(self.labelled), "classified_by_bayes")
 
     @cached_property
     def eval_by_subset(self) -> DataFrame:

@@ -67,8 +67,7 @@ def sentence_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The annotation store (latest successful tree per text), written as a table."""
-    store = pipeline(spark, folder).parse_store.select("text", "tree", "parser", "parsed_at", "n_attempts")
-    return _save_table(store, "parse_store")
+    return pipeline(spark, folder).parse_store.select("text", "tree", "parser", "parsed_at", "n_attempts")
 
 
 def parse_store_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import fields
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from partsmith.__main__ import main
 from partsmith.plans import jobs
 from partsmith.plans.pipeline import PartsPipeline
 from partsmith.plans.services import Services, with_answers
+from partsmith.session import checkpoint_dir
 from partsmith.sources import xml_docs as xd
 from tests.golden import TREES, golden_inputs
 from tests.treebank import parse_bracketed
@@ -107,3 +109,12 @@ def test_services_answer_what_the_stores_lack(spark, tmp_path):
     later = with_answers(lacking(), services.answers)
     assert later.translations.where(asked).count() == 2
     assert later.parse_log.where(asked).where(F.col("tree").isNotNull()).count() == 2
+
+
+def test_tables_are_written_once(spark, tmp_path):
+    """The whole job: few tables that several steps share, and each stage and document once."""
+    shared = Path(checkpoint_dir(spark).removeprefix("file:")) / "partsmith" / "shared"
+    before = set(shared.glob("*"))
+    result = jobs.catalog_to_parts(PartsPipeline(golden_inputs(spark)), str(tmp_path))
+    assert len(set(shared.glob("*")) - before) <= 6
+    assert {path.parent.name for path in tmp_path.glob("stages/*/*")} == {name for name in result.paths if name not in ("units", "parts_xml")}

@@ -55,3 +55,18 @@ def test_numbering_in_levels_equals_one_running_sum(spark):
     for name, _, _, units in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
         want[name], n = n, n + units
     assert got == want
+
+
+def test_rows_without_a_key_are_spread(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        left = spark.range(4000).select("id", F.when(F.col("id") % 10 == 0, F.col("id").cast("string")).alias("text"))
+        right = spark.createDataFrame([(str(i), i) for i in range(0, 4000, 20)], "text string, found int")
+        out = lookup_join(left, right, "text", "text").withColumn("part", F.spark_partition_id()).cache()
+        assert out.count() == 4000 and out.where("found is not null").count() == 200
+        most = out.where("text is null").groupBy("part").count().agg(F.max("count")).first()[0]
+        assert most < 3600 / 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
