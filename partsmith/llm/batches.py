@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +14,15 @@ from pyspark.sql.types import StructType
 ROWS_AT_ONCE = 256
 
 
+def as_python(column: pa.Array) -> list:
+    """The column's values; lists of whole numbers take a way that is several times faster."""
+    if not (pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type)) or column.flatten().null_count:
+        return column.to_pylist()
+    values, sizes = column.flatten().to_numpy().tolist(), column.value_lengths().to_pylist()
+    ends = accumulate(size or 0 for size in sizes)
+    return [None if size is None else values[end - size : end] for size, end in zip(sizes, ends)]
+
+
 def add_columns(df: DataFrame, reads: list[str], adds: str, make: Callable[[], Callable[..., tuple]], rows_at_once: int = ROWS_AT_ONCE) -> DataFrame:
     """``df`` with the columns of the schema ``adds``, computed from the columns ``reads``.
 
@@ -33,7 +43,7 @@ def add_columns(df: DataFrame, reads: list[str], adds: str, make: Callable[[], C
         for batch in batches:
             for start in range(0, batch.num_rows, rows_at_once):
                 rows = batch.slice(start, rows_at_once)
-                out = work(*(rows.column(i).to_pylist() for i in read))
+                out = work(*(as_python(rows.column(i)) for i in read))
                 arrays = [x if isinstance(x, pa.Array) else pa.array(x, kind) for x, kind in zip(out, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*(rows.column(i) for i in kept), *arrays], names=names)
 

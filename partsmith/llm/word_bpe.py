@@ -132,7 +132,8 @@ class WordBpe:
 
     def encode_piece(self, piece: str, ends: bool, most: int = PIECE_BYTES) -> Ids:
         """The ids of a word, or of a piece of one."""
-        letters = "".join(map(self.letters.__getitem__, piece.encode()))
+        plain = piece.isascii() and piece.isprintable()  # each such byte is its own letter
+        letters = piece if plain else "".join(map(self.letters.__getitem__, piece.encode()))
         if len(letters) <= most:
             return self.merge(letters, ends)
         cuts = halves(len(letters), most)
@@ -140,6 +141,8 @@ class WordBpe:
 
     def cut(self, text: str) -> list[str]:
         """The words of a text that has no white space, normalised."""
+        if text.isascii() and text.isprintable():
+            return WORDS.findall(text.lower())
         text = self.normalize(text)
         shadow = text.translate(self.classes)
         return WORDS.findall(text) if shadow == text else [text[m.start() : m.end()] for m in WORDS.finditer(shadow)]

@@ -4,9 +4,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from partsmith.llm.batches import as_python
 from partsmith.llm.word_bpe import WordBpe, decode_ids, encode_texts
 
 JSON = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -42,6 +44,12 @@ def test_halves_of_long_words_agree(library, bpe, word):
         assert bpe.encode_piece(word, True, most) == library(word)
 
 
+def test_lists_of_numbers_are_read_whole():
+    for values in ([[1, 2], None, [], [3]], [[1, None]], [], [None], [[2**40], [5]]):
+        column = pa.array([[0], *values, [9]], pa.list_(pa.int64()))
+        assert as_python(column.slice(1, len(values))) == values
+
+
 def test_tables(spark, library):
     tokenizer = Tokenizer.from_file(JSON)
     texts = ["The cat's  hat.", "The cat's  hat.", None, "", "   \n ", "中文" * 300, "one two " * 200 + "é" * 500 + "<|endoftext|>!"]
