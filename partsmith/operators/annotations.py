@@ -22,23 +22,16 @@ def parse_latest(parse_log: DataFrame) -> DataFrame:
     """One row per distinct text with a successful parse: its latest tree.
 
     Failed attempts (null tree) never replace a tree but count in
-    ``n_attempts``.  The aggregation keeps only the text, the attempt id and
-    its time (``max_by``), so it runs as a hash aggregation combined map-side
-    (a text parsed very many times is reduced before the shuffle) and never
-    sorts or carries trees.  The winning attempts' trees are then fetched by
-    their unique ``parse_id`` in one join.
+    ``n_attempts``; of attempts at the same time, the greatest ``parse_id``
+    counts.  The log is read once: one aggregation keeps each text's latest
+    attempt whole.  It is combined map-side, so a text parsed very many times
+    sends one tree per task through the shuffle.
     """
     has_tree = F.col("tree").isNotNull()
-    winners = (
-        parse_log.groupBy("text")
-        .agg(
-            F.count(F.lit(1)).alias("n_attempts"),
-            F.max_by(F.when(has_tree, F.col("parse_id")), F.when(has_tree, F.col("parsed_at"))).alias("_pid"),
-        )
-        .where(F.col("_pid").isNotNull())
-    )
-    attempts = parse_log.where(has_tree).select(F.col("parse_id").alias("_pid"), "tree", "parser", "parsed_at")
-    return winners.join(attempts, "_pid").select("text", "tree", "parser", "parsed_at", "n_attempts")
+    attempt = F.when(has_tree, F.struct("tree", "parser", "parsed_at"))
+    latest = F.max_by(attempt, F.when(has_tree, F.struct("parsed_at", "parse_id")))
+    texts = parse_log.groupBy("text").agg(F.count(F.lit(1)).alias("n_attempts"), latest.alias("_latest"))
+    return texts.where(F.col("_latest").isNotNull()).select("text", "_latest.tree", "_latest.parser", "_latest.parsed_at", "n_attempts")
 
 
 def parse_store_upsert(parse_log: DataFrame, new_attempts: DataFrame) -> DataFrame:
@@ -50,6 +43,12 @@ def parse_store_upsert(parse_log: DataFrame, new_attempts: DataFrame) -> DataFra
     return parse_latest(parse_log.unionByName(new_rows(parse_log, new_attempts, "parse_id")))
 
 
+def changed_trees(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``text`` of the trees that the annotation store ``new`` has and ``old`` lacks, or has otherwise."""
+    before = old.select("text", F.col("tree").alias("_old"))
+    return new.join(before, "text", "left").where(~F.col("tree").eqNullSafe(F.col("_old"))).select("text")
+
+
 def attach_tree(df: DataFrame, text_col: str, store: DataFrame, out_col: str = "tree", **join_opts) -> DataFrame:
     """Add ``out_col``: the store's tree for ``text_col``, matched exactly.
 
@@ -89,10 +88,11 @@ def _rng(a: Column, b: Column) -> Column:
     return F.when(b > a, F.sequence(a, b - 1)).otherwise(F.array().cast("array<int>"))
 
 
-def _node(depth, label, lo, hi) -> Column:
+def _node(up, label, lo, hi) -> Column:
+    """A node over the tokens [lo, hi), whose parent comes ``up`` nodes before it; null for a child of the top S."""
     return F.struct(
-        F.lit(depth).cast("int").alias("depth") if isinstance(depth, int) else depth.cast("int").alias("depth"),
-        label.alias("label") if isinstance(label, Column) else F.lit(label).alias("label"),
+        (F.lit(up) if up is None else up).cast("int").alias("up"),
+        (label if isinstance(label, Column) else F.lit(label)).alias("label"),
         lo.cast("int").alias("lo"),
         hi.cast("int").alias("hi"),
     )
@@ -106,10 +106,11 @@ def shallow_tree(tokens: Column) -> Column:
     clauses: tokens before the first MD or VB* form an NP, the rest a VP
     (empty phrases left out).  With a boundary each clause is wrapped in its
     own S under the top S.  Nodes come out in preorder with their
-    part-of-speech nodes.  Arrays used inside per-element functions are bound
+    part-of-speech nodes; each is built with the distance to its parent, so
+    the work grows with the number of tokens.  Arrays used inside per-element functions are bound
     once per row (``let``).
     """
-    empty_nodes = F.array().cast("array<struct<depth:int,label:string,lo:int,hi:int>>")
+    empty_nodes = F.array().cast("array<struct<up:int,label:string,lo:int,hi:int>>")
 
     def build(tags):
         n = F.size(tags)
@@ -125,19 +126,20 @@ def shallow_tree(tokens: Column) -> Column:
             last_dot = F.coalesce((i == n - 1) & (tag_at(i) == "."), F.lit(False))
             return is_boundary(i) | is_boundary(i + 1) | last_dot
 
-        def pos_nodes(a, b, depth):
-            return F.transform(_rng(a, b), lambda i: _node(depth, tag_at(i), i, i + 1))
+        def phrase(label, lo, hi, up):
+            """A phrase with its part-of-speech nodes; nothing if it has no token."""
+            tokens = F.transform(_rng(lo, hi), lambda i: _node(i - lo + 1, tag_at(i), i, i + 1))
+            return F.when(hi > lo, F.concat(F.array(_node(up, label, lo, hi)), tokens)).otherwise(empty_nodes)
 
-        def clause_nodes(lo, hi, base):
+        def clause_nodes(lo, hi, wrapped):
             verb = F.get(F.filter(_rng(lo, hi), lambda i: (tag_at(i) == "MD") | tag_at(i).startswith("VB")), 0)
             np_hi = F.coalesce(verb, hi)
-            np_part = F.when(
-                np_hi > lo, F.concat(F.array(_node(base, "NP", lo, np_hi)), pos_nodes(lo, np_hi, base + 1))
-            ).otherwise(empty_nodes)
-            vp_part = F.when(
-                hi > np_hi, F.concat(F.array(_node(base, "VP", np_hi, hi)), pos_nodes(np_hi, hi, base + 1))
-            ).otherwise(empty_nodes)
-            return F.concat(np_part, vp_part)
+            # After the clause's own S come the NP and its tokens, then the VP.
+            before_vp = F.when(np_hi > lo, np_hi - lo + 2).otherwise(1)
+            return F.concat(
+                phrase("NP", lo, np_hi, F.lit(1) if wrapped else None),
+                phrase("VP", np_hi, hi, before_vp if wrapped else None),
+            )
 
         def with_special(special, has_b):
             starts_expr = F.filter(
@@ -156,35 +158,25 @@ def shallow_tree(tokens: Column) -> Column:
 
                 def seg_nodes(g):
                     lo, hi = g["lo"], g["hi"]
-                    return F.when(g["special"], F.array(_node(2, tag_at(lo), lo, lo + 1))).otherwise(
-                        F.when(has_b, F.concat(F.array(_node(2, "S", lo, hi)), clause_nodes(lo, hi, 3))).otherwise(
-                            clause_nodes(lo, hi, 2)
+                    return F.when(g["special"], F.array(_node(None, tag_at(lo), lo, lo + 1))).otherwise(
+                        F.when(has_b, F.concat(F.array(_node(None, "S", lo, hi)), clause_nodes(lo, hi, True))).otherwise(
+                            clause_nodes(lo, hi, False)
                         )
                     )
 
                 flat_expr = F.concat(
-                    F.array(_node(0, "ROOT", F.lit(0), n), _node(1, "S", F.lit(0), n)),
+                    F.array(_node(None, "ROOT", F.lit(0), n), _node(None, "S", F.lit(0), n)),
                     F.flatten(F.transform(segs, seg_nodes)),
                 )
-                return let(
+                # ROOT is node 0 and the top S node 1.
+                return F.transform(
                     flat_expr,
-                    lambda flat: F.transform(
-                        flat,
-                        lambda x, p: F.struct(
-                            p.alias("id"),
-                            F.coalesce(
-                                F.array_max(
-                                    F.filter(
-                                        F.transform(flat, lambda y, q: F.when((q < p) & (y["depth"] == x["depth"] - 1), q)),
-                                        lambda z: z.isNotNull(),
-                                    )
-                                ),
-                                F.lit(-1),
-                            ).alias("parent"),
-                            x["label"].alias("label"),
-                            x["lo"].alias("lo"),
-                            x["hi"].alias("hi"),
-                        ),
+                    lambda x, p: F.struct(
+                        p.alias("id"),
+                        F.when(p < 2, p - 1).otherwise(F.coalesce(p - x["up"], F.lit(1))).alias("parent"),
+                        x["label"].alias("label"),
+                        x["lo"].alias("lo"),
+                        x["hi"].alias("hi"),
                     ),
                 )
 

@@ -87,6 +87,11 @@ def test_hand_cases(spark):
         assert got[t] == expected_tree(t, TAGS), t
 
 
+def test_long_text(spark):
+    text = "the host runs the tool , and " * 4000 + "x ."
+    assert run(spark, [text], TAGS)[text] == expected_tree(text, TAGS)
+
+
 WORD = st.sampled_from(["the", "host", "runs", "can", "and", "or", ",", ";", ".", "x", "is", "Ünï"])
 
 
