@@ -99,10 +99,10 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            last, shard = None, None
+            last, shard, lists = None, None, None
             for packed, block in zip(*batch.columns):
                 if last is None or packed != last:
-                    last, shard = packed, unpack(packed.as_py())
+                    last, shard, lists = packed, unpack(packed.as_py()), None
                 ids, weights = unpack(block.as_py())
                 terms = max(weights.shape[1], shard[1].shape[1])
                 wide = lambda x: np.pad(x, ((0, 0), (0, terms - x.shape[1])))
@@ -110,7 +110,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
                 # Floating point is exact for such products, and faster.
                 exact = float(np.abs(weights).max(initial=0)) * float(np.abs(candidates).max(initial=0)) * terms < 2**53
                 kind = np.float64 if exact else np.int64
-                lists = Shard(shard[0], candidates.astype(kind))
+                if lists is None or lists.postings.dtype != kind or len(lists.postings) != terms:
+                    lists = Shard(shard[0], candidates.astype(kind))
                 for query_id, query in zip(ids.tolist(), weights.astype(kind)):
                     rows, scores = lists.best(query_id, query, k)
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), query_id)), pa.array(lists.ids[rows]), pa.array(scores.astype(np.int64))], names=["query_id", "id", "score"])
