@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partsmith.operators.joins import lookup_join
 from partsmith.session import checkpoint_dir
 
 
@@ -15,6 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     then its smaller neighbours to the smallest of them, until nothing changes: each
     component is then one star.  The number of edges never grows, and a node with many
     neighbours only passes on their minimum, which is computed before the shuffle.
+    The links of such a node are spread over tasks when they look this minimum up.
     Nodes without an edge to another node, and edges with a null end, are left out.
     """
     checkpoint_dir(edges.sparkSession)
@@ -31,12 +33,12 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of the node and its neighbours."""
     # ``b`` is a smaller neighbour of ``a``, so only ``a`` can have a smaller one than itself.
     smallest = links.groupBy("a").agg(F.min("b").alias("low")).withColumnRenamed("a", "node")
-    moved = links.join(smallest, links["b"] == smallest["node"], "left").select("a", F.coalesce("low", "b").alias("b"))
+    moved = lookup_join(links, smallest, "b", "node").select("a", F.coalesce("low", "b").alias("b"))
     return moved.distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of these."""
     smallest = links.groupBy("a").agg(F.min("b").alias("low")).withColumnRenamed("a", "node")
-    moved = links.join(smallest, links["a"] == smallest["node"]).select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("x"))
+    moved = lookup_join(links, smallest, "a", "node").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("x"))
     return moved.select("x.a", "x.b").where("a != b").distinct()

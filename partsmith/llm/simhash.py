@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from partsmith.llm.batches import add_columns
 from partsmith.llm.components import connected_components
+from partsmith.operators.joins import lookup_join
 from partsmith.session import checkpoint_dir
 
 #: Hash seed of the shingles.
@@ -151,7 +152,8 @@ def group_near_duplicates(df: DataFrame, shingle_words: int = 4, distance: int =
     prints = add_fingerprints(df.select(id_col, text_col), shingle_words, text_col).select(id_col, "fingerprint").checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min(id_col).alias("first"))
     groups = connected_components(link_fingerprints(distinct.select("fingerprint"), distance))
-    known = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    known = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")).checkpoint()
     names = known.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = known.join(names, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
+    # A component can hold much of the table, and so can a fingerprint: both joins spread such keys over tasks.
+    named = lookup_join(known, names, "component", "component").select("fingerprint", "component_id")
+    return lookup_join(prints, named, "fingerprint", "fingerprint").select(id_col, "fingerprint", "component_id")

@@ -7,6 +7,7 @@ import xxhash
 
 from partsmith.llm.components import connected_components
 from partsmith.llm.simhash import fingerprint, group_near_duplicates, link_fingerprints
+from partsmith.operators import joins
 
 
 def groups_of(nodes, linked):
@@ -56,3 +57,16 @@ def test_tables(spark):
     got = sorted((r.doc_id, r.component_id) for r in group_near_duplicates(docs).collect())
     assert got == [(3, 3), (5, 3), (7, 7), (8, 7), (9, 9), (9, 9)]
     assert group_near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_large_groups_are_spread(spark, monkeypatch):
+    """Keys of ten rows or more are treated like those of a third of a large table."""
+    found, hot_keys = [], joins.hot_keys
+    monkeypatch.setattr(joins, "hot_keys", lambda df, key, _: found.append(hot_keys(df, key, 10)) or found[-1])
+    edges = spark.createDataFrame([(i // 40 * 40, i) for i in range(80)] + [(39, 79)], "a long, b long")
+    assert {r.node: r.component for r in connected_components(edges).collect()} == dict.fromkeys(range(80), 0)
+    copies = [(i, "the same words in every one of these texts") for i in range(30, 60)]
+    docs = spark.createDataFrame([*copies, (1, "other words stand in this one"), (2, None)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in group_near_duplicates(docs).collect()}
+    assert got == {1: 1, 2: 2} | dict.fromkeys(range(30, 60), 30)
+    assert any(found)
