@@ -22,12 +22,14 @@ from partsmith.session import checkpoint_dir
 
 #: Vectors in a shard of candidates and in a block of queries.
 SHARD_VECTORS, BLOCK_VECTORS = 4096, 1024
+#: Blocks of queries that a task runs against its shard, whose posting lists are built once for them.
+TASK_BLOCKS = 4
 #: Non-essential terms that are probed before candidates are dropped again.
 PROBES = 8
 
 
-def pack(vectors: DataFrame, size: int, name: str) -> DataFrame:
-    """Rows (``id``, ``weights``) packed to tables of about ``size`` rows, in one binary column ``name``."""
+def pack(vectors: DataFrame, size: int, name: str, together: int = 1) -> DataFrame:
+    """Rows (``id``, ``weights``) packed to tables of about ``size`` rows, in one binary column ``name``; ``together`` of them share a partition."""
     parts = max(1, -(-vectors.count() // size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,7 +40,7 @@ def pack(vectors: DataFrame, size: int, name: str) -> DataFrame:
                 writer.write_table(rows)
             yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=[name])
 
-    return vectors.repartition(parts).mapInArrow(run, f"{name} binary").checkpoint()
+    return vectors.repartition(parts).mapInArrow(run, f"{name} binary").checkpoint().coalesce(-(-parts // together))
 
 
 def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +97,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     """
     checkpoint_dir(vectors.sparkSession)
     # The queries go to all shards in blocks, so neither side need fit anywhere as a whole.
-    pairs = pack(vectors, SHARD_VECTORS, "shard").crossJoin(pack(queries, BLOCK_VECTORS, "block"))
+    pairs = pack(vectors, SHARD_VECTORS, "shard").crossJoin(pack(queries, BLOCK_VECTORS, "block", TASK_BLOCKS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
