@@ -25,6 +25,7 @@ from partsmith.operators.catalog import new_rows
 from partsmith.plans import jobs
 from partsmith.plans.history import CatalogHistory
 from partsmith.plans.pipeline import UNIT_BUILD_COLUMNS, PartsPipeline, PipelineOptions
+from partsmith.schemas import SUBSET_ORDER
 from partsmith.session import scratch_path
 from partsmith.sources import stages as st
 from partsmith.sources import subset_files as sf
@@ -166,6 +167,14 @@ def subset_select(spark: SparkSession, folder: str, subset: str = "sentence_spli
     )
 
 
+def subset_union(spark: SparkSession, folder: str) -> DataFrame:
+    """All units in one table again: those of patterns with prerequisites as evaluated, the placeholders of the others as built."""
+    p = pipeline(spark, folder)
+    placeholder = F.col("subset_class") == SUBSET_ORDER[0]
+    evaluated = p.records.where(~placeholder).select("row_id", "unit_key", "subset_class", "final_class", "evaluation", "method")
+    return sb.subset_union(p.units.where(placeholder).select("row_id", "unit_key", "subset_class"), evaluated)
+
+
 def global_row_id(spark: SparkSession, folder: str) -> DataFrame:
     """Dense row numbers in subset order, then catalog order."""
     return pipeline(spark, folder).units.select("row_id", "unit_key", "subset_class")

@@ -95,3 +95,13 @@ def test_subset_union_fills_missing_columns(spark):
     b = spark.createDataFrame([("k2",)], "unit_key string")
     rows = sorted(tuple(r) for r in subset_union(a, b).collect())
     assert rows == [("k1", "correct"), ("k2", None)]
+
+
+def test_subset_union_has_every_unit_as_evaluated(spark, data_dir):
+    from partsmith.plans import queries as q
+
+    folder = f"{data_dir}/sf0.001"
+    columns = ["unit_key", "subset_class", "final_class", "evaluation", "method"]
+    whole, stacked = (query(spark, folder).select(columns).collect() for query in (q.eval_records, q.subset_union))
+    assert sorted(map(str, stacked)) == sorted(map(str, whole))
+    assert any(row["subset_class"] == "no_prerequisite" for row in stacked)
