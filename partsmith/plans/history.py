@@ -39,9 +39,8 @@ class CatalogHistory:
         p = PartsPipeline(self.inputs, self.options)
         p.replace("current", self.versions.withColumn("pattern_id", F.concat_ws(":", "since", "until", "pattern_id")))
         place = lambda group: F.regexp_extract("pattern_id", VERSION_KEY, group).cast("int")
-        keys = ["pattern_id", "prereq_id", "sent_id", "split_id", "unit_key"]
         units = p.classified.withColumns({"since": place(1), "until": place(2)}).drop("row_id", "first_row_id")
-        return units.withColumns({key: F.regexp_replace(key, VERSION_KEY, "") for key in keys})
+        return units.withColumns({key: F.regexp_replace(key, VERSION_KEY, "") for key in ("pattern_id", "unit_key")})
 
     def after(self, release: str) -> PartsPipeline:
         """The job over the catalog after ``release``, from the rule stage on."""
