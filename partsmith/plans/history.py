@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partsmith.operators import releases as rel
-from partsmith.operators.units import global_row_id
+from partsmith.operators.units import pattern_first_row_ids
 from partsmith.plans.pipeline import PartsPipeline, PipelineOptions
 from partsmith.sources.tables import CatalogInputs
 
@@ -42,13 +42,27 @@ class CatalogHistory:
         units = p.classified.withColumns({"since": place(1), "until": place(2)}).drop("row_id", "first_row_id")
         return units.withColumns({key: F.regexp_replace(key, VERSION_KEY, "") for key in ("pattern_id", "unit_key")})
 
+    @cached_property
+    def numbered(self) -> DataFrame:
+        """``classified`` with ``firsts``: the first row id of the unit's pattern after each release that had this version.
+
+        Saved once, so a release's units are read from here and needn't be shuffled or saved for each release."""
+        units = self.classified.withColumn("version", F.struct("pattern_id", "since", "until"))
+        patterns = units.where(F.col("unit_pos") == 0).select(F.col("version").alias("pattern_id"), "subset_rank", "pattern_ord", "n_units")
+        current = lambda at: patterns.where((F.col("pattern_id.since") <= at) & (F.col("pattern_id.until") > at))
+        firsts = [pattern_first_row_ids(current(at)).withColumn("at", F.lit(at)) for at in range(len(self.releases))]
+        each = reduce(DataFrame.unionByName, firsts).groupBy(F.col("pattern_id").alias("version"))
+        placed = each.agg(F.map_from_entries(F.collect_list(F.struct("at", "first_row_id"))).alias("firsts"))
+        return PartsPipeline(self.inputs, self.options).keep(units.join(placed, "version").drop("version"))
+
     def after(self, release: str) -> PartsPipeline:
         """The job over the catalog after ``release``, from the rule stage on."""
         if release in self._after:
             return self._after[release]
         at = self.releases.index(release)
         p = PartsPipeline(self.inputs, self.options)
-        units = p.keep(global_row_id(self.classified.where((F.col("since") <= at) & (F.col("until") > at)).drop("since", "until")))
+        units = self.numbered.where((F.col("since") <= at) & (F.col("until") > at)).withColumn("first_row_id", F.col("firsts")[at])
+        units = units.withColumn("row_id", F.col("first_row_id") + F.col("unit_pos")).drop("since", "until", "firsts")
         p.replace("units", units)
         p.replace("classified", units)
         self._after[release] = p
