@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partsmith.operators import releases as rel
-from partsmith.operators.units import pattern_first_row_ids
+from partsmith.operators.units import pattern_facts, pattern_first_row_ids
 from partsmith.plans.pipeline import PartsPipeline, PipelineOptions
 from partsmith.sources.tables import CatalogInputs
 
@@ -35,25 +35,26 @@ class CatalogHistory:
 
     @cached_property
     def classified(self) -> DataFrame:
-        """The units of all versions, classified by the rule, with ``since`` and ``until``."""
+        """The units of all versions, classified by the rule, with ``since``, ``until`` and ``firsts``.
+
+        Saved once, so a release's units are read from here and needn't be shuffled or saved for each release.
+        Units get ``firsts`` where they are numbered, as all units of a version are together there."""
         p = PartsPipeline(self.inputs, self.options)
         p.replace("current", self.versions.withColumn("pattern_id", F.concat_ws(":", "since", "until", "pattern_id")))
+        p.replace("units", p.keep(p.numbered.join(self.first_row_ids(p.split_units), "pattern_id")))
         place = lambda group: F.regexp_extract("pattern_id", VERSION_KEY, group).cast("int")
         units = p.classified.withColumns({"since": place(1), "until": place(2)}).drop("row_id", "first_row_id")
         return units.withColumns({key: F.regexp_replace(key, VERSION_KEY, "") for key in ("pattern_id", "unit_key")})
 
-    @cached_property
-    def numbered(self) -> DataFrame:
-        """``classified`` with ``firsts``: the first row id of the unit's pattern after each release that had this version.
-
-        Saved once, so a release's units are read from here and needn't be shuffled or saved for each release."""
-        units = self.classified.withColumn("version", F.struct("pattern_id", "since", "until"))
-        patterns = units.where(F.col("unit_pos") == 0).select(F.col("version").alias("pattern_id"), "subset_rank", "pattern_ord", "n_units")
+    def first_row_ids(self, units: DataFrame) -> DataFrame:
+        """``firsts`` of each version in ``units``: its pattern's first row id after each release from ``since`` on that had it."""
+        key, place = F.col("pattern_id"), lambda group: F.regexp_extract("pattern_id", VERSION_KEY, group).cast("int")
+        version = F.struct(F.regexp_replace(key, VERSION_KEY, "").alias("pattern_id"), place(1).alias("since"), place(2).alias("until"), key.alias("key"))
+        patterns = pattern_facts(units).withColumn("pattern_id", version)
         current = lambda at: patterns.where((F.col("pattern_id.since") <= at) & (F.col("pattern_id.until") > at))
         firsts = [pattern_first_row_ids(current(at)).withColumn("at", F.lit(at)) for at in range(len(self.releases))]
-        each = reduce(DataFrame.unionByName, firsts).groupBy(F.col("pattern_id").alias("version"))
-        placed = each.agg(F.map_from_entries(F.collect_list(F.struct("at", "first_row_id"))).alias("firsts"))
-        return PartsPipeline(self.inputs, self.options).keep(units.join(placed, "version").drop("version"))
+        each = reduce(DataFrame.unionByName, firsts).groupBy(F.col("pattern_id.key").alias("pattern_id"))
+        return each.agg(F.array_sort(F.collect_list(F.struct("at", "first_row_id")))["first_row_id"].alias("firsts"))
 
     def after(self, release: str) -> PartsPipeline:
         """The job over the catalog after ``release``, from the rule stage on."""
@@ -61,7 +62,7 @@ class CatalogHistory:
             return self._after[release]
         at = self.releases.index(release)
         p = PartsPipeline(self.inputs, self.options)
-        units = self.numbered.where((F.col("since") <= at) & (F.col("until") > at)).withColumn("first_row_id", F.col("firsts")[at])
+        units = self.classified.where((F.col("since") <= at) & (F.col("until") > at)).withColumn("first_row_id", F.get("firsts", F.lit(at) - F.col("since")))
         units = units.withColumn("row_id", F.col("first_row_id") + F.col("unit_pos")).drop("since", "until", "firsts")
         p.replace("units", units)
         p.replace("classified", units)
