@@ -257,7 +257,7 @@ def refresh_parts(old: PartsPipeline, new: PartsPipeline, root: str) -> DataFram
     The new pipeline's annotation store and translation memory are saved as stages below ``root``.
     """
     runs = StageRuns(f"{root}/stages")
-    new.replace("parse_store", runs.save(new.parse_store, "parse_store"))
+    new.replace("parse_store", runs.save(new.latest_parses, "parse_store"))
     new.replace("translation_memory", runs.save(new.translation_memory, "translation_memory"))
     before = old.nested.select("pattern_id", F.col("items").alias("old_items"))
     both = new.nested.join(before, "pattern_id").where(~F.col("items").eqNullSafe(F.col("old_items")))

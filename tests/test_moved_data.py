@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 
+from partsmith.operators.parts import translation_memory_latest
+from partsmith.plans import jobs
 from partsmith.plans.history import CatalogHistory
 from partsmith.plans.pipeline import PartsPipeline
 from tests.golden import golden_inputs
@@ -17,8 +21,59 @@ def saved(monkeypatch):
     return tables
 
 
+@pytest.fixture
+def large_tables(spark):
+    """Joins as for tables that are too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
 def test_classified_units_of_all_releases_are_saved_once(spark, saved):
     history = CatalogHistory(golden_inputs(spark))
     for release in history.releases:
         assert history.after(release).units.count()
     assert sum("rule_class" in columns for columns in saved) == 1
+
+
+def test_translations_are_shuffled_once_for_their_lookup(spark, large_tables):
+    p = PartsPipeline(golden_inputs(spark))
+    p.replace("parts", p.keep(p.parts))
+    # One shuffle of the parts, one of the translations.
+    assert shuffles(p.translated) == 2
+
+
+def test_a_saved_annotation_store_is_shuffled_once_to_classify_its_texts(spark, large_tables):
+    p = PartsPipeline(golden_inputs(spark))
+    assert p.parse_store.count()
+    read = p.read_store(lambda tree: tree["tokens"]["word"])
+    assert shuffles(read.groupBy("text").count()) == 1
+    assert "REPARTITION_BY_COL" in read._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_refresh_saves_the_annotation_store_once(spark, saved, tmp_path):
+    old, new = PartsPipeline(golden_inputs(spark)), PartsPipeline(golden_inputs(spark))
+    assert jobs.refresh_parts(old, new, str(tmp_path)).count() == 0
+    assert not any({"tree", "parser"} <= set(columns) for columns in saved)
+
+
+def test_latest_translation_of_one_pair(spark):
+    day = lambda n: datetime.datetime(2026, 1, n)
+    rows = [
+        (1, "a", "EN", "JA", "first", day(1)),
+        (2, "a", " en", "ja ", "second", day(2)),
+        (3, "a", "EN", "JA", None, day(3)),
+        (4, "a", "EN", "DE", "andere", day(4)),
+        (5, "b", "EN", "JA", None, day(1)),
+        (6, "c", "EN", "JA", "x", day(5)),
+        (7, "c", "EN", "JA", "y", day(5)),
+    ]
+    entries = spark.createDataFrame(rows, "entry_id bigint, text string, src string, dst string, translated string, created_at timestamp")
+    one = sorted(map(tuple, translation_memory_latest(entries, ("en ", "JA")).collect()))
+    assert one == [("a", "EN", "JA", "second", day(2), 3), ("c", "EN", "JA", "y", day(5), 2)]
+    assert sorted(map(tuple, translation_memory_latest(entries).where("dst = 'JA'").collect())) == one
