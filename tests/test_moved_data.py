@@ -77,3 +77,10 @@ def test_latest_translation_of_one_pair(spark):
     one = sorted(map(tuple, translation_memory_latest(entries, ("en ", "JA")).collect()))
     assert one == [("a", "EN", "JA", "second", day(2), 3), ("c", "EN", "JA", "y", day(5), 2)]
     assert sorted(map(tuple, translation_memory_latest(entries).where("dst = 'JA'").collect())) == one
+
+
+def test_the_model_needs_no_table_of_the_terms_in_each_text(spark, saved):
+    p = PartsPipeline(golden_inputs(spark))
+    assert p.model.vocab_size > 0
+    assert p.summary.count() == 3
+    assert not any({"unit_key", "term"} <= set(columns) for columns in saved)
