@@ -84,3 +84,13 @@ def test_the_model_needs_no_table_of_the_terms_in_each_text(spark, saved):
     assert p.model.vocab_size > 0
     assert p.summary.count() == 3
     assert not any({"unit_key", "term"} <= set(columns) for columns in saved)
+
+
+def test_trees_go_to_their_units_without_a_saved_store(spark, saved):
+    p = PartsPipeline(golden_inputs(spark))
+    want = {r["text"]: r["tree"] for r in PartsPipeline(golden_inputs(spark)).parse_store.collect()}
+    saved.clear()
+    units = p.unit_trees.select("unit_text", "tree").collect()
+    assert any(r["tree"] for r in units)
+    assert all(r["tree"] == want.get(r["unit_text"]) for r in units)
+    assert not any("tree" in columns for columns in saved)
