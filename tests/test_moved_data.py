@@ -10,6 +10,7 @@ from partsmith.operators.parts import translation_memory_latest
 from partsmith.plans import jobs
 from partsmith.plans.history import CatalogHistory
 from partsmith.plans.pipeline import PartsPipeline
+from partsmith.streaming.incremental import apply_batch, latest_parts
 from tests.golden import golden_inputs
 
 
@@ -79,6 +80,16 @@ def test_latest_translation_of_one_pair(spark):
     assert sorted(map(tuple, translation_memory_latest(entries).where("dst = 'JA'").collect())) == one
 
 
+def test_a_batch_of_the_stream_saves_its_units_once_and_no_tree(spark, saved, tmp_path):
+    side, state = golden_inputs(spark), str(tmp_path)
+    apply_batch(side.attack_patterns, 0, lambda: side, state)
+    # The classified units, which become a version of the unit table, and the evaluated ones.
+    assert sum("unit_text" in columns for columns in saved) == 2
+    assert latest_parts(spark, state).count() == 5
+    marks = spark.read.parquet(f"{state}/bucket_marks/*/*")
+    assert {kind for _, kind in marks.dtypes} <= {"int", "bigint"}
+
+
 def test_the_model_needs_no_table_of_the_terms_in_each_text(spark, saved):
     p = PartsPipeline(golden_inputs(spark))
     assert p.model.vocab_size > 0
