@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from partsmith.functions.trees import pack_tree, unpack_tree
 from partsmith.operators.parts import translation_memory_latest
 from partsmith.plans import jobs
 from partsmith.plans.history import CatalogHistory
@@ -105,3 +107,14 @@ def test_trees_go_to_their_units_without_a_saved_store(spark, saved):
     assert any(r["tree"] for r in units)
     assert all(r["tree"] == want.get(r["unit_text"]) for r in units)
     assert not any("tree" in columns for columns in saved)
+
+
+
+def test_packed_trees_come_back_and_take_little_space(spark):
+    trees = golden_inputs(spark).parse_log.where("tree is not null").select("tree")
+    node, schema = (0, -1, "ROOT", 0, 1), trees.schema
+    # Made up: values that spaces wouldn't tell apart, missing ones, and empty lists.
+    odd = [([("two words", "NN")], [node]), ([("", "NN")], [node]), ([(None, "NN")], [node]), ([("a", "NN")], [None]), ([], []), (None, [node]), None]
+    both = trees.unionByName(spark.createDataFrame([(t,) for t in odd], schema)).withColumn("packed", pack_tree(F.col("tree")))
+    assert both.where(~F.col("tree").eqNullSafe(unpack_tree(F.col("packed")))).count() == 0
+    assert {kind for _, kind in both.select("packed.flat.*").dtypes} == {"string"}
