@@ -8,6 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from partsmith.functions.trees import pack_tree, unpack_tree
+from partsmith.operators import annotations as ann
+from partsmith.operators import rules
+from partsmith.operators.joins import lookup_join
 from partsmith.operators.parts import translation_memory_latest
 from partsmith.plans import jobs
 from partsmith.plans.history import CatalogHistory
@@ -109,6 +112,38 @@ def test_trees_go_to_their_units_without_a_saved_store(spark, saved):
     assert not any("tree" in columns for columns in saved)
 
 
+def test_trees_are_shuffled_once_to_classify_texts_of_which_one_is_frequent(spark):
+    i = golden_inputs(spark)
+    texts = ann.latest_trees(i.parse_log, rules.packed_words).withColumnRenamed("tree", "read")
+    units = i.parse_log.select("parse_id", F.col("text").alias("unit_text"))
+    frequent = i.parse_log.where("tree is not null").first()["text"]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = lookup_join(units, rules.classify_texts(texts, i.lexicon, i.lemmas), "unit_text", "text", hot=[frequent])
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert any("ReusedExchange" in line and "Exchange hashpartitioning(text" in line for line in plan.splitlines())
+    assert joined.count() == units.count()
+
+
+def test_only_words_that_the_lookups_know_are_put_together_again(spark):
+    lemmas = spark.createDataFrame([("systems", "system"), ("has", "have"), ("used", "use")], "form string, lemma string")
+    lexicon = spark.createDataFrame([("system", "target"), ("attacker", "adversary")], "lemma string, class string")
+    known = {tuple(r) for r in rules.known_words(lexicon, lemmas).collect()}
+    assert known == {("systems", "system", "target"), ("has", "have", None), ("used", "use", None), ("system", "system", "target"), ("attacker", "attacker", "adversary")}
+    rows = [(["It", "Has", "been", "used"], [(3, "use"), (1, "have")]), (["As", "Is"], None), ([], [])]
+    words = spark.createDataFrame(rows, "words array<string>, found array<struct<pos int, lemma string>>")
+    put = words.select(rules.put_lemmas(F.col("words"), F.col("found")).alias("w")).collect()
+    assert [r["w"] for r in put] == [["it", "have", "been", "use"], ["as", "is"], []]
+
+
+
+def test_classified_units_have_one_text_each(spark):
+    classified = PartsPipeline(golden_inputs(spark)).classified
+    assert "sentence" not in classified.columns
+    assert not classified.where("infer_text = lower(unit_text)").count()
+
 
 def test_packed_trees_come_back_and_take_little_space(spark):
     trees = golden_inputs(spark).parse_log.where("tree is not null").select("tree")
