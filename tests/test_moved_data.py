@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from partsmith.functions.trees import pack_tree, unpack_tree
 from partsmith.operators import annotations as ann
-from partsmith.operators import rules
+from partsmith.operators import bayes, rules
 from partsmith.operators.joins import lookup_join
 from partsmith.operators.parts import translation_memory_latest
 from partsmith.plans import jobs
@@ -138,6 +138,21 @@ def test_only_words_that_the_lookups_know_are_put_together_again(spark):
     assert [r["w"] for r in put] == [["it", "have", "been", "use"], ["as", "is"], []]
 
 
+def test_terms_of_docs_are_not_shuffled_to_meet_a_small_model(spark):
+    train = spark.createDataFrame([(n, n % 2, "ab"[n % 2], n % 2, f"some words {n}") for n in range(8)], "key int, fold int, class string, class_ord int, text string")
+    # Spark takes a table made here for a large one.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        saw = []
+        checkpoint = type(train).checkpoint
+        keep = lambda df, *args: (saw.append(df._jdf.queryExecution().executedPlan().toString()), checkpoint(df, *args))[1]
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(type(train), "checkpoint", keep)
+            assert bayes.predict_left_out(train, train, "key").count() == 8
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    assert "SortMergeJoin" not in saw[-1]
+
 
 def test_classified_units_have_one_text_each(spark):
     classified = PartsPipeline(golden_inputs(spark)).classified
